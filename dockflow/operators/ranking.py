@@ -151,14 +151,27 @@ def kth_smallest(df: DataFrame, col: str, ks: list[int]) -> dict[int, float]:
             g_lo, g_hi = row[f"q{k}"]
             guesses[k] = (g_lo, g_hi)
             checks += [F.count_if(band(lo, hi) & (F.col(col) < g_lo)).alias(f"b{k}"),
+                       F.count_if(band(lo, hi) & (F.col(col) <= g_lo)).alias(f"bl{k}"),
+                       F.count_if(band(lo, hi) & (F.col(col) < g_hi)).alias(f"bu{k}"),
                        F.count_if(band(lo, hi) & (F.col(col) <= g_hi)).alias(f"u{k}")]
         counted = df.agg(*checks).first()
         for k, _m in open_keys:
             lo, hi, r, widen = state[k]
             g_lo, g_hi = guesses[k]
-            below, upto = counted[f"b{k}"], counted[f"u{k}"]
-            if below < r <= upto:
+            below, upto_lo = counted[f"b{k}"], counted[f"bl{k}"]
+            below_hi, upto = counted[f"bu{k}"], counted[f"u{k}"]
+            if below < r <= upto_lo:
+                # The k-th value is one of the copies of the lower guess.
+                result[k] = float(g_lo)
+                del state[k]
+            elif below_hi < r <= upto:
+                result[k] = float(g_hi)
+                del state[k]
+            elif below < r <= upto and (g_lo, g_hi) != (lo, hi):
                 state[k] = (g_lo, g_hi, r - below, 1.0)
+            elif below < r <= upto:
+                # No progress: the window spans the whole band, so narrow it.
+                state[k] = (lo, hi, r, widen / 4)
             else:
                 state[k] = (lo, hi, r, widen * 4)
     if state:
