@@ -9,6 +9,9 @@ from dockflow import schemas
 
 #: Time text that reads back to the same UTC instant to the microsecond.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# Spark writes an empty string as "" and a null as nothing, but reads both
+# back as null; quoted empties are read as this marker and turned back.
+_EMPTY_MARKER = "\u0000"
 
 
 def write_history_csv(history: DataFrame, path: str) -> str:
@@ -26,11 +29,18 @@ def write_history_csv(history: DataFrame, path: str) -> str:
 
 
 def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
-    return (spark.read.schema(schemas.HISTORY)
-            .option("header", True)
-            .option("enforceSchema", False)
-            .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
-            .csv(path))
+    """Read exported history CSV back with its declared types; empty fields
+    are nulls and quoted empty fields are empty strings."""
+    raw = (spark.read.schema(schemas.HISTORY)
+           .option("header", True)
+           .option("enforceSchema", False)
+           .option("emptyValue", _EMPTY_MARKER)
+           .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
+           .csv(path))
+    return raw.select(*[
+        F.when(F.col(f.name) == _EMPTY_MARKER, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if f.dataType.typeName() == "string" else F.col(f.name)
+        for f in schemas.HISTORY.fields])
 
 
 def write_series_csv(series: DataFrame, path: str) -> str:

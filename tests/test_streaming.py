@@ -56,9 +56,9 @@ def test_stream_profile_equals_batch(spark, scratch):
     src, store = f"{scratch}/history", TableStore(spark, f"{scratch}/store")
     batches = [poll(i) for i in range(8)] + [poll(2)]
     write_files(spark, src, batches[:5])
-    for part in (batches[:5], batches[5:]):
-        if part is batches[5:]:
-            write_files(spark, f"{src}/more", part)
+    for run in range(2):
+        if run == 1:
+            write_files(spark, f"{src}/more", batches[5:])
         q = stream_rollups.start_station_profile(
             stream_rollups.history_stream(spark, src, files_per_trigger=2), store,
             f"{scratch}/ck", available_now=True)
