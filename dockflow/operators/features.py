@@ -78,23 +78,22 @@ def offset_table(series: DataFrame, offsets: dict[str, int], keep_ts: bool = Fal
     series must hold one row per ``(number, ts)``.
     """
     names = list(offsets)
-    slots = [F.struct(F.lit(0).alias("slot"), F.col("ts").alias("at"))]
-    slots += [F.struct(F.lit(i + 1).alias("slot"), (F.col("ts") - F.lit(delta)).alias("at"))
+    slots = [F.struct(F.lit(0).alias("slot"), F.lit(1).alias("bit"), F.col("ts").alias("at"))]
+    slots += [F.struct(F.lit(i + 1).alias("slot"), F.lit(1 << (i + 1)).alias("bit"),
+                       (F.col("ts") - F.lit(delta)).alias("at"))
               for i, delta in enumerate(offsets.values())]
     sent = series.select("number", value_col, F.inline(F.array(*slots)))
-
-    def reading(slot: int):
-        return F.max(F.when(F.col("slot") == slot, F.struct(F.col(value_col).alias("v"))))
-
+    # With one row per (number, ts) each slot of a group holds at most one
+    # reading, so a plain max returns it; a bit mask records which slots were
+    # present, telling a missing reading from a present null.
+    every = (1 << (len(names) + 1)) - 1
     met = (sent.groupBy("number", F.col("at").alias("ts"))
-           .agg(*[reading(i).alias(f"s{i}") for i in range(len(names) + 1)]))
-    present = [F.col(f"s{i}").isNotNull() for i in range(len(names) + 1)]
-    every = present[0]
-    for cond in present[1:]:
-        every = every & cond
-    complete = met.where(every)
-    cols = ([F.col("ts")] if keep_ts else []) + [F.col("s0.v").alias(value_col), F.col("number")]
-    cols += [F.col(f"s{i + 1}.v").alias(name) for i, name in enumerate(names)]
+           .agg(F.bit_or("bit").alias("present"),
+                *[F.max(F.when(F.col("slot") == i, F.col(value_col))).alias(f"s{i}")
+                  for i in range(len(names) + 1)]))
+    complete = met.where(F.col("present") == every)
+    cols = ([F.col("ts")] if keep_ts else []) + [F.col("s0").alias(value_col), F.col("number")]
+    cols += [F.col(f"s{i + 1}").alias(name) for i, name in enumerate(names)]
     return complete.select(*cols)
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window, functions as F
 from pyspark.ml.feature import Bucketizer
 
@@ -110,6 +111,7 @@ def kth_smallest(df: DataFrame, col: str, ks: list[int]) -> dict[int, float]:
     result: dict[int, float] = {}
     # k -> (lo, hi, rank of the k-th value inside the band, window widening)
     state = {k: (None, None, k, 1.0) for k in sorted(set(ks))}
+    band_rows = {k: None for k in state}  # rows in each band, once counted
 
     def band(lo, hi) -> Column:
         cond = F.lit(True)
@@ -123,14 +125,19 @@ def kth_smallest(df: DataFrame, col: str, ks: list[int]) -> dict[int, float]:
         if not state:
             break
         keys = list(state)
-        sizes = df.agg(*[F.count_if(band(*state[k][:2])).alias(f"n{k}") for k in keys]).first()
+        unknown = [k for k in keys if band_rows[k] is None]
+        if unknown:
+            sizes = df.agg(*[F.count_if(band(*state[k][:2])).alias(f"n{k}") for k in unknown]).first()
+            for k in unknown:
+                band_rows[k] = sizes[f"n{k}"]
         open_keys = []
         for k in keys:
             lo, hi, r, _w = state[k]
-            m = sizes[f"n{k}"]
+            m = band_rows[k]
             if m <= BAND_ROWS:
-                vals = (df.where(band(lo, hi)).orderBy(col).limit(r).collect())
-                result[k] = float(vals[-1][col])
+                # A distributed top-r of at most BAND_ROWS values; one row returns.
+                kth = df.where(band(lo, hi)).orderBy(col).offset(r - 1).limit(1).first()
+                result[k] = float(kth[col])
                 del state[k]
             else:
                 open_keys.append((k, m))
@@ -169,6 +176,7 @@ def kth_smallest(df: DataFrame, col: str, ks: list[int]) -> dict[int, float]:
                 del state[k]
             elif below < r <= upto and (g_lo, g_hi) != (lo, hi):
                 state[k] = (g_lo, g_hi, r - below, 1.0)
+                band_rows[k] = upto - below
             elif below < r <= upto:
                 # No progress: the window spans the whole band, so narrow it.
                 state[k] = (lo, hi, r, widen / 4)
@@ -183,17 +191,25 @@ def exact_quantiles(df: DataFrame, col: str, probs: list[float]) -> list[float |
     """Quantiles with linear interpolation between order statistics.
 
     The quantile at q is position ``(n - 1) q + 1`` of the sorted values.
+    The single column is persisted (memory, then disk) for the few passes of
+    the band search and released afterwards.
     """
-    n = df.where(F.col(col).isNotNull()).count()
-    if n == 0:
-        return [None for _ in probs]
-    needed = set()
-    plan = []
-    for q in probs:
-        h = (n - 1) * q + 1
-        lo = int(math.floor(h))
-        hi = min(n, lo + 1)
-        needed.update({lo, hi})
-        plan.append((lo, hi, h - lo))
-    values = kth_smallest(df, col, sorted(needed))
-    return [values[lo] + frac * (values[hi] - values[lo]) for lo, hi, frac in plan]
+    values = df.where(F.col(col).isNotNull()).select(col).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        row = values.agg(F.count(F.lit(1)).alias("n"), F.min(col).alias("lo"),
+                         F.max(col).alias("hi")).first()
+        n = row["n"]
+        if n == 0:
+            return [None for _ in probs]
+        plan, needed = [], set()
+        for q in probs:
+            h = (n - 1) * q + 1
+            lo = int(math.floor(h))
+            hi = min(n, lo + 1)
+            needed.update({lo, hi})
+            plan.append((lo, hi, h - lo))
+        known = {1: float(row["lo"]), n: float(row["hi"])}
+        known.update(kth_smallest(values, col, sorted(needed - set(known))))
+        return [known[lo] + frac * (known[hi] - known[lo]) for lo, hi, frac in plan]
+    finally:
+        values.unpersist()
