@@ -69,6 +69,62 @@ def exact_ranks(df: DataFrame, col: str, rank_col: str = "rank") -> DataFrame:
             .drop("bucket", "before", "cnt"))
 
 
+def _rank_ranges(spark, buckets: list[tuple[int, int, float]], chunk: int = 1_000_000) -> DataFrame:
+    """``rank, value`` rows for runs of one repeated value, emitted from
+    ``(first rank, count, value)`` triples in chunks spread over many tasks."""
+    rows = []
+    for first, cnt, value in buckets:
+        start, end = first, first + cnt - 1
+        while start <= end:
+            stop = min(end, start + chunk - 1)
+            rows.append((start, stop, float(value)))
+            start = stop + 1
+    ranges = spark.createDataFrame(rows, "first long, last long, value double")
+    parts = max(1, min(len(rows), spark.sparkContext.defaultParallelism))
+    return (ranges.repartition(parts)
+            .select(F.explode(F.sequence("first", "last")).alias("rank"), "value"))
+
+
+def exact_sorted_values(df: DataFrame, col: str) -> DataFrame:
+    """``rank, value``: the sorted values of ``col`` with ranks 1..n.
+
+    Buckets cut at approximate quantiles hold a bounded number of distinct
+    values; each is sorted by a window within its own task. A bucket made of
+    one repeated value (a value a third of all rows may share) is never
+    sorted or gathered: its ranks are emitted as ranges across tasks.
+    """
+    spark = df.sparkSession
+    df = df.where(F.col(col).isNotNull()).select(col)
+    n = df.count()
+    if n == 0:
+        return spark.createDataFrame([], "rank long, value double")
+    bounds = _boundaries(df, col, max(1, math.ceil(n / ROWS_PER_BUCKET)))
+    tagged = bucketize(df, col, bounds)
+    stats = (tagged.groupBy("bucket")
+             .agg(F.count(F.lit(1)).alias("cnt"), F.min(col).alias("lo"), F.max(col).alias("hi"))
+             .collect())
+    before, running = {}, 0
+    for r in sorted(stats, key=lambda r: r["bucket"]):
+        before[r["bucket"]] = running
+        running += r["cnt"]
+    tied = [(before[r["bucket"]] + 1, r["cnt"], r["lo"]) for r in stats if r["lo"] == r["hi"]]
+    mixed = [(r["bucket"], before[r["bucket"]]) for r in stats if r["lo"] != r["hi"]]
+    parts = []
+    if mixed:
+        # One row per bucket: a table whose size is fixed by the bucket count.
+        offsets = F.broadcast(spark.createDataFrame(mixed, "bucket int, before long"))
+        within = Window.partitionBy("bucket").orderBy(col)
+        parts.append(tagged.join(offsets, "bucket").select(
+            (F.col("before") + F.row_number().over(within)).cast("long").alias("rank"),
+            F.col(col).cast("double").alias("value")))
+    if tied:
+        parts.append(_rank_ranges(spark, tied))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def approx_sorted_values(df: DataFrame, col: str, max_rank_error: float = 0.001) -> DataFrame:
     """``rank, value``: n ranks with a non-decreasing value for each.
 
@@ -83,20 +139,13 @@ def approx_sorted_values(df: DataFrame, col: str, max_rank_error: float = 0.001)
     bounds = _boundaries(df, col, buckets)
     per_bucket = (bucketize(df, col, bounds).groupBy("bucket")
                   .agg(F.min(col).alias("value"), F.count(F.lit(1)).alias("cnt")).collect())
-    rows, running = [], 0
-    chunk = 1_000_000
+    runs, running = [], 0
     for r in sorted(per_bucket, key=lambda r: r["bucket"]):
-        start = running + 1
-        end = running + r["cnt"]
-        while start <= end:
-            stop = min(end, start + chunk - 1)
-            rows.append((start, stop, float(r["value"])))
-            start = stop + 1
-        running = end
-    ranges = spark.createDataFrame(rows, "first long, last long, value double")
-    parts = max(1, min(len(rows), spark.sparkContext.defaultParallelism))
-    return (ranges.repartition(parts)
-            .select(F.explode(F.sequence("first", "last")).alias("rank"), "value"))
+        runs.append((running + 1, r["cnt"], r["value"]))
+        running += r["cnt"]
+    if not runs:
+        return spark.createDataFrame([], "rank long, value double")
+    return _rank_ranges(spark, runs)
 
 
 def kth_smallest(df: DataFrame, col: str, ks: list[int]) -> dict[int, float]:

@@ -297,7 +297,8 @@ def qq_points(diag: DataFrame, exact: bool = True) -> DataFrame:
     n = values.count()
     a = 3.0 / 8.0 if n <= 10 else 0.5
     if exact:
-        ranked = ranking.exact_ranks(values, "std_residual").select("rank", "std_residual")
+        ranked = (ranking.exact_sorted_values(values, "std_residual")
+                  .select("rank", F.col("value").alias("std_residual")))
     else:
         ranked = (ranking.approx_sorted_values(values, "std_residual")
                   .select("rank", F.col("value").alias("std_residual")))

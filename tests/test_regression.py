@@ -108,3 +108,14 @@ def test_normal_quantile_and_t_tail(spark):
 def F_lit(x):
     from pyspark.sql import functions as F
     return F.lit(x)
+
+
+def test_exact_sorted_values_with_a_hot_value(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "ROWS_PER_BUCKET", 100)
+    rng = np.random.default_rng(11)
+    values = np.concatenate([rng.normal(size=600), np.full(400, -0.5), [None] * 3])
+    df = spark.createDataFrame([(None if v is None else float(v),) for v in values], "v double")
+    got = ranking.exact_sorted_values(df, "v").orderBy("rank").toPandas()
+    finite = np.sort(np.array([v for v in values if v is not None], dtype=float))
+    assert list(got["rank"]) == list(range(1, len(finite) + 1))
+    assert np.allclose(got["value"].values, finite)
