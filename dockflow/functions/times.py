@@ -73,9 +73,20 @@ def clock_label(ts, tz: str = LOCAL_ZONE) -> Column:
     return F.date_format(wall_clock(ts, tz), "HH:mm")
 
 
-def weekday_clock_label(ts, tz: str = LOCAL_ZONE) -> Column:
-    """``Thursday 28 09:00``: English weekday, day of month and time in ``tz``."""
-    return F.date_format(wall_clock(ts, tz), "EEEE dd HH:mm")
+#: French weekday names, Monday first.
+FRENCH_WEEKDAYS = ["lundi", "mardi", "mercredi", "jeudi", "vendredi", "samedi", "dimanche"]
+
+
+def weekday_clock_label(ts, tz: str = LOCAL_ZONE, language: str = "en") -> Column:
+    """``Thursday 28 09:00``: weekday, day of month and time in ``tz``.
+
+    ``language="fr"`` gives ``jeudi 28 09:00``.
+    """
+    local = wall_clock(ts, tz)
+    if language == "fr":
+        names = F.array(*[F.lit(n) for n in FRENCH_WEEKDAYS])
+        return F.concat_ws(" ", F.get(names, F.weekday(local)), F.date_format(local, "dd HH:mm"))
+    return F.date_format(local, "EEEE dd HH:mm")
 
 
 def day_key(hour_key) -> Column:

@@ -65,3 +65,11 @@ def test_preview_is_first_rows(spark):
     s = spark.createDataFrame([(t, n, 1.0) for t in (120, 60, 0) for n in (3, 1)], schemas.SERIES)
     got = [(r["ts"], r["number"]) for r in features.preview(s, 3).collect()]
     assert got == [(0, 1), (0, 3), (60, 1)]
+
+
+def test_sql_form_equals_one_shuffle_form(spark):
+    s = series(spark, [i for i in range(200) if i % 17 != 3])
+    for offsets in (features.OFFSETS_AS_WRITTEN, features.OFFSETS_FORECAST):
+        a = sorted(map(tuple, features.offset_table(s, offsets).collect()))
+        b = sorted(map(tuple, features.offset_table_sql(s, offsets).collect()))
+        assert a == b and len(a) > 0

@@ -102,3 +102,14 @@ def test_poll_stats_reaggregate_exactly(history):
     a = sorted(map(tuple, rollups.hourly_means_from_polls(stats, NOW).collect()))
     b = sorted(map(tuple, rollups.hourly_free_stands(history, NOW).collect()))
     assert a == b
+
+
+def test_weekday_labels(spark):
+    from pyspark.sql import functions as F
+
+    from dockflow.functions import times
+    df = spark.createDataFrame([(dt.datetime(2024, 3, 28, 8, 0),)], "t timestamp")
+    row = df.select(times.weekday_clock_label("t").alias("en"),
+                    times.weekday_clock_label("t", language="fr").alias("fr"),
+                    times.clock_label(F.col("t")).alias("hm")).first()
+    assert (row["en"], row["fr"], row["hm"]) == ("Thursday 28 09:00", "jeudi 28 09:00", "09:00")
