@@ -44,9 +44,9 @@ WHERE datetime > (SELECT max(datetime) FROM dock_history) - INTERVAL 72 HOUR
 GROUP BY datetime"""
 
 HOURLY_MEANS_SQL = """
-SELECT strftime(datetime, '%Y-%m-%dT%H') AS hour_key, avg(available_bike_stands) AS mean_free_stands
+SELECT strftime(datetime AT TIME ZONE 'UTC', '%Y-%m-%dT%H') AS hour_key, avg(available_bike_stands) AS mean_free_stands
 FROM dock_history
-WHERE datetime > (SELECT max(datetime) FROM dock_history) - INTERVAL 30 DAY
+WHERE datetime > (SELECT max(datetime) FROM dock_history) - INTERVAL 720 HOUR
 GROUP BY 1"""
 
 STATION_PROFILE_SQL = """
