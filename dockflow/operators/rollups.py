@@ -16,11 +16,20 @@ NETWORK_TOTALS_DAYS = 3
 #: Horizon of the hourly means.
 HOURLY_MEANS_DAYS = 30
 _DAY = 86400
+#: Partition column of a stored history (UTC date of the poll).
+PARTITION_COLUMN = "snapshot_date"
 
 
 def resolve_now(history: DataFrame, now=None) -> Column:
-    """``now`` as an instant column; by default the history's latest poll."""
+    """``now`` as an instant column; by default the history's latest poll.
+
+    On a history partitioned by poll date, the latest poll is looked up in
+    the newest date partition only (a pruned scan), not over all history.
+    """
     if now is None:
+        if PARTITION_COLUMN in history.columns:
+            newest_day = history.agg(F.max(PARTITION_COLUMN)).scalar()
+            history = history.where(F.col(PARTITION_COLUMN) == newest_day)
         return history.agg(F.max("datetime")).scalar()
     return times.instant(now)
 
@@ -30,6 +39,9 @@ def trailing(history: DataFrame, now=None, seconds: int = NETWORK_TOTALS_DAYS *
     """Rows after ``now - seconds`` (strictly, unless ``inclusive``); no upper bound."""
     start = resolve_now(history, now) - times.seconds(seconds)
     cond = F.col("datetime") >= start if inclusive else F.col("datetime") > start
+    if PARTITION_COLUMN in history.columns:
+        # A stored history is partitioned by UTC poll date: prune partitions.
+        cond = cond & (F.col(PARTITION_COLUMN) >= F.to_date(start))
     return history.where(cond)
 
 

@@ -51,9 +51,8 @@ def station_history(history: DataFrame, number: int, now=None,
     ``now`` defaults to the latest poll of the whole history. The station and
     time predicates reach the Parquet scan as pushed filters.
     """
-    start = rollups.resolve_now(history, now) - times.seconds(hours * 3600)
-    return (history
-            .where((F.col("number") == F.lit(number).cast("long")) & (F.col("datetime") >= start))
+    return (rollups.trailing(history, now, hours * 3600, inclusive=True)
+            .where(F.col("number") == F.lit(number).cast("long"))
             .select(times.to_second("datetime").alias("date"),
                     "bike_stands", "available_bike_stands", "available_bikes"))
 

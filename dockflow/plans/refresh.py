@@ -62,7 +62,7 @@ def export_history_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the history as headed CSV and return the files read back."""
     use_utc(spark)
     store = _store(spark, "export_history_csv")
-    path = interchange.write_history_csv(tables.read_history(spark, data_dir),
+    path = interchange.write_history_csv(tables.spread(tables.read_history(spark, data_dir)),
                                          f"{store.table_path('history_csv')}/v={store.root.rsplit('/', 1)[-1]}")
     return interchange.read_history_csv(spark, path)
 

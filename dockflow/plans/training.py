@@ -55,12 +55,12 @@ def series_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offset_reading(spark: SparkSession, data_dir: str, seconds: int = 900) -> DataFrame:
     """Each series row with the same station's reading exactly ``seconds`` earlier."""
-    return features.offset_reading(tables.read_series(spark, data_dir), seconds)
+    return features.offset_reading(tables.spread(tables.read_series(spark, data_dir)), seconds)
 
 
 def _features_job(spark: SparkSession, data_dir: str, job: str, offsets: dict[str, int]) -> DataFrame:
     store = _store(spark, job)
-    table = features.training_features(_series_by_position(spark, data_dir), offsets=offsets)
+    table = features.training_features(tables.spread(_series_by_position(spark, data_dir)), offsets=offsets)
     return _features_round_trip(store, table, "features")
 
 
@@ -160,6 +160,6 @@ def history_to_forecast_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stepwise_model_forecast_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stepwise forecast model from the exported series."""
-    table = features.training_features(tables.read_series(spark, data_dir), "forecast")
+    table = features.training_features(tables.spread(tables.read_series(spark, data_dir)), "forecast")
     fit, _path, _rows = regression.selected_fit(table)
     return regression.coefficient_table(spark, fit)

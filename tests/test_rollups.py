@@ -113,3 +113,16 @@ def test_weekday_labels(spark):
                     times.weekday_clock_label("t", language="fr").alias("fr"),
                     times.clock_label(F.col("t")).alias("hm")).first()
     assert (row["en"], row["fr"], row["hm"]) == ("Thursday 28 09:00", "jeudi 28 09:00", "09:00")
+
+
+def test_partitioned_history_gives_the_same_rollups(spark, history, scratch):
+    from dockflow.operators.snapshots import with_snapshot_date
+    with_snapshot_date(history).write.partitionBy("snapshot_date").parquet(scratch + "/h")
+    stored = spark.read.parquet(scratch + "/h")
+    for fn in (rollups.network_free_stands, rollups.hourly_free_stands):
+        a = sorted(map(tuple, fn(stored).collect()))
+        b = sorted(map(tuple, fn(history).collect()))
+        assert a == b
+    a = sorted(map(tuple, views.station_history(stored, 1).collect()))
+    b = sorted(map(tuple, views.station_history(history, 1).collect()))
+    assert a == b and len(a) == 3
