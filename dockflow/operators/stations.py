@@ -49,6 +49,10 @@ def _nulls_last(c: str) -> list[Column]:
     return [F.col(c).isNull(), F.col(c)]
 
 
+#: Raw feed fields a station-list row is cleaned from, with its poll instant.
+WINNER_COLUMNS = ["number", "fetched_at", "name", "address", "position", "contract_name", "banking"]
+
+
 def latest_station_rows(feed: DataFrame) -> DataFrame:
     """For each station number, its feed line from its own latest poll.
 
@@ -56,25 +60,38 @@ def latest_station_rows(feed: DataFrame) -> DataFrame:
     contract name (code-point order, nulls last), then banking false first.
     This is one grouped ``min`` over an ordering struct, so it aggregates
     partially on every task and a station listed many times per poll (a hub)
-    never lands whole in one task.
+    never lands whole in one task. The result keeps ``fetched_at`` so that
+    it can be merged again with later lines by the same rule.
     """
     key = F.struct(
         (-F.unix_micros("fetched_at")).alias("age"),
         *_nulls_last("name"), *_nulls_last("address"), *_nulls_last("position"),
         *_nulls_last("contract_name"), *_nulls_last("banking"),
     )
-    picked = F.struct(key.alias("key"), *[F.col(c) for c in
-                      ("name", "address", "position", "contract_name", "banking")])
+    picked = F.struct(key.alias("key"), *[F.col(c) for c in WINNER_COLUMNS[1:]])
     return (feed.where(F.col("number").isNotNull())
-            .groupBy("number")
+            .groupBy(F.col("number").cast("long").alias("number"))
             .agg(F.min(picked).alias("row"))
-            .select("number", "row.name", "row.address", "row.position",
-                    "row.contract_name", "row.banking"))
+            .select("number", *[f"row.{c}" for c in WINNER_COLUMNS[1:]]))
+
+
+def merge_winners(stored: DataFrame | None, feed: DataFrame) -> DataFrame:
+    """Merge new feed lines into stored per-station winners.
+
+    Applying the latest-poll rule to (stored winners + new lines) gives the
+    same winners as applying it to every line ever landed, whatever order
+    files arrive in, so the merge can run incrementally per batch of landed
+    files while its state stays one row per station.
+    """
+    lines = feed.select(*WINNER_COLUMNS)
+    if stored is not None:
+        lines = stored.select(*WINNER_COLUMNS).unionByName(lines)
+    return latest_station_rows(lines)
 
 
 def merge_station_list(stored: DataFrame | None, feed: DataFrame) -> DataFrame:
-    """Merge landed polls into a stored list: seen stations are replaced by
-    their latest cleaned row, unseen ones are kept as stored."""
+    """Merge landed polls into a stored list of cleaned stations: seen
+    stations are replaced by their latest cleaned row, unseen ones kept."""
     fresh = clean_stations(latest_station_rows(feed))
     if stored is None:
         return fresh

@@ -76,12 +76,16 @@ def refresh_station_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_station_list(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Merge every landed poll into the stored station list."""
+    """Merge every landed poll into the stored station list.
+
+    The store keeps each station's winning feed line (``station_winners``)
+    as merge state and publishes the cleaned list (``stations``).
+    """
     use_utc(spark)
     store = store or _store(spark, "upsert_station_list")
-    merged = stations.merge_station_list(store.read("stations", schema=schemas.STATIONS),
-                                         tables.read_feed_landed(spark, data_dir))
-    store.replace("stations", merged)
+    winners = stations.merge_winners(store.read("station_winners"), tables.read_feed_landed(spark, data_dir))
+    store.replace("station_winners", winners)
+    store.replace("stations", stations.clean_stations(store.read("station_winners")))
     return store.read("stations", schema=schemas.STATIONS)
 
 

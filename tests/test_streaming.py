@@ -113,3 +113,33 @@ def test_snapshot_rows_keep_every_line(spark):
     out = snapshots.snapshot_rows(spark.createDataFrame(rows, schemas.FEED_LANDED))
     assert out.count() == 3
     assert out.columns == schemas.HISTORY_COLUMNS
+
+
+def feed_line(number, fetched, name):
+    return ("f", fetched, number, name, "1 RUE - 75001 PARIS", "48.8, 2.3", True, None,
+            "OPEN", "Paris", 10, 5, 5, None)
+
+
+def test_incremental_station_merge_equals_full_merge(spark, scratch):
+    from dockflow.operators import stations
+    from dockflow.streaming.stations import start_station_list_merge
+    t = [BASE + dt.timedelta(minutes=15 * i) for i in range(4)]
+    files = [
+        [feed_line(1, t[1], "1 - B"), feed_line(2, t[1], "2 - X")],
+        [feed_line(1, t[3], "1 - D"), feed_line(1, t[3], "1 - C")],
+        [feed_line(1, t[2], "1 - LATE"), feed_line(3, t[0], "3 - OLD")],  # a late file
+        [feed_line(1, t[3], "1 - C"), feed_line(None, t[3], None)],      # landed twice
+    ]
+    landing, store = f"{scratch}/landing", TableStore(spark, f"{scratch}/store")
+    for k, rows in enumerate(files):
+        (spark.createDataFrame(rows, schemas.FEED_LANDED).coalesce(1)
+         .write.parquet(f"{landing}/f{k}"))
+        q = start_station_list_merge(spark.readStream.schema(schemas.FEED_LANDED)
+                                     .option("recursiveFileLookup", True).parquet(landing),
+                                     store, f"{scratch}/ck", available_now=True)
+        q.awaitTermination()
+    every = spark.createDataFrame([r for f in files for r in f], schemas.FEED_LANDED)
+    want = sorted(map(tuple, stations.clean_stations(stations.latest_station_rows(every)).collect()), key=repr)
+    got = sorted(map(tuple, store.read("stations").collect()), key=repr)
+    assert got == want
+    assert {r[0]: r[1] for r in got} == {1: "C", 2: "X", 3: "Old"}
