@@ -94,6 +94,11 @@ def day_key(hour_key) -> Column:
     return F.substring(_col(hour_key), 1, 10)
 
 
+def from_epoch(seconds) -> Column:
+    """Epoch seconds as a UTC instant."""
+    return F.timestamp_seconds(_col(seconds))
+
+
 def to_second(ts) -> Column:
     """The instant truncated to the whole second."""
     return F.date_trunc("second", _col(ts))

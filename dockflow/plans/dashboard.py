@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from dockflow.functions import times
 from dockflow.operators import rollups, stations, views
@@ -66,7 +66,8 @@ def station_day_history(spark: SparkSession, data_dir: str, number: int = DEFAUL
                         now=None) -> DataFrame:
     """A station's last 24 hours in long form, labelled and numbered for the chart."""
     use_utc(spark)
-    return views.history_long(views.station_history(tables.read_history(spark, data_dir), number, now))
+    return (views.history_long(views.station_history(tables.read_history(spark, data_dir), number, now))
+            .orderBy(F.col("numrow").desc()))
 
 
 def history_value_bounds(spark: SparkSession, data_dir: str, number: int = DEFAULT_STATION,
@@ -82,7 +83,8 @@ def history_value_bounds(spark: SparkSession, data_dir: str, number: int = DEFAU
 def network_totals_chart(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
     """The 72-hour network free-dock series, labelled and indexed for the chart."""
     use_utc(spark)
-    return views.network_chart(rollups.network_free_stands(tables.read_history(spark, data_dir), now))
+    return (views.network_chart(rollups.network_free_stands(tables.read_history(spark, data_dir), now))
+            .orderBy("numrow"))
 
 
 def network_value_bounds(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
@@ -100,7 +102,7 @@ def _hourly_estimate(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
 def hourly_network_estimate(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
     """Hourly network free docks over 30 days: mean per reading x station count."""
     use_utc(spark)
-    return _hourly_estimate(spark, data_dir, now)
+    return _hourly_estimate(spark, data_dir, now).orderBy("row_index")
 
 
 def estimate_value_bounds(spark: SparkSession, data_dir: str, now=None) -> DataFrame:

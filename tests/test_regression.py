@@ -119,3 +119,18 @@ def test_exact_sorted_values_with_a_hot_value(spark, monkeypatch):
     finite = np.sort(np.array([v for v in values if v is not None], dtype=float))
     assert list(got["rank"]) == list(range(1, len(finite) + 1))
     assert np.allclose(got["value"].values, finite)
+
+
+def test_same_coefficients_as_spark_ml_normal_equations(spark):
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import LinearRegression
+    df = frame(spark, [tuple(r) for r in random_features(seed=21, n=300)])
+    fit, rows = regression.full_fit(df)
+    assembled = VectorAssembler(inputCols=schemas.FEATURE_PREDICTORS, outputCol="x").transform(rows)
+    ml = LinearRegression(featuresCol="x", labelCol="mp15", solver="normal", regParam=0.0,
+                          standardization=False).fit(assembled)
+    assert [fit.intercept, *fit.coefficients] == pytest.approx(
+        [ml.intercept, *ml.coefficients.toArray()], rel=1e-7, abs=1e-9)
+    se = list(ml.summary.coefficientStandardErrors)  # intercept last
+    se0, slopes = fit.standard_errors()
+    assert [*slopes, se0] == pytest.approx(se, rel=1e-6)

@@ -143,3 +143,15 @@ def test_incremental_station_merge_equals_full_merge(spark, scratch):
     got = sorted(map(tuple, store.read("stations").collect()), key=repr)
     assert got == want
     assert {r[0]: r[1] for r in got} == {1: "C", 2: "X", 3: "Old"}
+
+
+def test_batch_feed_read_and_append(spark, scratch):
+    from dockflow.sources import feed
+    landing = f"{scratch}/landing"
+    write_csv(landing, "stations_20240404T000006Z.csv", [LINE_A, LINE_B])
+    lines = feed.read_feed_csv(spark, landing)
+    assert lines.count() == 2
+    assert {r["fetched_at"] for r in lines.collect()} == {dt.datetime(2024, 4, 4, 0, 0, 6)}
+    path = feed.append_snapshots(snapshots.snapshot_rows(lines), f"{scratch}/history")
+    feed.append_snapshots(snapshots.snapshot_rows(lines), path)
+    assert spark.read.parquet(path).count() == 4
