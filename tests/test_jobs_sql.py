@@ -7,7 +7,8 @@ import math
 import duckdb
 import pytest
 
-from dockflow.plans import dashboard, refresh, rollups_sql, stations_sql, streams, training, training_sql
+from dockflow.plans import (dashboard, monitoring, monitoring_sql, refresh, rollups_sql, stations_sql, streams,
+                            training, training_sql)
 
 CASES = [
     (dashboard.station_fill_map, rollups_sql.FILL_MAP_FROM_DOCUMENTS_SQL),
@@ -46,6 +47,8 @@ CASES = [
     (streams.stream_network_totals, rollups_sql.NETWORK_TOTALS_SQL),
     (streams.stream_hourly_means, rollups_sql.HOURLY_MEANS_SQL),
     (streams.stream_station_profile, rollups_sql.STATION_PROFILE_SQL),
+    (monitoring.stale_station_report, monitoring_sql.STALE_STATIONS_SQL),
+    (monitoring.poll_completeness_report, monitoring_sql.POLL_HEALTH_SQL),
 ]
 TABLES = ["dock_history", "feed_landed", "series_export", "feature_rows", "profile_docs"]
 
