@@ -72,7 +72,7 @@ def station_hour_profile(history: DataFrame, tz: str = times.LOCAL_ZONE) -> Data
                  F.avg("bike_stands").alias("stands")))
 
 
-def station_profile_reference_reduce(history: DataFrame, tz: str = times.LOCAL_ZONE) -> DataFrame:
+def station_profile_unweighted_reduce(history: DataFrame, tz: str = times.LOCAL_ZONE) -> DataFrame:
     """The profile as a count-less mean reducer produces it.
 
     Such a reducer averages each batch of readings, then averages the batch

@@ -119,11 +119,11 @@ def station_hour_profile_utc(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.station_hour_profile(tables.read_history(spark, data_dir), "UTC")
 
 
-def station_profile_reference_reduce(spark: SparkSession, data_dir: str,
+def station_profile_unweighted_reduce(spark: SparkSession, data_dir: str,
                                      tz: str = times.LOCAL_ZONE) -> DataFrame:
     """The profile as a count-less mean reducer computes it (for comparison)."""
     use_utc(spark)
-    return rollups.station_profile_reference_reduce(tables.read_history(spark, data_dir), tz)
+    return rollups.station_profile_unweighted_reduce(tables.read_history(spark, data_dir), tz)
 
 
 def _grown_history(spark: SparkSession, data_dir: str, store: TableStore) -> DataFrame:

@@ -42,7 +42,7 @@ def build_minute_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return _store_and_export_series(store, features.minute_series(tables.read_history(spark, data_dir)))
 
 
-def minute_series_reference_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+def minute_series_single_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minute series where a minute with several readings loses its value."""
     use_utc(spark)
     return features.minute_series_single_reading(tables.read_history(spark, data_dir))

@@ -37,7 +37,7 @@ CASES = [
     (refresh.ingest_then_network_totals, rollups_sql.GROWN_NETWORK_TOTALS_SQL),
     (refresh.ingest_then_fill_map, rollups_sql.GROWN_FILL_MAP_SQL),
     (training.build_minute_series, training_sql.MINUTE_SERIES_SQL),
-    (training.minute_series_reference_duplicates, training_sql.SINGLE_READING_SERIES_SQL),
+    (training.minute_series_single_readings, training_sql.SINGLE_READING_SERIES_SQL),
     (training.series_preview, training_sql.SERIES_PREVIEW_SQL),
     (training.offset_reading, training_sql.OFFSET_READING_SQL),
     (training.build_training_features, training_sql.FEATURES_AS_WRITTEN_SQL),
