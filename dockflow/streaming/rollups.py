@@ -58,11 +58,14 @@ def start_poll_stats(history: DataFrame, store: TableStore, checkpoint: str,
         changed = batch.select("datetime", "free_sum", "free_count")
         stored = store.read(table)
         if stored is not None:
-            # The stored table holds one row per poll inside the state horizon;
-            # a batch replayed after a failure rewrites the same values.
-            kept = stored.join(changed.select("datetime"), "datetime", "left_anti")
-            changed = kept.unionByName(changed)
-        store.replace(table, changed.coalesce(1) if stored is None else changed)
+            # Changed polls replace their stored rows; a batch replayed after
+            # a failure rewrites the same values.
+            changed = (stored.join(changed.select("datetime"), "datetime", "left_anti")
+                       .unionByName(changed))
+        # Polls older than the state horizon before the latest poll expire, so
+        # the stored table stays one row per poll of the last 30 days.
+        latest = changed.agg(F.max("datetime")).scalar()
+        store.replace(table, changed.where(F.col("datetime") > latest - F.expr(f"INTERVAL {horizon}")))
 
     writer = (stats.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
