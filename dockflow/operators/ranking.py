@@ -85,7 +85,7 @@ def _rank_ranges(spark, buckets: list[tuple[int, int, float]], chunk: int = 1_00
             .select(F.explode(F.sequence("first", "last")).alias("rank"), "value"))
 
 
-def exact_sorted_values(df: DataFrame, col: str) -> DataFrame:
+def exact_sorted_values(df: DataFrame, col: str, n: int | None = None) -> DataFrame:
     """``rank, value``: the sorted values of ``col`` with ranks 1..n.
 
     Buckets cut at approximate quantiles hold a bounded number of distinct
@@ -95,7 +95,7 @@ def exact_sorted_values(df: DataFrame, col: str) -> DataFrame:
     """
     spark = df.sparkSession
     df = df.where(F.col(col).isNotNull()).select(col)
-    n = df.count()
+    n = df.count() if n is None else n
     if n == 0:
         return spark.createDataFrame([], "rank long, value double")
     bounds = _boundaries(df, col, max(1, math.ceil(n / ROWS_PER_BUCKET)))

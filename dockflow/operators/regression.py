@@ -18,7 +18,7 @@ Math library bundled with Spark, called JVM-side through ``reflect``.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
@@ -88,7 +88,6 @@ class LinearFit:
     tss: float
     means: np.ndarray             # predictor means
     inverse: np.ndarray           # inverse of the centred predictor cross-products
-    extra: dict = field(default_factory=dict)
 
     @property
     def p(self) -> int:
@@ -297,7 +296,7 @@ def qq_points(diag: DataFrame, exact: bool = True) -> DataFrame:
     n = values.count()
     a = 3.0 / 8.0 if n <= 10 else 0.5
     if exact:
-        ranked = (ranking.exact_sorted_values(values, "std_residual")
+        ranked = (ranking.exact_sorted_values(values, "std_residual", n)
                   .select("rank", F.col("value").alias("std_residual")))
     else:
         ranked = (ranking.approx_sorted_values(values, "std_residual")

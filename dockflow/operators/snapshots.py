@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from dockflow import schemas
 from dockflow.functions import times
 
 
@@ -46,6 +45,3 @@ def feed_quality(feed: DataFrame) -> DataFrame:
         F.count_if(all_counts & (counts[0] + counts[1] != counts[2])).alias("count_mismatch"),
     ))
 
-
-def history_columns(df: DataFrame) -> DataFrame:
-    return df.select(*schemas.HISTORY_COLUMNS)

@@ -39,11 +39,11 @@ def stream_snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read_appended("history").select(*schemas.HISTORY_COLUMNS)
 
 
-def _poll_stats(spark: SparkSession, data_dir: str, job: str) -> TableStore:
+def _poll_stats(spark: SparkSession, data_dir: str, job: str, trigger: str) -> TableStore:
     store = _store(spark, job)
     history = stream_rollups.history_stream(spark, data_dir, HISTORY_FILE_GLOB, files_per_trigger=1)
     query = stream_rollups.start_poll_stats(history, store, f"{store.root}/_checkpoints/poll_stats",
-                                            available_now=True)
+                                            available_now=True, trigger=trigger)
     query.awaitTermination()
     return store
 
@@ -51,7 +51,7 @@ def _poll_stats(spark: SparkSession, data_dir: str, job: str) -> TableStore:
 def stream_network_totals(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
     """Network totals kept current from the history stream."""
     use_utc(spark)
-    store = _poll_stats(spark, data_dir, "stream_network_totals")
+    store = _poll_stats(spark, data_dir, "stream_network_totals", stream_rollups.NETWORK_TRIGGER)
     now = now if now is not None else rollups.resolve_now(tables.read_history(spark, data_dir))
     return stream_rollups.read_network_totals(store, now)
 
@@ -59,7 +59,7 @@ def stream_network_totals(spark: SparkSession, data_dir: str, now=None) -> DataF
 def stream_hourly_means(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
     """Hourly means kept current from the history stream."""
     use_utc(spark)
-    store = _poll_stats(spark, data_dir, "stream_hourly_means")
+    store = _poll_stats(spark, data_dir, "stream_hourly_means", stream_rollups.HOURLY_TRIGGER)
     now = now if now is not None else rollups.resolve_now(tables.read_history(spark, data_dir))
     return stream_rollups.read_hourly_means(store, now)
 

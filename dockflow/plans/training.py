@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from dockflow import schemas
 from dockflow.operators import features, regression
@@ -81,7 +81,8 @@ def training_features_all_offsets(spark: SparkSession, data_dir: str) -> DataFra
 
 def _feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored model table, every part, measures cast to double."""
-    return interchange.cast_features(tables.read_feature_rows(spark, data_dir), schemas.FEATURE_COLUMNS)
+    return interchange.cast_features(tables.spread(tables.read_feature_rows(spark, data_dir)),
+                                     schemas.FEATURE_COLUMNS)
 
 
 def fit_full_ols(spark: SparkSession, data_dir: str) -> DataFrame:

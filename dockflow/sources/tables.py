@@ -40,10 +40,13 @@ def spread(df: DataFrame) -> DataFrame:
     over the cluster. Inputs already split into enough partitions, as any
     large table is, pass through unchanged with no shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) leave the plan as is.
+        return df
+    return df.repartition(cores) if parts < cores else df
 
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
