@@ -84,3 +84,88 @@ def test_stepwise_and_selected_model(spark, folder, complete):
     n = len(std)
     a = 3 / 8 if n <= 10 else 0.5
     assert qq["theoretical"].values[0] == pytest.approx(NormalDist().inv_cdf((1 - a) / (n + 1 - 2 * a)))
+
+
+def test_approx_quartiles_and_extremes(spark, folder, complete):
+    model, _ = stepwise(complete)
+    X, y, beta, resid = ols(complete, model)
+    got = training.approx_residual_quartiles(spark, folder).first()
+    n = len(resid)
+    for name, q in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
+        lo, hi = np.quantile(resid, [max(0, q - 0.001), min(1, q + 0.001)])
+        tol = 1e-6 * max(abs(lo), abs(hi))
+        assert lo - tol <= got[name] <= hi + tol
+    s2 = resid @ resid / (n - X.shape[1])
+    h = np.einsum("ij,jk,ik->i", X, np.linalg.inv(X.T @ X), X)
+    std = resid / np.sqrt(s2 * (1 - h))
+    cooks = std ** 2 * h / (X.shape[1] * (1 - h))
+    rows = training.extreme_observations(spark, folder).collect()
+    for measure, values in (("residual", np.abs(resid)), ("std_residual", np.abs(std)),
+                            ("cooks_distance", cooks)):
+        top = sorted((r for r in rows if r["measure"] == measure), key=lambda r: r["rank"])
+        assert [r["rank"] for r in top] == [1, 2, 3]
+        assert [r["value"] for r in top] == pytest.approx(sorted(values)[::-1][:3], rel=1e-6)
+
+
+def coefficients_of(spark_rows):
+    return {r["term"]: r["estimate"] for r in spark_rows}
+
+
+def brute_force_chain(features_df):
+    df = features_df.astype(float)
+    df = df[~df.isna().any(axis=1)]
+    model, _ = stepwise(df)
+    _, _, beta, _ = ols(df, model)
+    return dict(zip(["(Intercept)", *model], beta))
+
+
+@pytest.mark.parametrize("job,offsets_sql", [
+    ("history_to_stepwise_model", "FEATURES_AS_WRITTEN_SQL"),
+    ("history_to_forecast_model", "FEATURES_FORECAST_SQL"),
+])
+def test_history_chains(spark, folder, job, offsets_sql):
+    from dockflow.plans import training_sql
+    con = duckdb.connect()
+    con.sql("SET TimeZone='UTC'")
+    con.sql(f"CREATE VIEW dock_history AS SELECT * FROM '{folder}/dock_history.parquet'")
+    con.sql(f"CREATE TABLE series_export AS {training_sql.MINUTE_SERIES_SQL}")
+    want = brute_force_chain(con.sql(getattr(training_sql, offsets_sql)).df()[COLS])
+    got = coefficients_of(getattr(training, job)(spark, folder).collect())
+    assert got == pytest.approx(want, rel=1e-6, abs=1e-9)
+
+
+def test_forecast_direction_from_export(spark, folder):
+    from dockflow.plans import training_sql
+    con = duckdb.connect()
+    con.sql(f"CREATE VIEW series_export AS SELECT * FROM '{folder}/series_export.parquet'")
+    want = brute_force_chain(con.sql(training_sql.FEATURES_FORECAST_SQL).df()[COLS])
+    got = coefficients_of(training.stepwise_model_forecast_direction(spark, folder).collect())
+    assert got == pytest.approx(want, rel=1e-6, abs=1e-9)
+
+
+def test_unweighted_reduce_profile(spark, folder):
+    from collections import defaultdict
+
+    from dockflow.plans import refresh
+    rows = duckdb.sql(f"""SELECT number, hour(datetime AT TIME ZONE 'Europe/Paris'),
+        CAST(datetime AT TIME ZONE 'UTC' AS DATE), available_bikes, bike_stands
+        FROM '{folder}/dock_history.parquet'""").fetchall()
+    batches = defaultdict(lambda: defaultdict(list))
+    for number, hour, day, bikes, stands in rows:
+        batches[(number, hour)][day].append((bikes, stands))
+
+    def reduce(values):
+        if len(values) == 1:
+            return values[0]
+        return sum(0.0 if v is None else v for v in values) / len(values)
+
+    want = {}
+    for key, days in batches.items():
+        partial = [(reduce([b for b, _ in r]), reduce([s for _, s in r])) for r in days.values()]
+        want[key] = (reduce([b for b, _ in partial]), reduce([s for _, s in partial]))
+    got = {(r["number"], r["hour"]): (r["bikes"], r["stands"])
+           for r in refresh.station_profile_unweighted_reduce(spark, folder).collect()}
+    assert set(got) == set(want)
+    for key, pair in want.items():
+        for g, w in zip(got[key], pair):
+            assert (g is None and w is None) or g == pytest.approx(w, rel=1e-9)
