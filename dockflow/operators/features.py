@@ -46,11 +46,31 @@ def minute_series(history: DataFrame) -> DataFrame:
     Repeated rows change nothing. A ``max`` over a (time, count) struct is a
     plain partial aggregate, so busy stations aggregate on every task.
     """
-    latest = F.max(F.struct("datetime", "available_bikes"))
     return (open_only(history)
             .groupBy(times.minute_epoch("datetime").alias("ts"),
                      F.col("number").cast("long").alias("number"))
-            .agg(latest["available_bikes"].cast("double").alias("bikes")))
+            .agg(F.max(_latest_reading_key("datetime", "available_bikes")).alias("key"))
+            .select("ts", "number", _reading_from_key("key").alias("bikes")))
+
+
+# Within one minute, "latest reading, then largest count, a missing count
+# lowest" is the order of one long: the reading's microsecond inside the
+# minute (26 bits) above the count shifted to be non-negative (33 bits, 0 for
+# a missing count). A max over a long runs in Spark's fixed-width hash
+# aggregation, where a max over a struct cannot.
+_COUNT_BITS = 33
+_COUNT_SHIFT = (1 << 31) + 1
+
+
+def _latest_reading_key(ts: str, count: str):
+    in_minute = F.pmod(F.unix_micros(ts), F.lit(60_000_000))
+    shifted = F.coalesce(F.col(count).cast("long") + _COUNT_SHIFT, F.lit(0))
+    return F.shiftleft(in_minute, _COUNT_BITS) + shifted
+
+
+def _reading_from_key(key: str):
+    shifted = F.col(key).bitwiseAND(F.lit((1 << _COUNT_BITS) - 1))
+    return F.when(shifted > 0, (shifted - _COUNT_SHIFT).cast("double"))
 
 
 def minute_series_single_reading(history: DataFrame) -> DataFrame:

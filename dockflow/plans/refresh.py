@@ -17,8 +17,6 @@ from dockflow.sources import interchange, tables
 from dockflow.sources.store import TableStore
 from dockflow.streaming import ingest
 
-FEED_FILE_GLOB = "feed_landed.parquet"
-
 
 def _store(spark: SparkSession, job: str) -> TableStore:
     return TableStore(spark, run_folder(spark, job))
@@ -31,7 +29,8 @@ def ingest_landed(spark: SparkSession, data_dir: str, store: TableStore,
     Runs the checkpointed ingestion stream until everything landed is in,
     so re-running it after a stop appends only files not yet ingested.
     """
-    lines = ingest.landed_table_stream(spark, data_dir, FEED_FILE_GLOB)
+    folder, pattern = tables.stream_location(spark, data_dir, "feed_landed")
+    lines = ingest.landed_table_stream(spark, folder, pattern)
     query = ingest.start_snapshot_ingest(
         lines, store.table_path(table), f"{store.root}/_checkpoints/{table}",
         available_now=True, winter_only=winter_only)

@@ -20,8 +20,10 @@ from dockflow.sources.store import TableStore
 from dockflow.streaming import ingest
 from dockflow.streaming import rollups as stream_rollups
 
-HISTORY_FILE_GLOB = "dock_history.parquet"
-FEED_FILE_GLOB = "feed_landed.parquet"
+
+#: Files per micro-batch when draining what has landed; None lets one batch
+#: take everything available, which is how a catch-up run is cheapest.
+FILES_PER_TRIGGER = None
 
 
 def _store(spark: SparkSession, job: str) -> TableStore:
@@ -32,7 +34,8 @@ def stream_snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed feed files streamed into the history; the history read back."""
     use_utc(spark)
     store = _store(spark, "stream_snapshot_ingest")
-    lines = ingest.landed_table_stream(spark, data_dir, FEED_FILE_GLOB, files_per_trigger=1)
+    folder, pattern = tables.stream_location(spark, data_dir, "feed_landed")
+    lines = ingest.landed_table_stream(spark, folder, pattern, files_per_trigger=FILES_PER_TRIGGER)
     query = ingest.start_snapshot_ingest(lines, store.table_path("history"),
                                          f"{store.root}/_checkpoints/history", available_now=True)
     query.awaitTermination()
@@ -41,7 +44,8 @@ def stream_snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _poll_stats(spark: SparkSession, data_dir: str, job: str, trigger: str) -> TableStore:
     store = _store(spark, job)
-    history = stream_rollups.history_stream(spark, data_dir, HISTORY_FILE_GLOB, files_per_trigger=1)
+    folder, pattern = tables.stream_location(spark, data_dir, "dock_history")
+    history = stream_rollups.history_stream(spark, folder, pattern, files_per_trigger=FILES_PER_TRIGGER)
     query = stream_rollups.start_poll_stats(history, store, f"{store.root}/_checkpoints/poll_stats",
                                             available_now=True, trigger=trigger)
     query.awaitTermination()
@@ -68,7 +72,8 @@ def stream_station_profile(spark: SparkSession, data_dir: str, tz: str = times.L
     """Station profile kept current from the history stream."""
     use_utc(spark)
     store = _store(spark, "stream_station_profile")
-    history = stream_rollups.history_stream(spark, data_dir, HISTORY_FILE_GLOB, files_per_trigger=1)
+    folder, pattern = tables.stream_location(spark, data_dir, "dock_history")
+    history = stream_rollups.history_stream(spark, folder, pattern, files_per_trigger=FILES_PER_TRIGGER)
     query = stream_rollups.start_station_profile(history, store, f"{store.root}/_checkpoints/profile",
                                                  tz=tz, available_now=True)
     query.awaitTermination()

@@ -32,6 +32,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def stream_location(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    """Folder and file pattern to stream table ``name`` from.
+
+    A table stored as a folder of part files streams that folder; a table
+    stored as one ``<name>.parquet`` file streams its folder, filtered to
+    that file name.
+    """
+    path = table_path(data_dir, name)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+        return path, "*.parquet"
+    return data_dir.rstrip("/"), f"{name}.parquet"
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan that yields fewer partitions than the cluster has cores.
 

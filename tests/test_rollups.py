@@ -126,3 +126,18 @@ def test_partitioned_history_gives_the_same_rollups(spark, history, scratch):
     a = sorted(map(tuple, views.station_history(stored, 1).collect()))
     b = sorted(map(tuple, views.station_history(history, 1).collect()))
     assert a == b and len(a) == 3
+
+
+def test_minute_series_packing_extremes(spark):
+    t = dt.datetime(2024, 1, 10, 8, 0, 59, 999999)
+    cases = {
+        1: [(-5, t), (None, t)],
+        2: [(2**31 - 1, t), (-(2**31), t)],
+        3: [(-(2**31), t), (None, t)],
+        4: [(None, t)],
+        5: [(7, t), (3, t.replace(second=0, microsecond=0))],
+    }
+    rows = [(n, None, "OPEN", 1, 1, b, None, when) for n, rs in cases.items() for b, when in rs]
+    got = {r["number"]: r["bikes"] for r in
+           features.minute_series(spark.createDataFrame(rows, schemas.HISTORY)).collect()}
+    assert got == {1: -5.0, 2: float(2**31 - 1), 3: float(-(2**31)), 4: None, 5: 7.0}
