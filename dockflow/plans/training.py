@@ -21,8 +21,13 @@ def _series_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _store_and_export_series(store: TableStore, series: DataFrame) -> DataFrame:
-    """Replace the stored series, export it as CSV; return the stored rows."""
-    store.replace("minute_series", series)
+    """Replace the stored series, export it as CSV; return the stored rows.
+
+    The series is stored clustered by station and time (range partitions,
+    which split a busy station along time), so offset tables built from it
+    meet most of a row's offset readings in the same task before shuffling.
+    """
+    store.replace("minute_series", series.repartitionByRange("number", "ts"))
     stored = store.read("minute_series", schema=schemas.SERIES)
     interchange.write_series_csv(stored, f"{store.root}/exports/minute_series")
     return stored
@@ -55,12 +60,12 @@ def series_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offset_reading(spark: SparkSession, data_dir: str, seconds: int = 900) -> DataFrame:
     """Each series row with the same station's reading exactly ``seconds`` earlier."""
-    return features.offset_reading(tables.spread(tables.read_series(spark, data_dir)), seconds)
+    return features.offset_reading(tables.spread(tables.read_series(spark, data_dir), "number", "ts"), seconds)
 
 
 def _features_job(spark: SparkSession, data_dir: str, job: str, offsets: dict[str, int]) -> DataFrame:
     store = _store(spark, job)
-    table = features.training_features(tables.spread(_series_by_position(spark, data_dir)), offsets=offsets)
+    table = features.training_features(tables.spread(_series_by_position(spark, data_dir), "number", "ts"), offsets=offsets)
     return _features_round_trip(store, table, "features")
 
 
@@ -161,6 +166,7 @@ def history_to_forecast_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stepwise_model_forecast_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stepwise forecast model from the exported series."""
-    table = features.training_features(tables.spread(tables.read_series(spark, data_dir)), "forecast")
+    table = features.training_features(tables.spread(tables.read_series(spark, data_dir), "number", "ts"),
+                                       "forecast")
     fit, _path, _rows = regression.selected_fit(table)
     return regression.coefficient_table(spark, fit)

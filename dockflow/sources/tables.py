@@ -48,13 +48,15 @@ def stream_location(spark: SparkSession, data_dir: str, name: str) -> tuple[str,
     return data_dir.rstrip("/"), f"{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, *order: str) -> DataFrame:
     """Spread a scan that yields fewer partitions than the cluster has cores.
 
     A table stored as one large row group is read by a single task; before
-    CPU-heavy per-row work (formatting, exploding) it is dealt round-robin
-    over the cluster. Inputs already split into enough partitions, as any
-    large table is, pass through unchanged with no shuffle.
+    CPU-heavy per-row work it is split over the cluster: by ranges of
+    ``order`` when given (rows that belong together stay together, and a
+    hot key is split along the later columns), else round-robin. Inputs
+    already split into enough partitions, as any large table is, pass
+    through unchanged with no shuffle.
     """
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
@@ -62,7 +64,9 @@ def spread(df: DataFrame) -> DataFrame:
     except Exception:
         # Sessions without RDD access (Spark Connect) leave the plan as is.
         return df
-    return df.repartition(cores) if parts < cores else df
+    if parts >= cores:
+        return df
+    return df.repartitionByRange(cores, *order) if order else df.repartition(cores)
 
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
