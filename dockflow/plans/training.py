@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from dockflow import schemas
@@ -148,9 +149,14 @@ def _chain(spark: SparkSession, data_dir: str, job: str, offsets: dict[str, int]
     use_utc(spark)
     store = _store(spark, job)
     series = _store_and_export_series(store, features.minute_series(tables.read_history(spark, data_dir)))
-    table = features.training_features(series, offsets=offsets)
-    feats = _features_round_trip(store, table, "features")
-    fit, _path, _rows = regression.selected_fit(feats)
+    # Computed once, kept (memory, then disk) for both the CSV parts and the
+    # fit; lost blocks are recomputed from the stored series.
+    table = features.training_features(series, offsets=offsets).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        store.replace("features", table, fmt="csv", header=True)
+        fit, _path, _rows = regression.selected_fit(table)
+    finally:
+        table.unpersist()
     return regression.coefficient_table(spark, fit)
 
 
