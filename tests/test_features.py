@@ -1,3 +1,4 @@
+import datetime as dt
 import random
 
 import pytest
@@ -73,3 +74,29 @@ def test_sql_form_equals_one_shuffle_form(spark):
         a = sorted(map(tuple, features.offset_table(s, offsets).collect()))
         b = sorted(map(tuple, features.offset_table_sql(s, offsets).collect()))
         assert a == b and len(a) > 0
+
+
+def test_hot_station_is_spread_over_tasks(spark):
+    # Made-up series: station 1 holds a third of all rows.
+    rows = [(900 * i, 1, float(i % 30)) for i in range(4000)]
+    rows += [(900 * i, n, float(n)) for n in range(2, 42) for i in range(200)]
+    s = spark.createDataFrame(rows, schemas.SERIES)
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    try:
+        out = features.offset_table(s, features.OFFSETS_AS_WRITTEN, keep_ts=True)
+        per_task = [r["count"] for r in out.where(F.col("number") == 1)
+                    .groupBy(F.spark_partition_id()).count().collect()]
+        hot = out.where(F.col("number") == 1).count()
+        assert len(per_task) == 8
+        assert max(per_task) < hot / 4
+        hist = spark.createDataFrame(
+            [(1, None, "OPEN", 10, 5, 5, None, dt.datetime(2024, 1, 1) + dt.timedelta(minutes=i))
+             for i in range(3000)], schemas.HISTORY)
+        per_task = [r["count"] for r in features.minute_series(hist)
+                    .groupBy(F.spark_partition_id()).count().collect()]
+        assert len(per_task) == 8 and max(per_task) < 3000 / 4
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
