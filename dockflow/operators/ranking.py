@@ -3,9 +3,10 @@
 A global ``row_number`` or an exact ``percentile`` puts every value in one
 task. These helpers instead cut the value range into buckets at approximate
 quantiles (``percentile_approx``, one partial-aggregated pass), count the
-buckets, and number rows inside each bucket only. Buckets hold a bounded
-share of the rows; a bucket of one repeated value is numbered in any order
-and, for the approximate variants, never sorted at all.
+buckets, and sort values inside each bucket only. Buckets hold a bounded
+share of the rows; a bucket of one repeated value is never sorted or
+gathered, its ranks are emitted as ranges. Exact order statistics narrow a
+band around each wanted rank with counts that verify every step.
 """
 
 from __future__ import annotations
@@ -43,32 +44,6 @@ def bucketize(df: DataFrame, col: str, bounds: list[float], out: str = "bucket")
             .withColumn(out, F.col(out).cast("int")))
 
 
-def _bucket_offsets(spark, counts: list[tuple[int, int]]) -> DataFrame:
-    offsets, running = [], 0
-    for bucket, cnt in sorted(counts):
-        offsets.append((bucket, running, cnt))
-        running += cnt
-    return spark.createDataFrame(offsets, "bucket int, before long, cnt long")
-
-
-def exact_ranks(df: DataFrame, col: str, rank_col: str = "rank") -> DataFrame:
-    """Add ``rank_col``: 1..n in ascending order of ``col`` (nulls excluded).
-
-    Rows with equal values take consecutive ranks in any order.
-    """
-    df = df.where(F.col(col).isNotNull())
-    n = df.count()
-    bounds = _boundaries(df, col, max(1, math.ceil(n / ROWS_PER_BUCKET)))
-    tagged = bucketize(df, col, bounds)
-    counts = [(r["bucket"], r["count"]) for r in tagged.groupBy("bucket").count().collect()]
-    # One row per bucket, a table whose size is fixed by the bucket count.
-    offsets = F.broadcast(_bucket_offsets(df.sparkSession, counts))
-    within = Window.partitionBy("bucket").orderBy(col)
-    return (tagged.join(offsets, "bucket")
-            .withColumn(rank_col, (F.col("before") + F.row_number().over(within)).cast("long"))
-            .drop("bucket", "before", "cnt"))
-
-
 def _rank_ranges(spark, buckets: list[tuple[int, int, float]], chunk: int = 1_000_000) -> DataFrame:
     """``rank, value`` rows for runs of one repeated value, emitted from
     ``(first rank, count, value)`` triples in chunks spread over many tasks."""

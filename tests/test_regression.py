@@ -78,9 +78,9 @@ def test_exact_ranks_and_quantiles_with_ties(spark, monkeypatch):
     rng = np.random.default_rng(5)
     values = np.concatenate([rng.normal(size=300), np.full(200, 0.25)])
     df = spark.createDataFrame([(float(v),) for v in values], "v double")
-    ranked = ranking.exact_ranks(df, "v").orderBy("rank").toPandas()
+    ranked = ranking.exact_sorted_values(df, "v").orderBy("rank").toPandas()
     assert list(ranked["rank"]) == list(range(1, len(values) + 1))
-    assert np.allclose(ranked["v"].values, np.sort(values))
+    assert np.allclose(ranked["value"].values, np.sort(values))
     probs = [0, 0.1, 0.25, 0.5, 0.77, 1]
     assert ranking.exact_quantiles(df, "v", probs) == pytest.approx(list(np.quantile(values, probs)))
 
