@@ -72,7 +72,7 @@ def test_matches_numpy_least_squares_and_every_move_lowers_aic(spark):
     assert diag["residual"].sum() == pytest.approx(0, abs=1e-7)
 
 
-def test_exact_ranks_and_quantiles_with_ties(spark, monkeypatch):
+def test_exact_sorted_values_and_quantiles_with_ties(spark, monkeypatch):
     monkeypatch.setattr(ranking, "ROWS_PER_BUCKET", 50)
     monkeypatch.setattr(ranking, "BAND_ROWS", 40)
     rng = np.random.default_rng(5)
