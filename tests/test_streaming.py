@@ -155,3 +155,13 @@ def test_batch_feed_read_and_append(spark, scratch):
     path = feed.append_snapshots(snapshots.snapshot_rows(lines), f"{scratch}/history")
     feed.append_snapshots(snapshots.snapshot_rows(lines), path)
     assert spark.read.parquet(path).count() == 4
+
+
+def test_ingest_rerun_keeps_each_line_once(spark, scratch, data_root):
+    from dockflow.plans import refresh
+    from dockflow.sources import tables
+    folder = f"{data_root}/sf0.001"
+    store = TableStore(spark, f"{scratch}/store")
+    first = refresh.ingest_landed(spark, folder, store).count()
+    again = refresh.ingest_landed(spark, folder, store).count()
+    assert first == again == tables.read_feed_landed(spark, folder).count()
