@@ -36,6 +36,8 @@ def fill_at_hour(profile: DataFrame, stations: DataFrame, hour: int = DEFAULT_MA
     The hour filter runs on the profile before the join, so only 1/24 of
     the profile is shuffled or broadcast.
     """
+    if not 0 <= hour <= 23:
+        raise ValueError(f"hour of day must be 0-23, got {hour}")
     at_hour = profile.where(F.col("hour") == hour).select("number", "hour", "bikes", "stands")
     return (stations.select("number", "name", "lat", "long")
             .join(at_hour, "number")

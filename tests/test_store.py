@@ -26,6 +26,7 @@ def test_append_adds_rows(spark, scratch):
 
 
 def line(number, fetched, name, banking=True):
+    """A made-up feed line for the merge tests."""
     return ("f", fetched, number, name, "1 RUE - 75001 PARIS", "48.8, 2.3", banking, None,
             "OPEN", "Paris", 10, 5, 5, None)
 
