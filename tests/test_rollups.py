@@ -141,3 +141,10 @@ def test_minute_series_packing_extremes(spark):
     got = {r["number"]: r["bikes"] for r in
            features.minute_series(spark.createDataFrame(rows, schemas.HISTORY)).collect()}
     assert got == {1: -5.0, 2: float(2**31 - 1), 3: float(-(2**31)), 4: None, 5: 7.0}
+
+
+def test_profile_merges_the_repeated_hour_when_clocks_go_back(spark):
+    # 2024-10-27: 00:30 and 01:30 UTC are both 02:30 in Paris.
+    rows = [(6, None, "OPEN", 10, 5, b, None, dt.datetime(2024, 10, 27, h, 30)) for h, b in ((0, 2), (1, 4))]
+    got = rollups.station_hour_profile(spark.createDataFrame(rows, schemas.HISTORY)).collect()
+    assert [(r["hour"], r["bikes"]) for r in got] == [(2, 3.0)]
