@@ -26,14 +26,18 @@ from dockflow.streaming import rollups as stream_rollups
 FILES_PER_TRIGGER = None
 
 
-def _store(spark: SparkSession, job: str) -> TableStore:
-    return TableStore(spark, run_folder(spark, job))
+def _store(spark: SparkSession, job: str, store_root: str | None = None) -> TableStore:
+    """The store at ``store_root`` when given (a persistent store whose
+    tables and stream checkpoints carry over between runs), else a fresh
+    run folder under the shared checkpoint root."""
+    return TableStore(spark, store_root or run_folder(spark, job))
 
 
-def stream_snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_snapshot_ingest(spark: SparkSession, data_dir: str,
+                           store_root: str | None = None) -> DataFrame:
     """Landed feed files streamed into the history; the history read back."""
     use_utc(spark)
-    store = _store(spark, "stream_snapshot_ingest")
+    store = _store(spark, "stream_snapshot_ingest", store_root)
     folder, pattern = tables.stream_location(spark, data_dir, "feed_landed")
     lines = ingest.landed_table_stream(spark, folder, pattern, files_per_trigger=FILES_PER_TRIGGER)
     query = ingest.start_snapshot_ingest(lines, store.table_path("history"),
@@ -42,8 +46,9 @@ def stream_snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read_appended("history").select(*schemas.HISTORY_COLUMNS)
 
 
-def _poll_stats(spark: SparkSession, data_dir: str, job: str, trigger: str) -> TableStore:
-    store = _store(spark, job)
+def _poll_stats(spark: SparkSession, data_dir: str, job: str, trigger: str,
+                store_root: str | None) -> TableStore:
+    store = _store(spark, job, store_root)
     folder, pattern = tables.stream_location(spark, data_dir, "dock_history")
     history = stream_rollups.history_stream(spark, folder, pattern, files_per_trigger=FILES_PER_TRIGGER)
     query = stream_rollups.start_poll_stats(history, store, f"{store.root}/_checkpoints/poll_stats",
@@ -52,26 +57,29 @@ def _poll_stats(spark: SparkSession, data_dir: str, job: str, trigger: str) -> T
     return store
 
 
-def stream_network_totals(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
+def stream_network_totals(spark: SparkSession, data_dir: str, now=None,
+                          store_root: str | None = None) -> DataFrame:
     """Network totals kept current from the history stream."""
     use_utc(spark)
-    store = _poll_stats(spark, data_dir, "stream_network_totals", stream_rollups.NETWORK_TRIGGER)
+    store = _poll_stats(spark, data_dir, "stream_network_totals", stream_rollups.NETWORK_TRIGGER, store_root)
     now = now if now is not None else rollups.resolve_now(tables.read_history(spark, data_dir))
     return stream_rollups.read_network_totals(store, now)
 
 
-def stream_hourly_means(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
+def stream_hourly_means(spark: SparkSession, data_dir: str, now=None,
+                        store_root: str | None = None) -> DataFrame:
     """Hourly means kept current from the history stream."""
     use_utc(spark)
-    store = _poll_stats(spark, data_dir, "stream_hourly_means", stream_rollups.HOURLY_TRIGGER)
+    store = _poll_stats(spark, data_dir, "stream_hourly_means", stream_rollups.HOURLY_TRIGGER, store_root)
     now = now if now is not None else rollups.resolve_now(tables.read_history(spark, data_dir))
     return stream_rollups.read_hourly_means(store, now)
 
 
-def stream_station_profile(spark: SparkSession, data_dir: str, tz: str = times.LOCAL_ZONE) -> DataFrame:
+def stream_station_profile(spark: SparkSession, data_dir: str, tz: str = times.LOCAL_ZONE,
+                           store_root: str | None = None) -> DataFrame:
     """Station profile kept current from the history stream."""
     use_utc(spark)
-    store = _store(spark, "stream_station_profile")
+    store = _store(spark, "stream_station_profile", store_root)
     folder, pattern = tables.stream_location(spark, data_dir, "dock_history")
     history = stream_rollups.history_stream(spark, folder, pattern, files_per_trigger=FILES_PER_TRIGGER)
     query = stream_rollups.start_station_profile(history, store, f"{store.root}/_checkpoints/profile",

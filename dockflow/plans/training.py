@@ -12,8 +12,11 @@ from dockflow.sources import interchange, tables
 from dockflow.sources.store import TableStore
 
 
-def _store(spark: SparkSession, job: str) -> TableStore:
-    return TableStore(spark, run_folder(spark, job))
+def _store(spark: SparkSession, job: str, store_root: str | None = None) -> TableStore:
+    """The store at ``store_root`` when given (a persistent store whose
+    tables and stream checkpoints carry over between runs), else a fresh
+    run folder under the shared checkpoint root."""
+    return TableStore(spark, store_root or run_folder(spark, job))
 
 
 def _series_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +33,7 @@ def _store_and_export_series(store: TableStore, series: DataFrame) -> DataFrame:
     """
     store.replace("minute_series", series.repartitionByRange("number", "ts"))
     stored = store.read("minute_series", schema=schemas.SERIES)
-    interchange.write_series_csv(stored, f"{store.root}/exports/minute_series")
+    interchange.write_series_csv(stored, store.version_path("minute_series_csv"))
     return stored
 
 
@@ -41,10 +44,11 @@ def _features_round_trip(store: TableStore, table: DataFrame, name: str) -> Data
     return interchange.read_features_csv(store.spark, path, table.columns)
 
 
-def build_minute_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_minute_series(spark: SparkSession, data_dir: str,
+                        store_root: str | None = None) -> DataFrame:
     """One bike count per open station per minute, stored and exported."""
     use_utc(spark)
-    store = _store(spark, "build_minute_series")
+    store = _store(spark, "build_minute_series", store_root)
     return _store_and_export_series(store, features.minute_series(tables.read_history(spark, data_dir)))
 
 
@@ -64,25 +68,28 @@ def offset_reading(spark: SparkSession, data_dir: str, seconds: int = 900) -> Da
     return features.offset_reading(tables.spread(tables.read_series(spark, data_dir), "number", "ts"), seconds)
 
 
-def _features_job(spark: SparkSession, data_dir: str, job: str, offsets: dict[str, int]) -> DataFrame:
-    store = _store(spark, job)
-    table = features.training_features(tables.spread(_series_by_position(spark, data_dir), "number", "ts"), offsets=offsets)
+def _features_job(spark: SparkSession, data_dir: str, job: str, offsets: dict[str, int],
+                  store_root: str | None) -> DataFrame:
+    store = _store(spark, job, store_root)
+    series = tables.spread(_series_by_position(spark, data_dir), "number", "ts")
+    table = features.training_features(series, offsets=offsets)
     return _features_round_trip(store, table, "features")
 
 
-def build_training_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_training_features(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """The model table with the offsets as originally written."""
-    return _features_job(spark, data_dir, "build_training_features", features.OFFSETS_AS_WRITTEN)
+    return _features_job(spark, data_dir, "build_training_features", features.OFFSETS_AS_WRITTEN, store_root)
 
 
-def training_features_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_features_forecast(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """The model table turned for forecasting: label ahead, predictors past."""
-    return _features_job(spark, data_dir, "training_features_forecast", features.OFFSETS_FORECAST)
+    return _features_job(spark, data_dir, "training_features_forecast", features.OFFSETS_FORECAST, store_root)
 
 
-def training_features_all_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_features_all_offsets(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """The model table with all nine offsets, in the original direction."""
-    return _features_job(spark, data_dir, "training_features_all_offsets", features.OFFSETS_ALL_AS_WRITTEN)
+    return _features_job(spark, data_dir, "training_features_all_offsets",
+                         features.OFFSETS_ALL_AS_WRITTEN, store_root)
 
 
 def _feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,9 +152,10 @@ def extreme_observations(spark: SparkSession, data_dir: str, k: int = 3) -> Data
     return regression.extreme_observations(regression.diagnostics(rows, fit), k)
 
 
-def _chain(spark: SparkSession, data_dir: str, job: str, offsets: dict[str, int]) -> DataFrame:
+def _chain(spark: SparkSession, data_dir: str, job: str, offsets: dict[str, int],
+           store_root: str | None) -> DataFrame:
     use_utc(spark)
-    store = _store(spark, job)
+    store = _store(spark, job, store_root)
     series = _store_and_export_series(store, features.minute_series(tables.read_history(spark, data_dir)))
     # Computed once, kept (memory, then disk) for both the CSV parts and the
     # fit; lost blocks are recomputed from the stored series.
@@ -160,14 +168,14 @@ def _chain(spark: SparkSession, data_dir: str, job: str, offsets: dict[str, int]
     return regression.coefficient_table(spark, fit)
 
 
-def history_to_stepwise_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_to_stepwise_model(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """History -> minute series -> features as written -> stepwise -> coefficients."""
-    return _chain(spark, data_dir, "history_to_stepwise_model", features.OFFSETS_AS_WRITTEN)
+    return _chain(spark, data_dir, "history_to_stepwise_model", features.OFFSETS_AS_WRITTEN, store_root)
 
 
-def history_to_forecast_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_to_forecast_model(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """History -> minute series -> forecast features -> stepwise -> coefficients."""
-    return _chain(spark, data_dir, "history_to_forecast_model", features.OFFSETS_FORECAST)
+    return _chain(spark, data_dir, "history_to_forecast_model", features.OFFSETS_FORECAST, store_root)
 
 
 def stepwise_model_forecast_direction(spark: SparkSession, data_dir: str) -> DataFrame:

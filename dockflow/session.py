@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import itertools
 import uuid
 
 from pyspark.sql import SparkSession
@@ -50,10 +51,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+_SEQUENCE = itertools.count()
+
+
 def run_id() -> str:
-    """A sortable, unique name for one run of a job."""
+    """A sortable, unique name: UTC time, then a per-process sequence number
+    (orders names made within one microsecond), then a random suffix."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return f"{stamp}-{uuid.uuid4().hex[:8]}"
+    return f"{stamp}-{next(_SEQUENCE):06d}-{uuid.uuid4().hex[:8]}"
 
 
 def run_folder(spark: SparkSession, job: str) -> str:

@@ -54,10 +54,15 @@ class TableStore:
         return found[-1] if found else None
 
     # -- writes ------------------------------------------------------------
+    def version_path(self, name: str) -> str:
+        """A fresh version folder of ``name`` for a writer of its own; the
+        version counts once the writer leaves its ``_SUCCESS`` marker."""
+        return f"{self.table_path(name)}/v={run_id()}"
+
     def replace(self, name: str, df: DataFrame, fmt: str = "parquet",
                 **options) -> str:
         """Write ``df`` as the new current version of ``name``; return its path."""
-        path = f"{self.table_path(name)}/v={run_id()}"
+        path = self.version_path(name)
         df.write.mode("errorifexists").format(fmt).options(**options).save(path)
         return path
 

@@ -165,3 +165,19 @@ def test_ingest_rerun_keeps_each_line_once(spark, scratch, data_root):
     first = refresh.ingest_landed(spark, folder, store).count()
     again = refresh.ingest_landed(spark, folder, store).count()
     assert first == again == tables.read_feed_landed(spark, folder).count()
+
+
+def test_persistent_store_carries_over_between_runs(spark, scratch, data_root):
+    from dockflow.plans import refresh, streams
+    folder, root = f"{data_root}/sf0.001", f"{scratch}/store"
+    n = refresh.ingest_feed_snapshots(spark, folder, store_root=root).count()
+    assert refresh.ingest_feed_snapshots(spark, folder, store_root=root).count() == n
+    first = sorted(map(tuple, streams.stream_network_totals(spark, folder, store_root=root).collect()))
+    again = sorted(map(tuple, streams.stream_network_totals(spark, folder, store_root=root).collect()))
+    assert first == again and len(first) > 0
+    a = sorted(map(tuple, refresh.upsert_station_list(spark, folder, store_root=root).collect()), key=repr)
+    b = sorted(map(tuple, refresh.upsert_station_list(spark, folder, store_root=root).collect()), key=repr)
+    assert a == b
+    refresh.refresh_network_totals(spark, folder, store_root=root)
+    refresh.refresh_network_totals(spark, folder, store_root=root)
+    assert len(TableStore(spark, root).versions("network_totals")) == 2
