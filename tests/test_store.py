@@ -61,3 +61,15 @@ def test_series_csv_is_read_by_position(spark, scratch):
     assert header == "_id.datetime,_id.number,value"
     back = interchange.read_series_csv(spark, path)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, s.collect()), key=repr)
+
+
+def test_unfinished_version_is_ignored(spark, scratch):
+    store = TableStore(spark, scratch)
+    store.replace("t", spark.createDataFrame([(1,)], "x int"))
+    # A writer that died before committing leaves a folder without _SUCCESS.
+    partial = store.version_path("t")
+    spark.createDataFrame([(9,)], "x int").write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(partial)
+    assert [r["x"] for r in store.read("t").collect()] == [1]
+    names = [store.version_path("t") for _ in range(50)]
+    assert names == sorted(names)

@@ -181,3 +181,16 @@ def test_persistent_store_carries_over_between_runs(spark, scratch, data_root):
     refresh.refresh_network_totals(spark, folder, store_root=root)
     refresh.refresh_network_totals(spark, folder, store_root=root)
     assert len(TableStore(spark, root).versions("network_totals")) == 2
+
+
+def test_late_csv_file_keeps_its_own_poll(spark, scratch):
+    landing, history, ck = f"{scratch}/landing", f"{scratch}/history", f"{scratch}/ck"
+    write_csv(landing, "stations_20240404T010002Z.csv", [LINE_A])
+    ingest.start_snapshot_ingest(ingest.landed_csv_stream(spark, landing), history, ck,
+                                 available_now=True).awaitTermination()
+    # An earlier poll's file lands after a later one.
+    write_csv(landing, "stations_20240404T004502Z.csv", [LINE_B])
+    ingest.start_snapshot_ingest(ingest.landed_csv_stream(spark, landing), history, ck,
+                                 available_now=True).awaitTermination()
+    got = {r["number"]: r["datetime"] for r in spark.read.parquet(history).collect()}
+    assert got == {1: dt.datetime(2024, 4, 4, 1, 0, 2), 2: dt.datetime(2024, 4, 4, 0, 45, 2)}
