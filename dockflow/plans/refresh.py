@@ -1,8 +1,9 @@
 """Refresh jobs: ingestion, station list, rollups and exports.
 
-Each job writes its stored table under a fresh run folder of the shared
-checkpoint root (``spark.checkpoint.dir``) and returns the stored rows as
-read back, so the result's lineage starts at storage.
+Each job writes its stored tables to a persistent store when given
+``store_root``, else under a fresh run folder of the shared checkpoint root
+(``spark.checkpoint.dir``), and returns the stored rows as read back, so the
+result's lineage starts at storage.
 """
 
 from __future__ import annotations
@@ -53,7 +54,7 @@ def ingest_feed_winter_offsets(spark: SparkSession, data_dir: str,
     """The ingestion reading feed times only with the winter offset +01:00."""
     use_utc(spark)
     return ingest_landed(spark, data_dir, _store(spark, "ingest_feed_winter_offsets", store_root),
-                         winter_only=True)
+                         winter_only=True, table="history_winter_offsets")
 
 
 def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
