@@ -13,19 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from dockflow import schemas
 from dockflow.functions import times
 from dockflow.operators import rollups, snapshots, stations, views
-from dockflow.session import run_folder, use_utc
+from dockflow.session import use_utc
 from dockflow.sources import interchange, tables
 from dockflow.sources.store import TableStore
 from dockflow.streaming import ingest
 
 
-def _store(spark: SparkSession, job: str, store_root: str | None = None) -> TableStore:
-    """The store at ``store_root`` when given (a persistent store whose
-    tables and stream checkpoints carry over between runs), else a fresh
-    run folder under the shared checkpoint root."""
-    return TableStore(spark, store_root or run_folder(spark, job))
-
-
 def ingest_landed(spark: SparkSession, data_dir: str, store: TableStore,
                   winter_only: bool = False, table: str = "history") -> DataFrame:
     """Append the landed feed lines under ``data_dir`` to ``store[table]``.
@@ -46,15 +39,15 @@ def ingest_feed_snapshots(spark: SparkSession, data_dir: str,
                           store_root: str | None = None) -> DataFrame:
     """Landed feed lines appended to the availability history, read back."""
     use_utc(spark)
-    return ingest_landed(spark, data_dir, _store(spark, "ingest_feed_snapshots", store_root))
+    return ingest_landed(spark, data_dir, TableStore.for_job(spark, "ingest_feed_snapshots", store_root))
 
 
 def ingest_feed_winter_offsets(spark: SparkSession, data_dir: str,
                                store_root: str | None = None) -> DataFrame:
     """The ingestion reading feed times only with the winter offset +01:00."""
     use_utc(spark)
-    return ingest_landed(spark, data_dir, _store(spark, "ingest_feed_winter_offsets", store_root),
-                         winter_only=True, table="history_winter_offsets")
+    store = TableStore.for_job(spark, "ingest_feed_winter_offsets", store_root)
+    return ingest_landed(spark, data_dir, store, winter_only=True, table="history_winter_offsets")
 
 
 def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +60,7 @@ def export_history_csv(spark: SparkSession, data_dir: str,
                        store_root: str | None = None) -> DataFrame:
     """Export the history as headed CSV and return the files read back."""
     use_utc(spark)
-    store = _store(spark, "export_history_csv", store_root)
+    store = TableStore.for_job(spark, "export_history_csv", store_root)
     path = interchange.write_history_csv(tables.spread(tables.read_history(spark, data_dir)),
                                          store.version_path("history_csv"))
     return interchange.read_history_csv(spark, path)
@@ -77,7 +70,7 @@ def refresh_station_list(spark: SparkSession, data_dir: str,
                          store_root: str | None = None) -> DataFrame:
     """Rebuild the station list from the latest landed poll and replace it."""
     use_utc(spark)
-    store = _store(spark, "refresh_station_list", store_root)
+    store = TableStore.for_job(spark, "refresh_station_list", store_root)
     store.replace("stations", stations.station_list(tables.read_feed_landed(spark, data_dir)))
     return store.read("stations", schema=schemas.STATIONS)
 
@@ -89,7 +82,7 @@ def upsert_station_list(spark: SparkSession, data_dir: str, store_root: str | No
     as merge state and publishes the cleaned list (``stations``).
     """
     use_utc(spark)
-    store = _store(spark, "upsert_station_list", store_root)
+    store = TableStore.for_job(spark, "upsert_station_list", store_root)
     winners = stations.merge_winners(store.read("station_winners"), tables.read_feed_landed(spark, data_dir))
     store.replace("station_winners", winners)
     store.replace("stations", stations.clean_stations(store.read("station_winners")))
@@ -100,7 +93,7 @@ def refresh_network_totals(spark: SparkSession, data_dir: str, now=None,
                            store_root: str | None = None) -> DataFrame:
     """Recompute the 72-hour network totals and replace the stored rollup."""
     use_utc(spark)
-    store = _store(spark, "refresh_network_totals", store_root)
+    store = TableStore.for_job(spark, "refresh_network_totals", store_root)
     store.replace("network_totals", rollups.network_free_stands(tables.read_history(spark, data_dir), now))
     return store.read("network_totals")
 
@@ -109,7 +102,7 @@ def refresh_hourly_means(spark: SparkSession, data_dir: str, now=None,
                          store_root: str | None = None) -> DataFrame:
     """Recompute the 30-day hourly means and replace the stored rollup."""
     use_utc(spark)
-    store = _store(spark, "refresh_hourly_means", store_root)
+    store = TableStore.for_job(spark, "refresh_hourly_means", store_root)
     store.replace("hourly_means", rollups.hourly_free_stands(tables.read_history(spark, data_dir), now))
     return store.read("hourly_means")
 
@@ -118,7 +111,7 @@ def refresh_station_profile(spark: SparkSession, data_dir: str, tz: str = times.
                             store_root: str | None = None) -> DataFrame:
     """Recompute the station x local-hour profile and replace the stored one."""
     use_utc(spark)
-    store = _store(spark, "refresh_station_profile", store_root)
+    store = TableStore.for_job(spark, "refresh_station_profile", store_root)
     store.replace("station_profile", rollups.station_hour_profile(tables.read_history(spark, data_dir), tz))
     return store.read("station_profile")
 
@@ -146,7 +139,7 @@ def ingest_then_network_totals(spark: SparkSession, data_dir: str,
     """Ingest the landed files, then recompute the 72-hour totals over the
     grown history (now = its latest poll) and replace the stored rollup."""
     use_utc(spark)
-    store = _store(spark, "ingest_then_network_totals", store_root)
+    store = TableStore.for_job(spark, "ingest_then_network_totals", store_root)
     history = _grown_history(spark, data_dir, store)
     store.replace("network_totals", rollups.network_free_stands(history))
     return store.read("network_totals")
@@ -157,7 +150,7 @@ def ingest_then_fill_map(spark: SparkSession, data_dir: str, hour: int = views.D
                          store_root: str | None = None) -> DataFrame:
     """Ingest, rebuild the station list and the profile, then map the fill rate."""
     use_utc(spark)
-    store = _store(spark, "ingest_then_fill_map", store_root)
+    store = TableStore.for_job(spark, "ingest_then_fill_map", store_root)
     history = _grown_history(spark, data_dir, store)
     store.replace("stations", stations.station_list(tables.read_feed_landed(spark, data_dir)))
     store.replace("station_profile", rollups.station_hour_profile(history, tz))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dockflow import schemas
 from dockflow.functions import times
 from dockflow.operators import rollups
-from dockflow.session import run_folder, use_utc
+from dockflow.session import use_utc
 from dockflow.sources import tables
 from dockflow.sources.store import TableStore
 from dockflow.streaming import ingest
@@ -26,18 +26,11 @@ from dockflow.streaming import rollups as stream_rollups
 FILES_PER_TRIGGER = None
 
 
-def _store(spark: SparkSession, job: str, store_root: str | None = None) -> TableStore:
-    """The store at ``store_root`` when given (a persistent store whose
-    tables and stream checkpoints carry over between runs), else a fresh
-    run folder under the shared checkpoint root."""
-    return TableStore(spark, store_root or run_folder(spark, job))
-
-
 def stream_snapshot_ingest(spark: SparkSession, data_dir: str,
                            store_root: str | None = None) -> DataFrame:
     """Landed feed files streamed into the history; the history read back."""
     use_utc(spark)
-    store = _store(spark, "stream_snapshot_ingest", store_root)
+    store = TableStore.for_job(spark, "stream_snapshot_ingest", store_root)
     folder, pattern = tables.stream_location(spark, data_dir, "feed_landed")
     lines = ingest.landed_table_stream(spark, folder, pattern, files_per_trigger=FILES_PER_TRIGGER)
     query = ingest.start_snapshot_ingest(lines, store.table_path("history"),
@@ -48,7 +41,7 @@ def stream_snapshot_ingest(spark: SparkSession, data_dir: str,
 
 def _poll_stats(spark: SparkSession, data_dir: str, job: str, trigger: str,
                 store_root: str | None) -> TableStore:
-    store = _store(spark, job, store_root)
+    store = TableStore.for_job(spark, job, store_root)
     folder, pattern = tables.stream_location(spark, data_dir, "dock_history")
     history = stream_rollups.history_stream(spark, folder, pattern, files_per_trigger=FILES_PER_TRIGGER)
     query = stream_rollups.start_poll_stats(history, store, f"{store.root}/_checkpoints/poll_stats",
@@ -79,7 +72,7 @@ def stream_station_profile(spark: SparkSession, data_dir: str, tz: str = times.L
                            store_root: str | None = None) -> DataFrame:
     """Station profile kept current from the history stream."""
     use_utc(spark)
-    store = _store(spark, "stream_station_profile", store_root)
+    store = TableStore.for_job(spark, "stream_station_profile", store_root)
     folder, pattern = tables.stream_location(spark, data_dir, "dock_history")
     history = stream_rollups.history_stream(spark, folder, pattern, files_per_trigger=FILES_PER_TRIGGER)
     query = stream_rollups.start_station_profile(history, store, f"{store.root}/_checkpoints/profile",

@@ -7,18 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockflow import schemas
 from dockflow.operators import features, regression
-from dockflow.session import run_folder, use_utc
+from dockflow.session import use_utc
 from dockflow.sources import interchange, tables
 from dockflow.sources.store import TableStore
 
 
-def _store(spark: SparkSession, job: str, store_root: str | None = None) -> TableStore:
-    """The store at ``store_root`` when given (a persistent store whose
-    tables and stream checkpoints carry over between runs), else a fresh
-    run folder under the shared checkpoint root."""
-    return TableStore(spark, store_root or run_folder(spark, job))
-
-
 def _series_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = spark.read.parquet(tables.table_path(data_dir, "series_export"))
     return interchange.series_by_position(raw)
@@ -48,7 +41,7 @@ def build_minute_series(spark: SparkSession, data_dir: str,
                         store_root: str | None = None) -> DataFrame:
     """One bike count per open station per minute, stored and exported."""
     use_utc(spark)
-    store = _store(spark, "build_minute_series", store_root)
+    store = TableStore.for_job(spark, "build_minute_series", store_root)
     return _store_and_export_series(store, features.minute_series(tables.read_history(spark, data_dir)))
 
 
@@ -70,7 +63,7 @@ def offset_reading(spark: SparkSession, data_dir: str, seconds: int = 900) -> Da
 
 def _features_job(spark: SparkSession, data_dir: str, job: str, offsets: dict[str, int],
                   store_root: str | None) -> DataFrame:
-    store = _store(spark, job, store_root)
+    store = TableStore.for_job(spark, job, store_root)
     series = tables.spread(_series_by_position(spark, data_dir), "number", "ts")
     table = features.training_features(series, offsets=offsets)
     return _features_round_trip(store, table, "features")
@@ -155,7 +148,7 @@ def extreme_observations(spark: SparkSession, data_dir: str, k: int = 3) -> Data
 def _chain(spark: SparkSession, data_dir: str, job: str, offsets: dict[str, int],
            store_root: str | None) -> DataFrame:
     use_utc(spark)
-    store = _store(spark, job, store_root)
+    store = TableStore.for_job(spark, job, store_root)
     series = _store_and_export_series(store, features.minute_series(tables.read_history(spark, data_dir)))
     # Computed once, kept (memory, then disk) for both the CSV parts and the
     # fit; lost blocks are recomputed from the stored series.

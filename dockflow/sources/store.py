@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockflow.session import run_id
+from dockflow.session import run_folder, run_id
 
 
 class TableStore:
@@ -25,6 +25,13 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    @classmethod
+    def for_job(cls, spark: SparkSession, job: str, store_root: str | None = None) -> "TableStore":
+        """The store at ``store_root`` when given (a persistent store whose
+        tables and stream checkpoints carry over between runs), else a fresh
+        run folder of ``job`` under the shared checkpoint root."""
+        return cls(spark, store_root or run_folder(spark, job))
+
     # -- paths -------------------------------------------------------------
     def table_path(self, name: str) -> str:
         return f"{self.root}/{name}"
