@@ -194,3 +194,15 @@ def test_late_csv_file_keeps_its_own_poll(spark, scratch):
                                  available_now=True).awaitTermination()
     got = {r["number"]: r["datetime"] for r in spark.read.parquet(history).collect()}
     assert got == {1: dt.datetime(2024, 4, 4, 1, 0, 2), 2: dt.datetime(2024, 4, 4, 0, 45, 2)}
+
+
+def test_jobs_read_tables_stored_as_folders(spark, scratch, data_root):
+    from dockflow.plans import refresh, streams
+    from dockflow.sources import tables
+    src = f"{data_root}/sf0.001"
+    for name in ("dock_history", "feed_landed"):
+        tables.read_table(spark, src, name).repartition(3).write.parquet(f"{scratch}/data/{name}.parquet")
+    folder = f"{scratch}/data"
+    batch = sorted(map(tuple, refresh.refresh_network_totals(spark, src).collect()))
+    assert sorted(map(tuple, streams.stream_network_totals(spark, folder).collect())) == batch
+    assert refresh.ingest_feed_snapshots(spark, folder).count() == tables.read_feed_landed(spark, src).count()
