@@ -106,6 +106,8 @@ class LinearFit:
         return aic(self.n, self.rss, self.p)
 
     def standard_errors(self) -> tuple[float, np.ndarray]:
+        if self.n == 0 or self.df_resid <= 0:
+            return math.nan, np.full(len(self.predictors), math.nan)
         s2 = self.sigma2
         slopes = np.sqrt(np.maximum(np.diag(self.inverse) * s2, 0.0)) if len(self.predictors) else np.array([])
         var_b0 = s2 * (1.0 / self.n + self.means @ self.inverse @ self.means) if len(self.predictors) else s2 / self.n
@@ -114,6 +116,8 @@ class LinearFit:
 
 def aic(n: int, rss: float, p: int) -> float:
     """``n ln(RSS / n) + 2p``, p counting the intercept."""
+    if n == 0:
+        return math.nan
     if rss <= 0:
         return -math.inf
     return n * math.log(rss / n) + 2 * p
@@ -136,6 +140,9 @@ def solve(stats: CrossProducts, predictors: list[str]) -> LinearFit:
         rss = float(syy)
     means = stats.means[idx]
     intercept = float(stats.means[y] - means @ beta)
+    if stats.n == 0:
+        # Nothing to fit: every estimate is undefined.
+        beta, intercept = np.full(len(idx), math.nan), math.nan
     return LinearFit(list(predictors), stats.label, stats.n, beta, intercept,
                      max(rss, 0.0), float(syy), means, inverse)
 
@@ -238,6 +245,8 @@ def fitted_expr(fit: LinearFit) -> Column:
 
 def leverage_expr(fit: LinearFit) -> Column:
     """``x'(X'X)^-1 x`` with the intercept, as ``1/n + d' S^-1 d`` (d centred)."""
+    if fit.n == 0:
+        return F.lit(None).cast("double")
     expr = F.lit(1.0 / fit.n)
     d = [F.col(c).cast("double") - float(m) for c, m in zip(fit.predictors, fit.means)]
     k = len(d)
@@ -251,9 +260,9 @@ def leverage_expr(fit: LinearFit) -> Column:
 def diagnostics(rows: DataFrame, fit: LinearFit) -> DataFrame:
     """Per-row fitted value, residual, leverage, standardised residual,
     its square-root magnitude and Cook's distance."""
-    s = math.sqrt(fit.sigma2) if fit.df_resid > 0 else math.nan
+    s = math.sqrt(fit.sigma2) if fit.df_resid > 0 else None
     resid = F.col(fit.label).cast("double") - F.col("fitted")
-    std = F.try_divide(F.col("residual"), F.lit(s) * F.sqrt(F.lit(1.0) - F.col("leverage")))
+    std = F.try_divide(F.col("residual"), F.lit(s).cast("double") * F.sqrt(F.lit(1.0) - F.col("leverage")))
     cooks = F.try_divide(F.col("std_residual") * F.col("std_residual") * F.col("leverage"),
                          F.lit(float(fit.p)) * (F.lit(1.0) - F.col("leverage")))
     return (rows.select(*FEATURE_COLUMNS)

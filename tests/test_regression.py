@@ -134,3 +134,15 @@ def test_same_coefficients_as_spark_ml_normal_equations(spark):
     se = list(ml.summary.coefficientStandardErrors)  # intercept last
     se0, slopes = fit.standard_errors()
     assert [*slopes, se0] == pytest.approx(se, rel=1e-6)
+
+
+def test_no_complete_rows_gives_undefined_statistics(spark):
+    # Made-up table whose only row lacks a value.
+    df = frame(spark, [(None, 1, 2.0, 3.0, 4.0, 5.0, 6.0)])
+    fit, path, rows = regression.selected_fit(df)
+    assert len(path) == 1 and math.isnan(path[0]["aic"])
+    coef = regression.coefficient_table(spark, fit).collect()
+    assert all(math.isnan(r["estimate"]) and r["p_value"] is None for r in coef)
+    summary = regression.fit_summary(spark, rows, fit).first()
+    assert summary["n"] == 0 and summary["resid_median"] is None
+    assert regression.qq_points(regression.diagnostics(rows, fit)).count() == 0
