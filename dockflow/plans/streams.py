@@ -78,4 +78,4 @@ def stream_station_profile(spark: SparkSession, data_dir: str, tz: str = times.L
     query = stream_rollups.start_station_profile(history, store, f"{store.root}/_checkpoints/profile",
                                                  tz=tz, available_now=True)
     query.awaitTermination()
-    return store.read("station_profile")
+    return stream_rollups.read_station_profile(store)

@@ -88,9 +88,23 @@ def start_station_profile(history: DataFrame, store: TableStore, checkpoint: str
     return _trigger(writer, available_now, trigger).start()
 
 
+POLL_STATS_SCHEMA = "datetime timestamp, free_sum long, free_count long"
+PROFILE_SCHEMA = "number long, hour int, bikes double, stands double"
+
+
+def _read_or_empty(store: TableStore, table: str, schema: str) -> DataFrame:
+    """The stored table, or no rows if no micro-batch has run yet."""
+    stored = store.read(table)
+    return stored if stored is not None else store.spark.createDataFrame([], schema)
+
+
 def read_network_totals(store: TableStore, now, table: str = "poll_stats") -> DataFrame:
-    return rollups.network_totals_from_polls(store.read(table), now)
+    return rollups.network_totals_from_polls(_read_or_empty(store, table, POLL_STATS_SCHEMA), now)
 
 
 def read_hourly_means(store: TableStore, now, table: str = "poll_stats") -> DataFrame:
-    return rollups.hourly_means_from_polls(store.read(table), now)
+    return rollups.hourly_means_from_polls(_read_or_empty(store, table, POLL_STATS_SCHEMA), now)
+
+
+def read_station_profile(store: TableStore, table: str = "station_profile") -> DataFrame:
+    return _read_or_empty(store, table, PROFILE_SCHEMA)

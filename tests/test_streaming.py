@@ -206,3 +206,10 @@ def test_jobs_read_tables_stored_as_folders(spark, scratch, data_root):
     batch = sorted(map(tuple, refresh.refresh_network_totals(spark, src).collect()))
     assert sorted(map(tuple, streams.stream_network_totals(spark, folder).collect())) == batch
     assert refresh.ingest_feed_snapshots(spark, folder).count() == tables.read_feed_landed(spark, src).count()
+
+
+def test_stream_reads_before_any_batch_are_empty(spark, scratch):
+    store = TableStore(spark, f"{scratch}/store")
+    assert stream_rollups.read_network_totals(store, BASE).count() == 0
+    assert stream_rollups.read_hourly_means(store, BASE).count() == 0
+    assert stream_rollups.read_station_profile(store).columns == ["number", "hour", "bikes", "stands"]
