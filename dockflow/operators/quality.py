@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from dockflow import schemas
+from dockflow.functions import measures
 
 #: A station whose own report is older than this at its latest poll is stale.
 STALE_AFTER_MINUTES = 60
@@ -52,3 +53,14 @@ def poll_health(history: DataFrame, interval_seconds: int = POLL_INTERVAL_SECOND
         "datetime", "rows", "stations", "repeated_rows", "closed_rows",
         (F.unix_micros("datetime") % (interval_seconds * 1_000_000) / 1_000_000.0).alias("delay_seconds"),
         ((F.unix_micros("datetime") - F.unix_micros(previous)) / 1_000_000.0).alias("gap_seconds"))
+
+
+def daily_fill(history: DataFrame) -> DataFrame:
+    """Per station and UTC day: mean bikes, mean docks and the fill rate as
+    a ratio of those means (as on the fill map), to follow a station
+    drifting empty or full. One grouped aggregation, partial on every task."""
+    return (history
+            .groupBy(F.col("number").cast("long").alias("number"), F.to_date("datetime").alias("day"))
+            .agg(F.avg("available_bikes").alias("bikes"), F.avg("bike_stands").alias("stands"),
+                 F.count(F.lit(1)).alias("readings"))
+            .withColumn("prc_full", measures.percent_full("bikes", "stands")))

@@ -20,3 +20,9 @@ def poll_completeness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Health of every poll: coverage, repeats, closures, delay and gaps."""
     use_utc(spark)
     return quality.poll_health(tables.read_history(spark, data_dir))
+
+
+def station_fill_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's daily fill rate over the history."""
+    use_utc(spark)
+    return quality.daily_fill(tables.read_history(spark, data_dir))

@@ -21,3 +21,9 @@ SELECT datetime, rows, stations, repeated_rows, closed_rows,
   (epoch_us(datetime) % 900000000) / 1000000.0 AS delay_seconds,
   (epoch_us(datetime) - epoch_us(lag(datetime) OVER (ORDER BY datetime))) / 1000000.0 AS gap_seconds
 FROM per_poll"""
+
+DAILY_FILL_SQL = """
+SELECT CAST(number AS BIGINT) AS number, CAST(datetime AT TIME ZONE 'UTC' AS DATE) AS day,
+  avg(available_bikes) AS bikes, avg(bike_stands) AS stands, count(*) AS readings,
+  CASE WHEN avg(bike_stands) <> 0 THEN avg(available_bikes) * 100 / avg(bike_stands) END AS prc_full
+FROM dock_history GROUP BY 1, 2"""

@@ -49,6 +49,7 @@ CASES = [
     (streams.stream_station_profile, rollups_sql.STATION_PROFILE_SQL),
     (monitoring.stale_station_report, monitoring_sql.STALE_STATIONS_SQL),
     (monitoring.poll_completeness_report, monitoring_sql.POLL_HEALTH_SQL),
+    (monitoring.station_fill_trend, monitoring_sql.DAILY_FILL_SQL),
 ]
 TABLES = ["dock_history", "feed_landed", "series_export", "feature_rows", "profile_docs"]
 

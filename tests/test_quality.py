@@ -27,3 +27,13 @@ def test_stale_stations_and_poll_health(spark):
     assert (second["rows"], second["stations"], second["repeated_rows"]) == (4, 2, 1)
     assert (first["closed_rows"], first["delay_seconds"], first["gap_seconds"]) == (1, 4.0, None)
     assert third["gap_seconds"] == 1800.0
+
+
+def test_daily_fill_is_a_ratio_of_means(spark):
+    # Made-up readings of one station over two UTC days.
+    rows = [(3, None, "OPEN", 10, 5, 5, None, T), (3, None, "OPEN", 30, 5, 15, None, T),
+            (3, None, "OPEN", 0, 0, 0, None, T + dt.timedelta(days=1))]
+    got = {r["day"]: r for r in quality.daily_fill(spark.createDataFrame(rows, schemas.HISTORY)).collect()}
+    first, second = got[T.date()], got[(T + dt.timedelta(days=1)).date()]
+    assert (first["bikes"], first["stands"], first["readings"], first["prc_full"]) == (10.0, 20.0, 2, 50.0)
+    assert second["prc_full"] is None
