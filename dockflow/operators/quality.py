@@ -39,8 +39,9 @@ def poll_health(history: DataFrame, interval_seconds: int = POLL_INTERVAL_SECOND
     how late the poll ran after its scheduled slot and the gap since the
     previous poll (a gap over the interval means missed polls).
 
-    The per-poll aggregate holds one row per poll, so ordering the polls to
-    measure gaps runs over that small table, never over history rows.
+    Gaps are found within each UTC day (a window partitioned by day); the
+    first poll of a day is measured from the last poll of the previous day
+    that has polls, taken from a one-row-per-day table.
     """
     cols = schemas.HISTORY_COLUMNS
     per_poll = (history.groupBy("datetime").agg(
@@ -48,11 +49,17 @@ def poll_health(history: DataFrame, interval_seconds: int = POLL_INTERVAL_SECOND
         F.count_distinct("number").alias("stations"),
         (F.count(F.lit(1)) - F.count_distinct(F.struct(*cols))).alias("repeated_rows"),
         F.count_if(F.col("status") == "CLOSED").alias("closed_rows")))
-    previous = F.lag("datetime").over(Window.orderBy("datetime"))
-    return per_poll.select(
-        "datetime", "rows", "stations", "repeated_rows", "closed_rows",
-        (F.unix_micros("datetime") % (interval_seconds * 1_000_000) / 1_000_000.0).alias("delay_seconds"),
-        ((F.unix_micros("datetime") - F.unix_micros(previous)) / 1_000_000.0).alias("gap_seconds"))
+    per_poll = per_poll.withColumn("day", F.to_date("datetime"))
+    in_day = F.lag("datetime").over(Window.partitionBy("day").orderBy("datetime"))
+    day_before = (per_poll.groupBy("day").agg(F.max("datetime").alias("last"))
+                  .select("day", F.lag("last").over(Window.orderBy("day")).alias("day_before")))
+    previous = F.coalesce(F.col("in_day"), F.col("day_before"))
+    return (per_poll.withColumn("in_day", in_day).join(day_before, "day")
+            .select("datetime", "rows", "stations", "repeated_rows", "closed_rows",
+                    (F.unix_micros("datetime") % (interval_seconds * 1_000_000) / 1_000_000.0)
+                    .alias("delay_seconds"),
+                    ((F.unix_micros("datetime") - F.unix_micros(previous)) / 1_000_000.0)
+                    .alias("gap_seconds")))
 
 
 def daily_fill(history: DataFrame) -> DataFrame:
