@@ -37,3 +37,12 @@ def test_daily_fill_is_a_ratio_of_means(spark):
     first, second = got[T.date()], got[(T + dt.timedelta(days=1)).date()]
     assert (first["bikes"], first["stands"], first["readings"], first["prc_full"]) == (10.0, 20.0, 2, 50.0)
     assert second["prc_full"] is None
+
+
+def test_poll_gap_across_midnight(spark):
+    # Made-up polls: the last of one day and the first of the next, one day with no polls between.
+    night = dt.datetime(2024, 4, 1, 23, 45, 3)
+    polls = [night, night + dt.timedelta(minutes=15), night + dt.timedelta(days=2)]
+    rows = [(1, None, "OPEN", 10, 5, 5, None, t) for t in polls]
+    got = {r["datetime"]: r["gap_seconds"] for r in quality.poll_health(spark.createDataFrame(rows, schemas.HISTORY)).collect()}
+    assert [got[t] for t in polls] == [None, 900.0, 2 * 86400.0 - 900.0]
