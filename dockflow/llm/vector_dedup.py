@@ -28,9 +28,11 @@ from dockflow.llm.hashing import mix
 from dockflow.llm.tables import stored
 
 MIN_COSINE = 0.93
-TABLES, DIRECTIONS, STEP = 20, 4, 1.0
+TABLES, DIRECTIONS, STEP = 12, 5, 1.5
 #: Vectors of a bucket that are compared with each other at once.
 BLOCK_VECTORS = 1024
+#: Rows that one call compares, on average: many small buckets, or a part of a large one.
+CALL_ROWS = 20_000
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
@@ -63,28 +65,45 @@ def _lowest_reachable(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         low = new
 
 
-def _compare(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-    """Links within a block of a bucket, or between two blocks: how many vectors
-    each one links with, and a link to the smallest one it reaches."""
-    table, low, high = (key[k].as_py() for k in (2, 3, 4))
-    rows = rows.sort_by("class").combine_chunks()
-    ids, copies, block = (rows[c].to_numpy() for c in ("class", "copies", "block"))
-    vectors = _matrix(rows["embedding"].combine_chunks())
-    codes = rows["codes"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+def _links(ids: np.ndarray, copies: np.ndarray, block: np.ndarray, vectors: np.ndarray, codes: np.ndarray,
+           table: int, low: int, high: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links within a block of a bucket, or between two blocks, given in the order
+    of ``ids``: how many vectors each one links with, and the smallest it reaches."""
     left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
     linked = vectors[left] @ vectors[right].T >= MIN_COSINE
-    for earlier in range(table):
-        linked &= codes[left, earlier][:, None] != codes[right, earlier][None, :]
     if low == high:
         np.fill_diagonal(linked, False)
     links = np.zeros(len(ids), np.int64)
+    if not linked.any():
+        return links, ids
+    a, b = np.nonzero(linked)
+    again = (codes[left[a], :table] == codes[right[b], :table]).any(axis=1)
+    linked[a[again], b[again]] = False
+    a, b = left[a[~again]], right[b[~again]]
     links[left] = linked @ copies[right]
     if low != high:
         links[right] += linked.T @ copies[left]
-    a, b = np.nonzero(linked)
-    reach = _lowest_reachable(len(ids), left[a], right[b])
-    some = links > 0
-    return pa.table({"class": ids[some], "links": links[some], "reach": ids[reach][some]})
+    return links, ids[_lowest_reachable(len(ids), a, b)]
+
+
+def _compare(rows: pa.Table) -> pa.Table:
+    """Compare the vectors of many buckets or pairs of blocks, one after another."""
+    bucket = ["kind", "table", "code", "low", "high"]
+    rows = rows.sort_by([(name, "ascending") for name in [*bucket, "class"]]).combine_chunks()
+    keys = [rows[name].to_numpy() for name in bucket]
+    new = np.append(True, np.any([k[1:] != k[:-1] for k in keys], axis=0))
+    bounds = np.append(np.flatnonzero(new), len(rows))
+    bounds = [(a, b) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()) if b - a > 1]
+    ids, copies, block = (rows[name].to_numpy() for name in ("class", "copies", "block"))
+    codes = rows["codes"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+    embeddings, out = rows["embedding"].combine_chunks(), []
+    for a, b in bounds:
+        links, reach = _links(ids[a:b], copies[a:b], block[a:b], _matrix(embeddings.slice(a, b - a)), codes[a:b],
+                              int(keys[1][a]), int(keys[3][a]), int(keys[4][a]))
+        some = links > 0
+        out.append((ids[a:b][some], links[some], reach[some]))
+    ids, links, reach = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (zip(*out) if out else ((), (), ())))
+    return pa.table({"class": ids, "links": links, "reach": reach})
 
 
 def label_close(vectors: DataFrame) -> DataFrame:
@@ -117,7 +136,9 @@ def label_close(vectors: DataFrame) -> DataFrame:
         F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")).join(coded.drop("label"), "class"))
     met = met.select("class", "copies", "embedding", "codes", "block", F.xxhash64("label", "size").alias("kind"), "code",
                      "table", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    found = stored(met.groupBy("kind", "code", "table", "low", "high").applyInArrow(
+    calls = -(-coded.count() * TABLES // CALL_ROWS) or 1
+    call = F.pmod(F.xxhash64("kind", "table", "code", "low", "high"), F.lit(calls))
+    found = stored(met.groupBy(call.alias("call")).applyInArrow(
         _compare, "class bigint, links bigint, reach bigint"), "vector-links")
 
     groups = connected_components(found.select(F.col("class").alias("a"), F.col("reach").alias("b")))
