@@ -9,15 +9,17 @@ make candidates; the others come in the order of their hashes.
 The join runs on groups, not on documents:
 
 1. Documents with equal sets form a class, classes with equal prefix and size a group.
-2. Each group is compared with the smallest group that shares a prefix shingle,
-   and each class with the smallest one of its group. Verified links give the
-   first components. A group of near copies costs one comparison each here.
-3. Only pairs of groups that share a prefix shingle and are still in different
-   components go on. Their number of common prefix shingles bounds the overlap;
-   pairs that can still qualify are expand to classes and verified.
-
-No pair is lost: whatever step 3 leaves out is already connected. Shingles are
-compared as 64-bit hashes.
+2. Each group is paired with the smallest group that shares a prefix shingle,
+   if the number of common ones allows a link, and each class with the smallest
+   one of its group. These pairs form families; verified ones form components. A
+   family of near copies costs one comparison each here.
+3. Within a family, sets of different components are compared in blocks, each in
+   a task of its own. No pairs leave a block, only links.
+4. Pairs of groups from different families that share a prefix shingle are
+   filtered by size and common shingles, expanded to classes and verified.
+
+No link is lost: whatever steps 3 and 4 leave out is already connected. Shingles
+are compared as 64-bit hashes.
 
 Defined results: null or blank texts have no shingles and link with nothing;
 a text shorter than a shingle is one shingle; equal texts link; rows with a null
@@ -40,6 +42,10 @@ from dockflow.llm.tables import stored
 
 #: A shingle that one document in this many has counts as common.
 COMMON_ONE_IN = 1000
+#: Sets that are compared with each other at once.
+BLOCK_SETS = 1024
+#: Ids up to which the wanted documents are looked up by a broadcast join.
+BROADCAST_IDS = 100_000
 
 
 def _longs(values: np.ndarray) -> pa.Array:
@@ -111,30 +117,81 @@ def _near_sizes(n: Column, m: Column, percent: int) -> Column:
     return 100 * F.least(n, m) >= percent * F.greatest(n, m)
 
 
-def verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` of documents whose sets are similar enough."""
+def shingle_sets(pairs: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """``class`` and packed ``set`` of every document in ``pairs`` (``a``, ``b``)."""
 
     @F.arrow_udf("binary")
     def packed(texts: pa.Array) -> pa.Array:
         return pa.array([shingle_set(t, size).tobytes() for t in texts.to_pylist()], pa.binary())
 
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "wanted-documents")
+    few = wanted.count() <= BROADCAST_IDS
+    texts = docs.select("doc_id", "text").join(F.broadcast(wanted) if few else wanted.hint("merge"), "doc_id")
+    return stored(texts.select(F.col("doc_id").alias("class"), packed("text").alias("set")), "candidate-sets")
+
+
+def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` whose sets are similar enough."""
+
     @F.arrow_udf("boolean")
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
         out = []
         for x, y in zip(left.to_pylist(), right.to_pylist()):
             x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-            both = len(x) + len(y) - len(np.union1d(x, y))
+            both = len(np.intersect1d(x, y, assume_unique=True))
             out.append(100 * both >= percent * (len(x) + len(y) - both))
         return pa.array(out, pa.bool_())
 
-    pairs = stored(pairs.select("a", "b").distinct(), "candidate-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.select("doc_id", "text").hint("merge").join(wanted, "doc_id")
-    sets = stored(texts.select("doc_id", packed("text").alias("set")), "candidate-sets")
-    sides = [sets.select(F.col("doc_id").alias(name), F.col("set").alias(f"set_{name}")) for name in "ab"]
+    sides = [sets.select(F.col("class").alias(name), F.col("set").alias(f"set_{name}")) for name in "ab"]
     return pairs.join(sides[0], "a").join(sides[1], "b").where(similar("set_a", "set_b")).select("a", "b")
 
 
+def common_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each left set shares with each right one."""
+    shared = np.intersect1d(np.concatenate(left), np.concatenate(right))
+    counts = np.zeros((len(left), len(right)), np.float32)
+    for at in range(0, len(shared), 4096):  # columns of one product
+        columns = shared[at:at + 4096]
+        sides = []
+        for sets in (left, right):
+            flat, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+            place = np.minimum(np.searchsorted(columns, flat), len(columns) - 1)
+            held = columns[place] == flat
+            side = np.zeros((len(sets), len(columns)), np.float32)
+            side[owner[held], place[held]] = 1
+            sides.append(side)
+        counts += sides[0] @ sides[1].T
+    return counts.astype(np.int64)
+
+
+def links_within_families(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` between different parts of a family: for each set, one
+    to each block at most. ``placed`` has ``class``, ``family`` and ``part``."""
+    mixed = (placed.groupBy("family").agg(F.count("*").alias("n"), F.min("part").alias("low"), F.max("part").alias("high"))
+             .where("low != high").select("family", F.ceil(F.col("n") / BLOCK_SETS).cast("int").alias("blocks")))
+    block = F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int")
+    rows = (placed.join(mixed, "family").select("class", "family", "part", block.alias("block"), F.explode(
+        F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")).join(sets, "class"))
+
+    def compare(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        ids, part, block = (rows[name].to_numpy() for name in ("class", "part", "block"))
+        sets = [np.frombuffer(x, np.uint64) for x in rows["set"].to_pylist()]
+        left, right = (np.flatnonzero(block == key[k].as_py()) for k in (1, 2))
+        if not len(left) or not len(right):
+            return pa.table({"a": ids[:0], "b": ids[:0]})
+        both = common_counts([sets[k] for k in left], [sets[k] for k in right])
+        sizes = np.array([len(x) for x in sets])
+        linked = 100 * both >= percent * (sizes[left][:, None] + sizes[right][None, :] - both)
+        linked &= part[left][:, None] != part[right][None, :]
+        # Sets of one part are connected already, so one link for each set and other part will do.
+        a, b = np.nonzero(linked)
+        first = np.unique(np.stack([a, part[right[b]]]), axis=1, return_index=True)[1]
+        return pa.table({"a": ids[left[a[first]]], "b": ids[right[b[first]]]})
+
+    return (rows.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other")
+            .groupBy("family", "low", "high").applyInArrow(compare, "a bigint, b bigint"))
+
+
 def label_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``, the
     smallest ``doc_id`` that links lead to."""
@@ -157,34 +214,41 @@ def label_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFram
     near = (shared.where("group != pivot.group").groupBy("group", "n", "pivot").agg(F.count("*").alias("common"))
             .where(_near_sizes(F.col("n"), F.col("pivot.n"), percent) & _may_link(
                 F.col("common"), F.col("n"), F.col("pivot.n"), percent)))
-    first = (near.select(F.col("group").alias("a"), F.col("pivot.group").alias("b"))
-             .unionByName(members.where("class != group").select(F.col("class").alias("a"), F.col("group").alias("b"))))
-    linked = stored(connected_components(verified(first, docs, size, percent)), "first-components")
-
-    # Step 3: groups whose members are in one component carry it; others stand for themselves.
-    placed = (members.join(linked.withColumnRenamed("id", "class"), "class", "left")
-              .select("class", "group", F.coalesce("component_id", "class").alias("part")))
-    placed = stored(placed, "placed-members")
-    parts = placed.groupBy("group").agg(F.min("part").alias("low"), F.max("part").alias("high"))
-    split = parts.where("low != high").select(F.col("group").alias("g"), F.col("group").alias("h"))
-    parts = parts.select("group", F.when(F.col("low") == F.col("high"), F.col("low"))
-                         .otherwise(-1 - F.col("group")).alias("part"))
-    spread = shared.select("shingle", "group", "n").join(parts, "group")
-    several = spread.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high")
-    spread = stored(spread.join(several.select("shingle"), "shingle"), "open-shingles")
-    heads = spread.select("shingle", "part").distinct()
-    crossing = heads.join(heads.withColumnRenamed("part", "other"), "shingle").where("part < other")
-    left = spread.select("shingle", "part", F.col("group").alias("g"), F.col("n").alias("n"))
-    right = spread.select("shingle", F.col("part").alias("other"), F.col("group").alias("h"), F.col("n").alias("m"))
-    pairs = (crossing.join(left, ["shingle", "part"]).join(right, ["shingle", "other"])
+    first = stored(near.select(F.col("group").alias("a"), F.col("pivot.group").alias("b"))
+                   .unionByName(members.where("class != group").select(F.col("class").alias("a"), F.col("group").alias("b"))),
+                   "first-pairs")
+    sets = shingle_sets(first, docs, size)
+    linked = connected_components(verified(first, sets, percent))
+    families = connected_components(first).select(F.col("id").alias("class"), F.col("component_id").alias("family"))
+    placed = stored(members.join(families, "class", "left").join(linked.withColumnRenamed("id", "class"), "class", "left")
+                    .select("class", "group", F.coalesce("family", "class").alias("family"),
+                            F.coalesce("component_id", "class").alias("part")), "placed-members")
+
+    # Step 3, then step 4 on the shingles that several families share.
+    inside = links_within_families(placed, sets, percent)
+    spread = shared.select("shingle", "group", "n").join(
+        placed.where("class = group").select("group", "family"), "group")
+    several = (spread.groupBy("shingle").agg(F.min("family").alias("low"), F.max("family").alias("high"))
+               .where("low != high").select("shingle"))
+    spread = stored(spread.join(several, "shingle"), "open-shingles")
+    heads = spread.select("shingle", "family").distinct()
+    crossing = heads.join(heads.withColumnRenamed("family", "other"), "shingle").where("family < other")
+    # Two families can link only if they share as many shingles as their closest sizes need.
+    sizes = spread.groupBy("family").agg(F.min("n").alias("low"), F.max("n").alias("high"))
+    able = (crossing.groupBy("family", "other").agg((F.count("*") + 1).alias("common")).join(sizes, "family")
+            .join(sizes.select(F.col("family").alias("other"), F.col("low").alias("lower"), F.col("high").alias("higher")),
+                  "other")
+            .where(_may_link(F.col("common"), F.least("low", "lower"), F.greatest("high", "higher"), percent)))
+    crossing = crossing.join(able.select("family", "other"), ["family", "other"])
+    left = spread.select("shingle", "family", F.col("group").alias("g"), "n")
+    right = spread.select("shingle", F.col("family").alias("other"), F.col("group").alias("h"), F.col("n").alias("m"))
+    pairs = (crossing.join(left, ["shingle", "family"]).join(right, ["shingle", "other"])
              .where(_near_sizes(F.col("n"), F.col("m"), percent))
              .groupBy("g", "h", "n", "m").agg(F.count("*").alias("common"))
              .where(_may_link(F.col("common"), F.col("n"), F.col("m"), percent)).select("g", "h"))
-    side = lambda group, name: placed.select(F.col("group").alias(group), F.col("class").alias(name),
-                                             F.col("part").alias(f"part_{name}"))
-    rest = (stored(pairs.unionByName(split), "group-pairs").join(side("g", "a"), "g").join(side("h", "b"), "h")
-            .where("part_a != part_b and (g != h or a < b)"))
-    last = verified(rest, docs, size, percent)
+    side = lambda group, name: members.select(F.col("group").alias(group), F.col("class").alias(name))
+    rest = stored(pairs.join(side("g", "a"), "g").join(side("h", "b"), "h").select("a", "b"), "last-pairs")
+    last = verified(rest, shingle_sets(rest, docs, size), percent).unionByName(inside)
 
     stars = linked.select(F.col("id").alias("a"), F.col("component_id").alias("b"))
     final = connected_components(stars.unionByName(last)).withColumnRenamed("id", "class")
