@@ -76,7 +76,7 @@ def commune(address) -> Column:
 def raw_postal_code(commune_text) -> Column:
     """The commune's text before its first blank, if all digits and in range."""
     head = F.substring_index(_col(commune_text), " ", 1)
-    code = F.when(head.rlike(r"^[0-9]+$"), head.try_cast("int"))
+    code = F.when(head.rlike(r"^[0-9]+\z"), head.try_cast("int"))
     low, high = POSTAL_CODE_RANGE
     return F.when(code.between(low, high), code)
 

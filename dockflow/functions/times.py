@@ -15,7 +15,7 @@ from pyspark.sql import Column, functions as F
 LOCAL_ZONE = "Europe/Paris"
 
 # The feed's own report time: a wall time with an explicit UTC offset.
-_FEED_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{2}:[0-9]{2}$"
+_FEED_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{2}:[0-9]{2}\z"
 _FEED_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ssXXX"
 #: The only offset the original ingestion understood (winter time).
 WINTER_OFFSET = "+01:00"

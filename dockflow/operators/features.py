@@ -117,22 +117,6 @@ def offset_table(series: DataFrame, offsets: dict[str, int], keep_ts: bool = Fal
     return complete.select(*cols)
 
 
-def offset_table_sql(series: DataFrame, offsets: dict[str, int], view: str = "series") -> DataFrame:
-    """The same table as ``offset_table``, in Spark SQL over a temporary view.
-
-    Each offset is a join to a derived table whose time is shifted, so the
-    join keys stay plain columns. It costs one shuffle per offset; the
-    single-shuffle ``offset_table`` is the one jobs use.
-    """
-    series.createOrReplaceTempView(view)
-    cols = ", ".join(f"{name}.bikes AS {name}" for name in offsets)
-    joins = " ".join(
-        f"JOIN (SELECT ts - ({delta}) AS ts, number, bikes FROM {view}) {name} "
-        f"ON {name}.ts = d.ts AND {name}.number = d.number"
-        for name, delta in offsets.items())
-    return series.sparkSession.sql(f"SELECT d.bikes AS bikes, d.number, {cols} FROM {view} d {joins}")
-
-
 def offset_reading(series: DataFrame, seconds: int = 900) -> DataFrame:
     """Each row with the same station's reading exactly ``seconds`` earlier."""
     return (offset_table(series, {"offset_bikes": -seconds}, keep_ts=True)

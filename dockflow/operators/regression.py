@@ -17,6 +17,7 @@ Math library bundled with Spark, called JVM-side through ``reflect``.
 
 from __future__ import annotations
 
+import itertools
 import math
 from dataclasses import dataclass
 
@@ -131,7 +132,10 @@ def solve(stats: CrossProducts, predictors: list[str]) -> LinearFit:
     sxy = stats.centred[idx, y]
     syy = stats.centred[y, y]
     if idx:
-        inverse = np.linalg.pinv(sxx)
+        # Unit diagonal: predictors of very different spread count alike.
+        spread = np.sqrt(np.where(np.diag(sxx) > 0, np.diag(sxx), 1.0))
+        scale = np.outer(spread, spread)
+        inverse = np.linalg.pinv(sxx / scale) / scale
         beta = inverse @ sxy
         rss = float(syy - sxy @ beta)
     else:
@@ -148,12 +152,12 @@ def solve(stats: CrossProducts, predictors: list[str]) -> LinearFit:
 
 
 def stepwise(stats: CrossProducts, start: list[str] | None = None,
-             order: list[str] | None = None, max_steps: int = 1000) -> list[dict]:
+             order: list[str] | None = None) -> list[dict]:
     """Stepwise AIC search in both directions from ``start`` (all predictors).
 
     Each step scores dropping every predictor in the model and re-adding
     every predictor out of it, and takes the lowest AIC if strictly lower
-    than the current one. Ties go to the earlier predictor in ``order``,
+    than the current one, so the AIC falls at every step and the search ends. Ties go to the earlier predictor in ``order``,
     drops before adds. Returns one record per model visited.
     """
     order = order or stats.names[:-1]
@@ -161,7 +165,7 @@ def stepwise(stats: CrossProducts, start: list[str] | None = None,
     fit = solve(stats, current)
     path = [{"step": 0, "action": "start", "term": None, "aic": fit.aic,
              "predictors": list(current)}]
-    for step in range(1, max_steps + 1):
+    for step in itertools.count(1):
         best = None
         moves = [("drop", c) for c in order if c in current]
         moves += [("add", c) for c in order if c not in current]
@@ -315,11 +319,15 @@ def qq_points(diag: DataFrame, exact: bool = True) -> DataFrame:
 
 
 def approx_residual_quartiles(rows: DataFrame, fit: LinearFit) -> DataFrame:
-    """Residual quartiles from one ``percentile_approx`` pass (rank error 1e-4)."""
+    """Residual quartiles from one ``percentile_approx`` pass (rank error 1e-4),
+    interpolated between the two rows next to each quartile."""
     e = F.col(fit.label).cast("double") - fitted_expr(fit)
-    q = F.percentile_approx(e, [0.25, 0.5, 0.75], ranking.APPROX_ACCURACY)
-    return rows.agg(q.alias("q")).select(F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
-                                         F.col("q")[2].alias("q3"))
+    ranks = [(fit.n - 1) * part / 4 for part in (1, 2, 3)]  # from 0
+    neighbours = [min(max((math.floor(r) + k + 0.5) / max(fit.n, 1), 0.0), 1.0) for r in ranks for k in (0, 1)]
+    found = rows.agg(F.percentile_approx(e, neighbours, ranking.APPROX_ACCURACY).alias("q"))
+    between = [F.col("q")[2 * k] + (F.col("q")[2 * k + 1] - F.col("q")[2 * k]) * (r - math.floor(r))
+               for k, r in enumerate(ranks)]
+    return found.select(*[c.alias(name) for c, name in zip(between, ("q1", "median", "q3"))])
 
 
 def extreme_observations(diag: DataFrame, k: int = 3) -> DataFrame:

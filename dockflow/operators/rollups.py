@@ -20,8 +20,12 @@ _DAY = 86400
 PARTITION_COLUMN = "snapshot_date"
 
 
-def resolve_now(history: DataFrame, now=None) -> Column:
-    """``now`` as an instant column; by default the history's latest poll.
+def resolve_now(history: DataFrame, now=None, before: int = 0) -> Column:
+    """The instant ``before`` seconds before ``now``, by default the history's
+    latest poll.
+
+    The seconds are taken off inside the subquery: its result is then a plain
+    value, which filters on it carry into the Parquet scan.
 
     On a history partitioned by poll date, the latest poll is looked up in
     the newest date partition only (a pruned scan), not over all history.
@@ -30,14 +34,14 @@ def resolve_now(history: DataFrame, now=None) -> Column:
         if PARTITION_COLUMN in history.columns:
             newest_day = history.agg(F.max(PARTITION_COLUMN)).scalar()
             history = history.where(F.col(PARTITION_COLUMN) == newest_day)
-        return history.agg(F.max("datetime")).scalar()
-    return times.instant(now)
+        return history.agg((F.max("datetime") - times.seconds(before)).alias("at")).scalar()
+    return times.instant(now) - times.seconds(before)
 
 
 def trailing(history: DataFrame, now=None, seconds: int = NETWORK_TOTALS_DAYS * _DAY,
              inclusive: bool = False) -> DataFrame:
     """Rows after ``now - seconds`` (strictly, unless ``inclusive``); no upper bound."""
-    start = resolve_now(history, now) - times.seconds(seconds)
+    start = resolve_now(history, now, seconds)
     cond = F.col("datetime") >= start if inclusive else F.col("datetime") > start
     if PARTITION_COLUMN in history.columns:
         # A stored history is partitioned by UTC poll date: prune partitions.

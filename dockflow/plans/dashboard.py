@@ -10,6 +10,7 @@ from dockflow.session import use_utc
 from dockflow.sources import tables
 
 DEFAULT_STATION = 901
+WEEK_HOURS = 7 * 24
 
 
 def _station_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +71,14 @@ def station_day_history(spark: SparkSession, data_dir: str, number: int = DEFAUL
             .orderBy(F.col("numrow").desc()))
 
 
+def station_history_week(spark: SparkSession, data_dir: str, number: int = DEFAULT_STATION,
+                         now=None) -> DataFrame:
+    """A station's last 7 days in the form of its 24-hour chart."""
+    use_utc(spark)
+    rows = views.station_history(tables.read_history(spark, data_dir), number, now, hours=WEEK_HOURS)
+    return views.history_long(rows).orderBy(F.col("numrow").desc())
+
+
 def history_value_bounds(spark: SparkSession, data_dir: str, number: int = DEFAULT_STATION,
                          now=None) -> DataFrame:
     """Y-axis range of the station history chart (all measures share it)."""

@@ -93,6 +93,8 @@ SELECT date, variable, value, strftime(date AT TIME ZONE 'Europe/Paris', '%H:%M'
   count(*) OVER () - row_number() OVER (ORDER BY pos, date, value NULLS FIRST) AS numrow
 FROM long"""
 
+STATION_WEEK_SQL = STATION_DAY_HISTORY_SQL.replace("INTERVAL 24 HOUR", "INTERVAL 168 HOUR")
+
 HISTORY_BOUNDS_SQL = """
 WITH h AS (""" + STATION_HISTORY_SQL + """),
 v AS (SELECT bike_stands AS value FROM h UNION ALL SELECT available_bike_stands FROM h

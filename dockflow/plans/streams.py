@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockflow import schemas
 from dockflow.functions import times
-from dockflow.operators import rollups
 from dockflow.session import use_utc
 from dockflow.sources import tables
 from dockflow.sources.store import TableStore
@@ -55,7 +54,6 @@ def stream_network_totals(spark: SparkSession, data_dir: str, now=None,
     """Network totals kept current from the history stream."""
     use_utc(spark)
     store = _poll_stats(spark, data_dir, "stream_network_totals", stream_rollups.NETWORK_TRIGGER, store_root)
-    now = now if now is not None else rollups.resolve_now(tables.read_history(spark, data_dir))
     return stream_rollups.read_network_totals(store, now)
 
 
@@ -64,7 +62,6 @@ def stream_hourly_means(spark: SparkSession, data_dir: str, now=None,
     """Hourly means kept current from the history stream."""
     use_utc(spark)
     store = _poll_stats(spark, data_dir, "stream_hourly_means", stream_rollups.HOURLY_TRIGGER, store_root)
-    now = now if now is not None else rollups.resolve_now(tables.read_history(spark, data_dir))
     return stream_rollups.read_hourly_means(store, now)
 
 

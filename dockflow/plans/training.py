@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockflow import schemas
 from dockflow.operators import features, regression
+from dockflow.plans import training_sql
 from dockflow.session import use_utc
 from dockflow.sources import interchange, tables
 from dockflow.sources.store import TableStore
@@ -79,6 +80,16 @@ def training_features_forecast(spark: SparkSession, data_dir: str, store_root: s
     return _features_job(spark, data_dir, "training_features_forecast", features.OFFSETS_FORECAST, store_root)
 
 
+def training_features_by_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model table by one SQL statement over the exported series.
+
+    The statement sorts each station's series in one task; the other feature
+    jobs spread a busy station over many."""
+    use_utc(spark)
+    _series_by_position(spark, data_dir).createOrReplaceTempView("minute_series")
+    return spark.sql(training_sql.framed_features_sql(features.OFFSETS_AS_WRITTEN, "minute_series"))
+
+
 def training_features_all_offsets(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """The model table with all nine offsets, in the original direction."""
     return _features_job(spark, data_dir, "training_features_all_offsets",

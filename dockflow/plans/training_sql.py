@@ -1,9 +1,4 @@
-"""DuckDB SQL stating what the series and feature-table jobs return.
-
-The feature tables shift time inside a derived table before joining
-(``JOIN (SELECT ts - delta AS ts, ...)``): with the shifts written in the
-join conditions instead, DuckDB plans the joins on the station alone.
-"""
+"""SQL stating what the series and feature-table jobs return."""
 
 from dockflow.operators.features import (OFFSETS_ALL_AS_WRITTEN, OFFSETS_AS_WRITTEN,
                                          OFFSETS_FORECAST)
@@ -31,15 +26,22 @@ JOIN (SELECT ts + 900 AS ts, number, bikes FROM series_export) o
   ON o.ts = d.ts AND o.number = d.number"""
 
 
-def _feature_sql(offsets: dict[str, int], series: str = "series_export") -> str:
-    cols = ", ".join(f"{name}.bikes AS {name}" for name in offsets)
-    joins = "\n".join(
-        f"JOIN (SELECT ts - ({delta}) AS ts, number, bikes FROM {series}) {name} "
-        f"ON {name}.ts = d.ts AND {name}.number = d.number"
-        for name, delta in offsets.items())
-    return f"SELECT d.bikes AS bikes, d.number, {cols}\nFROM {series} d\n{joins}"
+def framed_features_sql(offsets: dict[str, int], series: str = "series_export") -> str:
+    """The model table in SQL that both Spark and DuckDB run.
+
+    A window frame of a single instant finds the station's reading at each
+    offset; its row count tells a missing reading, which drops the row, from a
+    null one, which stays."""
+    frames, values, present = [], [], []
+    for name, seconds in offsets.items():
+        edge = f"{abs(seconds)} {'FOLLOWING' if seconds > 0 else 'PRECEDING'}"
+        frames.append(f"at_{name} AS (PARTITION BY number ORDER BY ts RANGE BETWEEN {edge} AND {edge})")
+        values.append(f"max(bikes) OVER at_{name} AS {name}, count(*) OVER at_{name} AS rows_{name}")
+        present.append(f"rows_{name} > 0")
+    return (f"WITH framed AS (SELECT bikes, number, {', '.join(values)} FROM {series} WINDOW {', '.join(frames)}) "
+            f"SELECT bikes, number, {', '.join(offsets)} FROM framed WHERE {' AND '.join(present)}")
 
 
-FEATURES_AS_WRITTEN_SQL = _feature_sql(OFFSETS_AS_WRITTEN)
-FEATURES_FORECAST_SQL = _feature_sql(OFFSETS_FORECAST)
-FEATURES_ALL_OFFSETS_SQL = _feature_sql(OFFSETS_ALL_AS_WRITTEN)
+FEATURES_AS_WRITTEN_SQL = framed_features_sql(OFFSETS_AS_WRITTEN)
+FEATURES_FORECAST_SQL = framed_features_sql(OFFSETS_FORECAST)
+FEATURES_ALL_OFFSETS_SQL = framed_features_sql(OFFSETS_ALL_AS_WRITTEN)

@@ -13,14 +13,14 @@ def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
     """Landed feed CSV files (``;``-separated, headed) as feed lines.
 
     Columns are declared and bound by header name: a file whose header does
-    not name the declared columns fails the read. Each line carries its
+    not name the declared columns fails the read; a value that can't be read
+    becomes null and its line stays. Each line carries its
     file's path and the poll instant written in the file name.
     """
     lines = (spark.read.schema(schemas.FEED_CSV)
              .option("header", True)
              .option("sep", ";")
              .option("enforceSchema", False)
-             .option("mode", "FAILFAST")
              .csv(path))
     name = F.col("_metadata.file_name")
     return lines.select(

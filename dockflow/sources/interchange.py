@@ -9,6 +9,9 @@ from dockflow import schemas
 
 #: Time text that reads back to the same UTC instant to the microsecond.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+#: Rows of one exported CSV file. Texts may hold line breaks, so a file is read
+#: by one task.
+EXPORT_FILE_ROWS = 2_000_000
 # Spark writes an empty string as "" and a null as nothing, but reads both
 # back as null; quoted empties are read as this marker and turned back.
 _EMPTY_MARKER = "\u0000"
@@ -23,6 +26,10 @@ def write_history_csv(history: DataFrame, path: str) -> str:
     (history.select(*schemas.HISTORY_COLUMNS).write
      .mode("errorifexists")
      .option("header", True)
+     .option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False)
+     .option("escape", '"')
+     .option("maxRecordsPerFile", EXPORT_FILE_ROWS)
      .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
      .csv(path))
     return path
@@ -35,6 +42,8 @@ def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
            .option("header", True)
            .option("enforceSchema", False)
            .option("emptyValue", _EMPTY_MARKER)
+           .option("multiLine", True)
+           .option("escape", '"')
            .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
            .csv(path))
     return raw.select(*[
@@ -62,7 +71,9 @@ def read_series_csv(spark: SparkSession, path: str) -> DataFrame:
 def series_by_position(df: DataFrame) -> DataFrame:
     """Bind the first three columns of an exported series to ``ts, number,
     bikes`` by position and cast them to the declared types."""
-    named = df.select(*df.columns[:3]).toDF(*[f.name for f in schemas.SERIES.fields])
+    # Renamed before selecting: the exported header has dots in its names.
+    named = df.toDF(*[f"_{k}" for k in range(len(df.columns))]).select("_0", "_1", "_2")
+    named = named.toDF(*[f.name for f in schemas.SERIES.fields])
     return named.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.SERIES.fields])
 
 

@@ -9,6 +9,9 @@ from dockflow.operators import snapshots
 
 #: How often new landed files are picked up in production.
 INGEST_TRIGGER = "1 minute"
+#: File streams skip files that are this much older than the newest one; a
+#: century keeps every late file.
+KEEP_ALL_FILES = "36500d"
 #: Landed CSV file names carry their poll instant: stations_YYYYMMDDTHHMMSSZ.csv
 POLL_FROM_FILE_NAME = r"(\d{8}T\d{6})Z"
 
@@ -18,7 +21,8 @@ def landed_csv_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
 
     The schema is declared and ``enforceSchema`` is off, so a file whose
     header names differ from the declared columns fails the stream instead
-    of silently binding columns by position. The poll instant is read from
+    of silently binding columns by position. A value that can't be read
+    becomes null and its line stays. The poll instant is read from
     each file's name, never from the processing clock, so files picked up
     together stay separate polls.
     """
@@ -27,7 +31,7 @@ def landed_csv_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
              .option("header", True)
              .option("sep", ";")
              .option("enforceSchema", False)
-             .option("mode", "FAILFAST")
+             .option("maxFileAge", KEEP_ALL_FILES)
              .csv(landing_dir))
     name = F.col("_metadata.file_name")
     return lines.select(
@@ -43,7 +47,8 @@ def landed_table_stream(spark: SparkSession, landing_dir: str, file_glob: str =
     (Parquet landing), as a stream of the files matching ``file_glob`` in
     ``landing_dir``, oldest first."""
     reader = (spark.readStream.schema(schemas.FEED_LANDED)
-              .option("pathGlobFilter", file_glob))
+              .option("pathGlobFilter", file_glob)
+              .option("maxFileAge", KEEP_ALL_FILES))
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(landing_dir)

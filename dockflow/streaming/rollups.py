@@ -2,9 +2,8 @@
 
 The network totals and the hourly means are both exact re-aggregations of
 one per-poll state (sum and count of free docks per poll instant). The stream
-keeps that state under a watermark equal to the longer horizon, so state
-stays bounded; a reading older than the watermark is outside every horizon
-anyway. Each trigger upserts the changed polls into a stored table (a new
+keeps that state for all polls, about half a million a year at one poll a
+minute, so late readings count however old they are. Each trigger upserts the changed polls into a stored table (a new
 version per batch, idempotent when a batch is replayed), and readers
 re-aggregate the polls inside their horizon.
 
@@ -21,12 +20,11 @@ from dockflow import schemas
 from dockflow.functions import times
 from dockflow.operators import rollups
 from dockflow.sources.store import TableStore
+from dockflow.streaming.ingest import KEEP_ALL_FILES
 
 NETWORK_TRIGGER = "10 minutes"
 HOURLY_TRIGGER = "1 hour"
 PROFILE_TRIGGER = "1 hour"
-#: State horizon of the per-poll stream: the longest rollup window.
-POLL_STATE_HORIZON = f"{rollups.HOURLY_MEANS_DAYS} days"
 
 
 def history_stream(spark: SparkSession, history_dir: str, file_glob: str = "*.parquet",
@@ -35,6 +33,7 @@ def history_stream(spark: SparkSession, history_dir: str, file_glob: str = "*.pa
     ``history_dir``, file by file in arrival order."""
     reader = (spark.readStream.schema(schemas.HISTORY)
               .option("pathGlobFilter", file_glob)
+              .option("maxFileAge", KEEP_ALL_FILES)
               .option("recursiveFileLookup", True))
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
@@ -47,14 +46,14 @@ def _trigger(writer, available_now: bool, every: str):
 
 def start_poll_stats(history: DataFrame, store: TableStore, checkpoint: str,
                      table: str = "poll_stats", available_now: bool = False,
-                     trigger: str = NETWORK_TRIGGER, horizon: str = POLL_STATE_HORIZON):
+                     trigger: str = NETWORK_TRIGGER):
     """Keep per-poll free-dock sums and counts current in ``store[table]``."""
-    stats = (history.withWatermark("datetime", horizon)
-             .groupBy("datetime")
+    stats = (history.groupBy("datetime")
              .agg(F.sum("available_bike_stands").cast("long").alias("free_sum"),
                   F.count("available_bike_stands").alias("free_count")))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # used twice below; the state would be computed each time
         changed = batch.select("datetime", "free_sum", "free_count")
         stored = store.read(table)
         if stored is not None:
@@ -62,10 +61,8 @@ def start_poll_stats(history: DataFrame, store: TableStore, checkpoint: str,
             # a failure rewrites the same values.
             changed = (stored.join(changed.select("datetime"), "datetime", "left_anti")
                        .unionByName(changed))
-        # Polls older than the state horizon before the latest poll expire, so
-        # the stored table stays one row per poll of the last 30 days.
-        latest = changed.agg(F.max("datetime")).scalar()
-        store.replace(table, changed.where(F.col("datetime") > latest - F.expr(f"INTERVAL {horizon}")))
+        store.replace(table, changed)
+        batch.unpersist()
 
     writer = (stats.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
@@ -98,11 +95,11 @@ def _read_or_empty(store: TableStore, table: str, schema: str) -> DataFrame:
     return stored if stored is not None else store.spark.createDataFrame([], schema)
 
 
-def read_network_totals(store: TableStore, now, table: str = "poll_stats") -> DataFrame:
+def read_network_totals(store: TableStore, now=None, table: str = "poll_stats") -> DataFrame:
     return rollups.network_totals_from_polls(_read_or_empty(store, table, POLL_STATS_SCHEMA), now)
 
 
-def read_hourly_means(store: TableStore, now, table: str = "poll_stats") -> DataFrame:
+def read_hourly_means(store: TableStore, now=None, table: str = "poll_stats") -> DataFrame:
     return rollups.hourly_means_from_polls(_read_or_empty(store, table, POLL_STATS_SCHEMA), now)
 
 

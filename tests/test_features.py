@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from dockflow import schemas
 from dockflow.operators import features
+from dockflow.plans import training_sql
 
 # Bikes at each offset for the row that has all five, per direction.
 EXPECTED = {
@@ -72,7 +73,8 @@ def test_sql_form_equals_one_shuffle_form(spark):
     s = series(spark, [i for i in range(200) if i % 17 != 3])
     for offsets in (features.OFFSETS_AS_WRITTEN, features.OFFSETS_FORECAST):
         a = sorted(map(tuple, features.offset_table(s, offsets).collect()))
-        b = sorted(map(tuple, features.offset_table_sql(s, offsets).collect()))
+        s.createOrReplaceTempView("framed_series")
+        b = sorted(map(tuple, spark.sql(training_sql.framed_features_sql(offsets, "framed_series")).collect()))
         assert a == b and len(a) > 0
 
 
