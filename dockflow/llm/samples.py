@@ -35,9 +35,10 @@ def sample(docs: DataFrame, labelled: DataFrame, features: Callable, size: int =
 
     rows = (docs.where(F.char_length("text") <= SAMPLE_CHARS).select("doc_id", "text")
             .join(F.broadcast(chosen), "doc_id")  # at most ``size`` ids
-            .select("doc_id", "label", extract("text").alias("x")).toArrow().sort_by([("doc_id", "ascending")]))
-    parts = rows["x"].combine_chunks() if len(rows) else pa.array([], rows.schema.field("x").type)
-    parts = parts.chunk(0) if isinstance(parts, pa.ChunkedArray) else parts
-    lists = [(r.values.to_numpy(), v.values.to_numpy().astype(np.float64))
-             for r, v in zip(parts.field("rows"), parts.field("values"))]
-    return lists, rows["label"].to_pylist()
+            .select("doc_id", "label", extract("text").alias("x")).toArrow())
+    # Views of the received batches, in the order of their ids; nothing is copied.
+    found = [(doc, label, x["rows"].values.to_numpy(), x["values"].values.to_numpy())
+             for batch in rows.to_batches() for doc, label, x in zip(
+                 batch["doc_id"].to_pylist(), batch["label"].to_pylist(), batch["x"])]
+    found.sort(key=lambda row: (row[0], str(row[1])))
+    return [row[2:] for row in found], [row[1] for row in found]
