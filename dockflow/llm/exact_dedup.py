@@ -17,7 +17,6 @@ Digests move between tasks, not texts, except for the byte checks.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
