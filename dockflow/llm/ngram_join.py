@@ -9,13 +9,15 @@ make candidates; the others come in the order of their hashes.
 The join runs on groups, not on documents:
 
 1. Documents with equal sets form a class, classes with equal prefix and size a group.
-2. Each group is paired with the smallest group that shares a prefix shingle,
-   if the number of common ones allows a link, and each class with the smallest
+2. Each group is paired with the smallest group that shares a prefix shingle, its
+   pivot, if they have enough of them in common, and each class with the smallest
    one of its group. These pairs form families; verified ones form components. A
-   family of near copies costs one comparison each here.
+   family of near copies costs one comparison each here. Groups that share enough
+   shingles with several pivots of another family then join the two families.
 3. Within a family, sets of different components are compared in blocks, each in
    a task of its own. No pairs leave a block, only links.
-4. Pairs of groups from different families that share a prefix shingle are
+4. Groups that share too few shingles with all other families together are done.
+   Pairs of the others, from different families with a common prefix shingle, are
    filtered by size and common shingles, expanded to classes and verified.
 
 No link is lost: whatever steps 3 and 4 leave out is already connected. Shingles
@@ -42,6 +44,8 @@ from dockflow.llm.tables import stored
 
 #: A shingle that one document in this many has counts as common.
 COMMON_ONE_IN = 1000
+#: Groups that share one in this many of their prefix shingles with a pivot join its family.
+FAMILY_ONE_IN = 4
 #: Sets that are compared with each other at once.
 BLOCK_SETS = 1024
 #: Ids up to which the wanted documents are looked up by a broadcast join.
@@ -113,6 +117,12 @@ def _may_link(common: Column, n: Column, m: Column, percent: int) -> Column:
     return common + F.ceil(percent * F.greatest(n, m) / F.lit(100)) - 1 >= needed
 
 
+def _same_family(common: Column, n: Column, percent: int) -> Column:
+    """Whether a set of ``n`` shingles has enough of its prefix in common. Families
+    only decide where sets are compared, so this bound costs no link."""
+    return FAMILY_ONE_IN * common >= n - F.ceil(percent * n / F.lit(100)) + 1
+
+
 def _near_sizes(n: Column, m: Column, percent: int) -> Column:
     return 100 * F.least(n, m) >= percent * F.greatest(n, m)
 
@@ -192,17 +202,42 @@ def links_within_families(placed: DataFrame, sets: DataFrame, percent: int) -> D
             .groupBy("family", "low", "high").applyInArrow(compare, "a bigint, b bigint"))
 
 
+def joined_families(shared: DataFrame, families: DataFrame, percent: int) -> DataFrame:
+    """``class`` and ``family`` after joining families that a group ties together:
+    those of pivots with which, taken together, it has enough shingles in common."""
+    of = lambda group, family: families.select(F.col("id").alias(group), F.col("component_id").alias(family))
+    sides = (shared.select("group", "n", F.col("pivot.group").alias("partner")).where("group != partner")
+             .join(of("group", "own"), "group", "left").join(of("partner", "other"), "partner", "left")
+             .select("group", "n", F.coalesce("own", "group").alias("a"), F.coalesce("other", "partner").alias("b")))
+    ties = (sides.where("a != b").groupBy("group", "n", "a", "b").agg(F.count("*").alias("common"))
+            .where(_same_family(F.col("common"), F.col("n"), percent)).select("a", "b"))
+    return connected_components(of("a", "b").unionByName(ties)).toDF("class", "family")
+
+
+def able_to_cross(spread: DataFrame, percent: int) -> DataFrame:
+    """Shingles of the groups that can link with one of another family. What a
+    group has in common with any of them is at most its number of rows here, and
+    the least number needed is that for the smallest or the largest of them."""
+    sizes = spread.groupBy("shingle").agg(F.min("n").alias("low"), F.max("n").alias("high"))
+    found = (spread.join(sizes, "shingle").groupBy("group", "n")
+             .agg((F.count("*") + 1).alias("common"), F.min("low").alias("low"), F.max("high").alias("high")))
+    smallest = F.greatest("low", F.ceil(percent * F.col("n") / F.lit(100)))
+    largest = F.least("high", F.floor(100 * F.col("n") / F.lit(percent)))
+    able = found.where(_may_link(F.col("common"), F.col("n"), smallest, percent)
+                       | _may_link(F.col("common"), F.col("n"), largest, percent))
+    return spread.join(able.select("group"), "group")
+
+
 def label_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``, the
     smallest ``doc_id`` that links lead to."""
     signed = stored(signatures(docs, size, percent), "signatures")
     key = ["n", "low", "high"]
-    classes = stored(signed.where("n > 0 and doc_id is not null").groupBy(*key)
-                     .agg(F.min("doc_id").alias("class"), F.first("prefix").alias("prefix"))
-                     .withColumn("mark", F.xxhash64("prefix")), "classes")
-    groups = classes.groupBy("n", "mark").agg(F.min("class").alias("group"), F.first("prefix").alias("prefix"))
-    members = classes.join(groups.select("n", "mark", "group"), ["n", "mark"]).select("class", "group")
-    members = stored(members, "members")
+    filled = signed.where("n > 0 and doc_id is not null").withColumn("mark", F.xxhash64("prefix"))
+    classes = stored(filled.groupBy(*key, "mark").agg(F.min("doc_id").alias("class")), "classes")
+    heads = classes.groupBy("n", "mark").agg(F.min("class").alias("group"))
+    members = stored(classes.join(heads, ["n", "mark"]).select("class", "group"), "members")
+    groups = filled.groupBy("n", "mark").agg(F.min("doc_id").alias("group"), F.first("prefix").alias("prefix"))
 
     # Prefix shingles that at least two groups share.
     postings = groups.select("group", "n", F.explode("prefix").alias("shingle")).repartition("shingle")
@@ -212,14 +247,13 @@ def label_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFram
 
     # Step 2: one partner for each group and class.
     near = (shared.where("group != pivot.group").groupBy("group", "n", "pivot").agg(F.count("*").alias("common"))
-            .where(_near_sizes(F.col("n"), F.col("pivot.n"), percent) & _may_link(
-                F.col("common"), F.col("n"), F.col("pivot.n"), percent)))
+            .where(_near_sizes(F.col("n"), F.col("pivot.n"), percent) & _same_family(F.col("common"), F.col("n"), percent)))
     first = stored(near.select(F.col("group").alias("a"), F.col("pivot.group").alias("b"))
                    .unionByName(members.where("class != group").select(F.col("class").alias("a"), F.col("group").alias("b"))),
                    "first-pairs")
-    sets = shingle_sets(first, docs, size)
+    families = joined_families(shared, connected_components(first), percent)
+    sets = shingle_sets(families.toDF("a", "b"), docs, size)
     linked = connected_components(verified(first, sets, percent))
-    families = connected_components(first).select(F.col("id").alias("class"), F.col("component_id").alias("family"))
     placed = stored(members.join(families, "class", "left").join(linked.withColumnRenamed("id", "class"), "class", "left")
                     .select("class", "group", F.coalesce("family", "class").alias("family"),
                             F.coalesce("component_id", "class").alias("part")), "placed-members")
@@ -230,7 +264,7 @@ def label_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFram
         placed.where("class = group").select("group", "family"), "group")
     several = (spread.groupBy("shingle").agg(F.min("family").alias("low"), F.max("family").alias("high"))
                .where("low != high").select("shingle"))
-    spread = stored(spread.join(several, "shingle"), "open-shingles")
+    spread = stored(able_to_cross(spread.join(several, "shingle"), percent), "open-shingles")
     heads = spread.select("shingle", "family").distinct()
     crossing = heads.join(heads.withColumnRenamed("family", "other"), "shingle").where("family < other")
     # Two families can link only if they share as many shingles as their closest sizes need.

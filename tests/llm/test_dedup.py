@@ -70,6 +70,12 @@ def test_similar_documents(spark, size, percent):
             for _ in range(random.randrange(5)):
                 copy[random.randrange(60)] = random.choice("xyz") * 3
             texts.append(" ".join(copy))
+    base = words(99, 120)  # copies that are about as similar as a link asks for
+    for _ in range(150):
+        copy = base[random.randrange(4):120 - random.randrange(4)]
+        for _ in range(random.randrange(2, 7)):
+            copy[random.randrange(len(copy))] = f"edit{random.random()}"
+        texts.append(" ".join(copy))
     sets = [{tuple(w[i:i + size]) for i in range(max(1, len(w) - size + 1))} if (w := (t or "").lower().split()) else set()
             for t in texts]
     links = [(a, b) for a in range(len(sets)) for b in range(a) if sets[a] and sets[b]
