@@ -97,6 +97,33 @@ def test_repeated_passages(spark):
     assert out[2].removed[0].words == 131 - len(left) and out[2].digest == "x"
 
 
+def test_text_made_of_known_chunks_stays(spark):
+    known = [" ".join(words(seed, 60)) for seed in range(40, 60)]
+    digests = {d for text in known for d in substring_dedup.chunks(text)[0].tolist()}
+    mixed = ""
+    for text in known:  # one short chunk of each, such that all chunks of the mixture are known
+        _, counts, at = substring_dedup.chunks(text)
+        pieces = [text[at[k]:at[k + 1]] for k in range(len(at) - 1) if 2 < counts[k] < 8]
+        mixed = next((mixed + x for x in pieces if digests.issuperset(substring_dedup.chunks(mixed + x)[0].tolist())), mixed)
+    assert len(mixed.split()) > 2 * substring_dedup.MIN_WORDS
+    out = {r.doc_id: r for r in substring_dedup.remove_repeats(table(spark, [*known, mixed])).collect()}
+    assert out[20].text == mixed and not out[20].removed
+
+
+def test_sequences_reach_both_ends_of_a_passage():
+    maker = np.random.default_rng(4)
+    for _ in range(200):
+        counts = maker.integers(1, 12, 30)
+        digests = maker.integers(0, 2**63, 30).astype(np.uint64)
+        begins, ends, made = substring_dedup.sequences(digests, counts)
+        a, b = sorted(maker.choice(31, 2, replace=False))
+        inside = (begins >= a) & (ends <= b)
+        covered = {k for x, y in zip(begins[inside], ends[inside]) for k in range(x, y)}
+        assert covered == (set(range(a, b)) if counts[a:b].sum() >= substring_dedup.MIN_WORDS else set())
+        alone = substring_dedup.sequences(digests[a:b], counts[a:b])[2]
+        assert alone.tolist() == made[inside].tolist()
+
+
 def test_close_vectors(spark):
     random_state = np.random.default_rng(0)
     centres = random_state.standard_normal((30, 16))
