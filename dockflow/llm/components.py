@@ -2,12 +2,26 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockflow.llm.tables import stored
 
 
+def lowest_reachable(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest number that links ``a``-``b`` lead to, for 0 to ``size`` - 1."""
+    low = np.arange(size)
+    while True:
+        new = low.copy()
+        np.minimum.at(new, a, low[b])
+        np.minimum.at(new, b, low[a])
+        new = new[new]
+        if (new == low).all():
+            return low
+        low = new
+
+
 def _stars(links: DataFrame) -> DataFrame:
     """One round: hang the larger neighbours of every node on its smallest
     neighbour, then do the same with the smaller ones. Links run from ``a`` down

@@ -11,22 +11,21 @@ The join runs on groups, not on documents:
 1. Documents with equal sets form a class, classes with equal prefix and size a group.
 2. Each group is paired with the smallest group that shares a prefix shingle, its
    pivot, if they have enough of them in common, and each class with the smallest
-   one of its group. These pairs form families; verified ones form components. A
-   family of near copies costs one comparison each here. Groups that share enough
-   shingles with several pivots of another family then join the two families.
-3. Within a family, sets of different components are compared in blocks, each in
-   a task of its own. No pairs leave a block, only links.
+   one of its group. These pairs form families. Groups that share enough shingles
+   with several pivots of another family then join the two families.
+3. Within a family, all sets are compared in blocks, each in a task of its own. No
+   pairs leave a block, only the number of links of each set and one link for it.
 4. Groups that share too few shingles with all other families together are done.
    Pairs of the others, from different families with a common prefix shingle, are
    filtered by size and common shingles, expanded to classes and verified.
 
-No link is lost: whatever steps 3 and 4 leave out is already connected. Shingles
-are compared as 64-bit hashes.
+Every two similar sets meet once, in step 3 or in step 4, so all links are counted.
+Shingles are compared as 64-bit hashes.
 
 Defined results: null or blank texts have no shingles and link with nothing;
 a text shorter than a shingle is one shingle; equal texts link; rows with a null
 ``doc_id`` link with nothing; rows that repeat a ``doc_id`` are one document
-whose texts may each make links.
+whose texts may each make links, and each row counts as a link of the others.
 """
 
 from __future__ import annotations
@@ -38,7 +37,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockflow.llm.components import connected_components
+from dockflow.llm.components import connected_components, lowest_reachable
 from dockflow.llm.hashing import mix, shingle_set
 from dockflow.llm.tables import stored
 
@@ -127,21 +126,26 @@ def _near_sizes(n: Column, m: Column, percent: int) -> Column:
     return 100 * F.least(n, m) >= percent * F.greatest(n, m)
 
 
-def shingle_sets(pairs: DataFrame, docs: DataFrame, size: int) -> DataFrame:
-    """``class`` and packed ``set`` of every document in ``pairs`` (``a``, ``b``)."""
+def shingle_sets(ids: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """``class``, ``digest`` and packed ``set`` of every document in ``ids``
+    (``a``, ``b``). A document with several rows has one set for each."""
 
-    @F.arrow_udf("binary")
+    @F.arrow_udf("struct<digest:bigint,set:binary>")
     def packed(texts: pa.Array) -> pa.Array:
-        return pa.array([shingle_set(t, size).tobytes() for t in texts.to_pylist()], pa.binary())
+        sets = [shingle_set(t, size) for t in texts.to_pylist()]
+        return pa.StructArray.from_arrays([_longs(np.array([np.add.reduce(x) for x in sets], np.uint64)),
+                                           pa.array([x.tobytes() for x in sets], pa.binary())], ["digest", "set"])
 
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "wanted-documents")
+    wanted = stored(ids.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "wanted-documents")
     few = wanted.count() <= BROADCAST_IDS
     texts = docs.select("doc_id", "text").join(F.broadcast(wanted) if few else wanted.hint("merge"), "doc_id")
-    return stored(texts.select(F.col("doc_id").alias("class"), packed("text").alias("set")), "candidate-sets")
+    return stored(texts.select(F.col("doc_id").alias("class"), packed("text").alias("x")).select("class", "x.*"),
+                  "candidate-sets")
 
 
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose sets are similar enough."""
+    """The pairs whose sets are similar enough, each once. ``pairs`` names them by
+    ``a`` and ``digest_a``, ``b`` and ``digest_b``."""
 
     @F.arrow_udf("boolean")
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -152,8 +156,9 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             out.append(100 * both >= percent * (len(x) + len(y) - both))
         return pa.array(out, pa.bool_())
 
-    sides = [sets.select(F.col("class").alias(name), F.col("set").alias(f"set_{name}")) for name in "ab"]
-    return pairs.join(sides[0], "a").join(sides[1], "b").where(similar("set_a", "set_b")).select("a", "b")
+    sides = [sets.toDF(name, f"digest_{name}", f"set_{name}") for name in "ab"]
+    return (pairs.join(sides[0], ["a", "digest_a"]).join(sides[1], ["b", "digest_b"])
+            .where(similar("set_a", "set_b")).select(*pairs.columns).distinct())
 
 
 def common_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -175,31 +180,39 @@ def common_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray
 
 
 def links_within_families(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` between different parts of a family: for each set, one
-    to each block at most. ``placed`` has ``class``, ``family`` and ``part``."""
-    mixed = (placed.groupBy("family").agg(F.count("*").alias("n"), F.min("part").alias("low"), F.max("part").alias("high"))
-             .where("low != high").select("family", F.ceil(F.col("n") / BLOCK_SETS).cast("int").alias("blocks")))
-    block = F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int")
-    rows = (placed.join(mixed, "family").select("class", "family", "part", block.alias("block"), F.explode(
-        F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")).join(sets, "class"))
+    """Links between the sets of a family. ``placed`` has ``class``, ``digest``,
+    ``copies`` and ``family``; for each set and block that it links with, the
+    result has ``class``, ``digest``, ``links`` (documents with a similar set) and
+    ``reach`` (the smallest class that links in the block lead to)."""
+    several = (placed.groupBy("family").agg(F.count("*").alias("n")).where("n > 1")
+               .select("family", F.ceil(F.col("n") / BLOCK_SETS).cast("int").alias("blocks")))
+    block = F.pmod(F.xxhash64("class", "digest"), F.col("blocks")).cast("int")
+    rows = (placed.join(several, "family").select("class", "digest", "copies", "family", block.alias("block"), F.explode(
+        F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")).join(sets, ["class", "digest"]))
 
     def compare(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        ids, part, block = (rows[name].to_numpy() for name in ("class", "part", "block"))
+        names = np.stack([rows[name].to_numpy() for name in ("class", "digest")])
+        rows = rows.take(pa.array(np.unique(names, axis=1, return_index=True)[1]))  # in order, each set once
+        ids, digests, copies, block = (rows[name].to_numpy() for name in ("class", "digest", "copies", "block"))
         sets = [np.frombuffer(x, np.uint64) for x in rows["set"].to_pylist()]
         left, right = (np.flatnonzero(block == key[k].as_py()) for k in (1, 2))
-        if not len(left) or not len(right):
-            return pa.table({"a": ids[:0], "b": ids[:0]})
-        both = common_counts([sets[k] for k in left], [sets[k] for k in right])
-        sizes = np.array([len(x) for x in sets])
-        linked = 100 * both >= percent * (sizes[left][:, None] + sizes[right][None, :] - both)
-        linked &= part[left][:, None] != part[right][None, :]
-        # Sets of one part are connected already, so one link for each set and other part will do.
-        a, b = np.nonzero(linked)
-        first = np.unique(np.stack([a, part[right[b]]]), axis=1, return_index=True)[1]
-        return pa.table({"a": ids[left[a[first]]], "b": ids[right[b[first]]]})
+        links, reach = np.zeros(len(ids), np.int64), ids
+        if len(left) and len(right):
+            both = common_counts([sets[k] for k in left], [sets[k] for k in right])
+            sizes = np.array([len(x) for x in sets])
+            linked = 100 * both >= percent * (sizes[left][:, None] + sizes[right][None, :] - both)
+            if key[1] == key[2]:
+                np.fill_diagonal(linked, False)
+            links[left] = linked @ copies[right]
+            if key[1] != key[2]:
+                links[right] = linked.T @ copies[left]
+            a, b = np.nonzero(linked)
+            reach = ids[lowest_reachable(len(ids), left[a], right[b])]
+        some = links > 0
+        return pa.table({"class": ids[some], "digest": digests[some], "links": links[some], "reach": reach[some]})
 
     return (rows.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other")
-            .groupBy("family", "low", "high").applyInArrow(compare, "a bigint, b bigint"))
+            .groupBy("family", "low", "high").applyInArrow(compare, "class bigint, digest bigint, links bigint, reach bigint"))
 
 
 def joined_families(shared: DataFrame, families: DataFrame, percent: int) -> DataFrame:
@@ -229,14 +242,17 @@ def able_to_cross(spread: DataFrame, percent: int) -> DataFrame:
 
 
 def label_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``, the
-    smallest ``doc_id`` that links lead to."""
+    """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` (the
+    smallest ``doc_id`` that links lead to) and ``n_links`` (other documents it
+    links with)."""
     signed = stored(signatures(docs, size, percent), "signatures")
     key = ["n", "low", "high"]
     filled = signed.where("n > 0 and doc_id is not null").withColumn("mark", F.xxhash64("prefix"))
-    classes = stored(filled.groupBy(*key, "mark").agg(F.min("doc_id").alias("class")), "classes")
+    classes = stored(filled.groupBy(*key, "mark").agg(F.min("doc_id").alias("class"), F.count("*").alias("copies")),
+                     "classes")
     heads = classes.groupBy("n", "mark").agg(F.min("class").alias("group"))
-    members = stored(classes.join(heads, ["n", "mark"]).select("class", "group"), "members")
+    members = stored(classes.join(heads, ["n", "mark"]).select("class", F.col("low").alias("digest"), "copies", "group"),
+                     "members")
     groups = filled.groupBy("n", "mark").agg(F.min("doc_id").alias("group"), F.first("prefix").alias("prefix"))
 
     # Prefix shingles that at least two groups share.
@@ -253,15 +269,13 @@ def label_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFram
                    "first-pairs")
     families = joined_families(shared, connected_components(first), percent)
     sets = shingle_sets(families.toDF("a", "b"), docs, size)
-    linked = connected_components(verified(first, sets, percent))
-    placed = stored(members.join(families, "class", "left").join(linked.withColumnRenamed("id", "class"), "class", "left")
-                    .select("class", "group", F.coalesce("family", "class").alias("family"),
-                            F.coalesce("component_id", "class").alias("part")), "placed-members")
+    placed = stored(members.join(families, "class", "left")
+                    .withColumn("family", F.coalesce("family", "class")), "placed-members")
 
     # Step 3, then step 4 on the shingles that several families share.
     inside = links_within_families(placed, sets, percent)
     spread = shared.select("shingle", "group", "n").join(
-        placed.where("class = group").select("group", "family"), "group")
+        placed.where("class = group").select("group", "family").distinct(), "group")
     several = (spread.groupBy("shingle").agg(F.min("family").alias("low"), F.max("family").alias("high"))
                .where("low != high").select("shingle"))
     spread = stored(able_to_cross(spread.join(several, "shingle"), percent), "open-shingles")
@@ -280,13 +294,21 @@ def label_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFram
              .where(_near_sizes(F.col("n"), F.col("m"), percent))
              .groupBy("g", "h", "n", "m").agg(F.count("*").alias("common"))
              .where(_may_link(F.col("common"), F.col("n"), F.col("m"), percent)).select("g", "h"))
-    side = lambda group, name: members.select(F.col("group").alias(group), F.col("class").alias(name))
-    rest = stored(pairs.join(side("g", "a"), "g").join(side("h", "b"), "h").select("a", "b"), "last-pairs")
-    last = verified(rest, shingle_sets(rest, docs, size), percent).unionByName(inside)
-
-    stars = linked.select(F.col("id").alias("a"), F.col("component_id").alias("b"))
-    final = connected_components(stars.unionByName(last)).withColumnRenamed("id", "class")
-    labels = classes.join(final, "class", "left").select(*key, F.coalesce("component_id", "class").alias("component_id"))
+    side = lambda group, name: members.select(F.col("group").alias(group), F.col("class").alias(name), F.col(
+        "digest").alias(f"digest_{name}"), F.col("copies").alias(f"copies_{name}"))
+    rest = stored(pairs.join(side("g", "a"), "g").join(side("h", "b"), "h").drop("g", "h"), "last-pairs")
+    last = stored(verified(rest, shingle_sets(rest, docs, size), percent), "last-links")
+    across = [last.select(F.col(a).alias("class"), F.col(f"digest_{a}").alias("digest"), F.col(f"copies_{b}").alias("links"),
+                          F.col(b).alias("reach")) for a, b in ("ab", "ba")]
+    links = stored(inside.unionByName(across[0]).unionByName(across[1]), "set-links")
+
+    final = connected_components(links.select(F.col("class").alias("a"), F.col("reach").alias("b")))
+    counts = links.groupBy("class", F.col("digest").alias("low")).agg(F.sum("links").alias("links"))
+    labels = (classes.join(final.withColumnRenamed("id", "class"), "class", "left").join(counts, ["class", "low"], "left")
+              .select(*key, F.coalesce("component_id", "class").alias("component_id"),
+                      (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
     found = signed.join(labels, key, "left")
-    return found.select("doc_id", F.col("n").alias("n_shingles"), F.when(
-        F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
+    named = F.col("doc_id").isNotNull()
+    return found.select("doc_id", F.col("n").alias("n_shingles"),
+                        F.when(named, F.coalesce("component_id", "doc_id")).alias("component_id"),
+                        F.when(named, F.coalesce("n_links", F.lit(0))).otherwise(0).alias("n_links"))

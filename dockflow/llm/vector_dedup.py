@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockflow.llm.components import connected_components
+from dockflow.llm.components import connected_components, lowest_reachable
 from dockflow.llm.hashing import mix
 from dockflow.llm.tables import stored
 
@@ -52,19 +52,6 @@ def bucket_codes(rows: np.ndarray) -> np.ndarray:
     return codes.view(np.int64)
 
 
-def _lowest_reachable(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The smallest number that links ``a``-``b`` lead to, for 0 to ``size`` - 1."""
-    low = np.arange(size)
-    while True:
-        new = low.copy()
-        np.minimum.at(new, a, low[b])
-        np.minimum.at(new, b, low[a])
-        new = new[new]
-        if (new == low).all():
-            return low
-        low = new
-
-
 def _links(ids: np.ndarray, copies: np.ndarray, block: np.ndarray, vectors: np.ndarray, codes: np.ndarray,
            table: int, low: int, high: int) -> tuple[np.ndarray, np.ndarray]:
     """Links within a block of a bucket, or between two blocks, given in the order
@@ -83,7 +70,7 @@ def _links(ids: np.ndarray, copies: np.ndarray, block: np.ndarray, vectors: np.n
     links[left] = linked @ copies[right]
     if low != high:
         links[right] += linked.T @ copies[left]
-    return links, ids[_lowest_reachable(len(ids), a, b)]
+    return links, ids[lowest_reachable(len(ids), a, b)]
 
 
 def _compare(rows: pa.Table) -> pa.Table:

@@ -83,6 +83,18 @@ def test_similar_documents(spark, size, percent):
     rows = {r.doc_id: r for r in ngram_join.label_similar(table(spark, texts), size, percent).collect()}
     assert [rows[k].n_shingles for k in range(len(texts))] == [len(s) for s in sets]
     assert [rows[k].component_id for k in range(len(texts))] == reachable(len(texts), links)
+    assert [rows[k].n_links for k in range(len(texts))] == np.bincount(np.ravel(links), minlength=len(texts)).tolist()
+
+
+def test_links_of_documents_in_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK_SETS", 7)
+    base = words(3, 80)
+    texts = [" ".join([*base, f"end{k % 40}"]) for k in range(60)]  # 20 of them twice
+    texts += [" ".join(words(4, 30))]
+    docs = table(spark, texts).unionByName(table(spark, texts[:1]))  # document 0 has two rows
+    rows = ngram_join.label_similar(docs).collect()
+    assert sorted((r.doc_id, r.component_id, r.n_links) for r in rows) == [
+        (0, 0, 60), *((k, 0, 60) for k in range(60)), (60, 60, 0)]
 
 
 def test_repeated_passages(spark):
