@@ -9,7 +9,8 @@ the first one only. About 99 in 100 links at the limit itself are found, and
 more of closer ones.
 
 Equal vectors are compared as one. Buckets of any size are compared in blocks,
-each in a task of its own; only counts and one link for each vector leave a block.
+dealt over calls of about ``CALL_ROWS`` rows; only counts and one link for each
+vector leave a block.
 
 Defined results: vectors link only under the same non-null label and length;
 vectors that are null, empty, zero or hold null or non-finite components link
@@ -116,14 +117,15 @@ def label_close(vectors: DataFrame) -> DataFrame:
     coded = stored(classes.withColumn("codes", codes("embedding")), "coded-vectors")
     bucket = ["label", "size", "table", "code"]
     placed = coded.select("class", "label", F.size("embedding").alias("size"), F.posexplode("codes").alias("table", "code"))
-    blocks = placed.groupBy(*bucket).agg(F.count("*").alias("held")).where("held > 1").select(
-        *bucket, F.ceil(F.col("held") / BLOCK_VECTORS).cast("int").alias("blocks"))
+    blocks = stored(placed.groupBy(*bucket).agg(F.count("*").alias("held")).where("held > 1").select(
+        *bucket, "held", F.ceil(F.col("held") / BLOCK_VECTORS).cast("int").alias("blocks")), "vector-buckets")
     own = F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int")
     met = (placed.join(blocks, bucket).select("class", *bucket, own.alias("block"), F.explode(
         F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")).join(coded.drop("label"), "class"))
     met = met.select("class", "copies", "embedding", "codes", "block", F.xxhash64("label", "size").alias("kind"), "code",
                      "table", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    calls = -(-coded.count() * TABLES // CALL_ROWS) or 1
+    repeated = blocks.agg(F.sum(F.col("held") * F.col("blocks"))).first()[0] or 0  # the rows of ``met``
+    calls = -(-repeated // CALL_ROWS) or 1
     call = F.pmod(F.xxhash64("kind", "table", "code", "low", "high"), F.lit(calls))
     found = stored(met.groupBy(call.alias("call")).applyInArrow(
         _compare, "class bigint, links bigint, reach bigint"), "vector-links")

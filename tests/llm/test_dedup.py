@@ -159,6 +159,22 @@ def test_close_vectors(spark):
     assert np.mean([found[k].component_id == low[k] for k, *_ in rows]) > 0.97
 
 
+def test_calls_stay_small_when_vectors_share_buckets(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "BLOCK_VECTORS", 50)
+    monkeypatch.setattr(vector_dedup, "CALL_ROWS", 2000)
+    compare = vector_dedup._compare
+
+    def bounded(rows):
+        assert rows.num_rows <= 6000
+        return compare(rows)
+
+    monkeypatch.setattr(vector_dedup, "_compare", bounded)
+    random_state = np.random.default_rng(1)
+    rows = [(k, (np.ones(16) + 0.001 * random_state.standard_normal(16)).tolist(), 1) for k in range(600)]
+    found = vector_dedup.label_close(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int"))
+    assert {(r.component_id, r.n_links) for r in found.collect()} == {(0, 599)}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert exact_dedup.label_copies(none).count() == 0
