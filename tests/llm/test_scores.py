@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from dockflow.llm import language, licenses, quality
+from dockflow.llm import language, licenses, quality, samples
 
 #: Made-up syllables for three invented languages.
 SYLLABLES = {"xa": "ka ro mi te so".split(), "xb": "ülp grö schn urt ekk".split(), "xc": "ção nha lhe est uma".split()}
@@ -35,6 +35,18 @@ def test_language_of_unseen_documents(spark, docs):
     assert rows[903].found.lang == "xa" and all(0 <= r.found.score <= 1 for r in rows.values())
 
 
+def test_rare_language_with_long_texts_is_learned(spark, docs, monkeypatch):
+    monkeypatch.setattr(samples, "SAMPLE_DOCUMENTS", 90)
+    maker = random.Random(1)
+    rare = [(1000 + k, sentence(maker, ["zuv", "wyx", "qij"], 12_000), "xd") for k in range(12)]
+    both = docs.unionByName(spark.createDataFrame(rare, docs.schema))
+    model = language.train(both)
+    assert model.languages == ["xa", "xb", "xc", "xd"]
+    assert model.predict(sentence(maker, ["zuv", "wyx", "qij"]))[0] == "xd"
+    chosen = samples.of_each_label(both.select("doc_id", F.col("lang").alias("label")))
+    assert {r.label: r["count"] for r in chosen.groupBy("label").count().collect()} == {"xa": 32, "xb": 32, "xc": 32, "xd": 12}
+
+
 def test_language_without_examples(spark, docs):
     model = language.train(docs.where("false"))
     found = docs.select(language.identify(model, F.col("text"), docs).alias("x")).distinct().collect()
