@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.llm import (exact_dedup, language, licenses, ngram_join, packing, quality, substring_dedup, token_files,
-                          vector_dedup)
+                          toxicity, vector_dedup)
 from dockflow.llm.bpe import Bpe
 from dockflow.llm.tables import crc_part
 from dockflow.session import run_folder
@@ -86,3 +86,14 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of embeddings with a cosine of at least 0.93 under the same label."""
     return vector_dedup.label_close(read_table(spark, data_dir, "embeddings"))
+
+
+def text_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document and its offending sentences; a fifth of the ids is
+    kept from training."""
+    docs = _documents(spark, data_dir)
+    labels = read_table(spark, data_dir, "labels").where((crc_part("doc_id", 5) != 0) & F.col("toxic").isNotNull())
+    weights = toxicity.train(docs, labels.select("doc_id", F.col("toxic").alias("label")))
+    found = docs.select("doc_id", toxicity.score(weights, F.col("text"), docs).alias("found"))
+    return found.select("doc_id", F.coalesce(crc_part("doc_id", 5) == 0, F.lit(False)).alias("held_out"), "found.score",
+                        (F.col("found.score") >= 0.5).cast("int").alias("predicted"), "found.sentences")
