@@ -5,8 +5,9 @@ characters, hashed to a fixed number of features. It is trained with
 follow-the-regularised-leader updates under elastic-net penalties, which leave
 most weights at zero; a temperature fitted on examples kept from training then
 makes its probabilities honest. Document frequencies are counted over all
-labelled documents; the weights are fitted on a bounded sample of each language.
-Of long texts the sample has the beginning, so every language has examples.
+labelled documents; the weights are fitted on a bounded number of documents of each
+language. Texts of any length are read whole, in training too. Repeated rows are
+scored alike, and each counts in training.
 
 Defined results: a text that is null or has no letter is ``und`` with score 0,
 and so is every text if no labelled document has letters.
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockflow.llm import ftrl
-from dockflow.llm.samples import SAMPLE_CHARS, sample
+from dockflow.llm.samples import sample
 
 UNKNOWN = "und"
 FEATURE_BITS = 16
@@ -104,8 +105,7 @@ def train(docs: DataFrame) -> LanguageModel:
     docs = docs.where("lang is not null and text is not null")
     idf = inverse_frequencies(docs)
     shared = docs.sparkSession.sparkContext.broadcast(idf)
-    begun = docs.withColumn("text", F.substring("text", 1, SAMPLE_CHARS))
-    examples, labels = sample(begun, docs.select("doc_id", F.col("lang").alias("label")),
+    examples, labels = sample(docs, docs.select("doc_id", F.col("lang").alias("label")),
                               lambda text: weighted(text, shared.value), by_label=True)
     kept = [k for k, (rows, _) in enumerate(examples) if len(rows)]
     examples, labels = [examples[k] for k in kept], [labels[k] for k in kept]

@@ -6,7 +6,9 @@ punctuation are words too, and a word that repeats the one before it reads as
 one special word, so symbol noise and stuttering text show whatever the words.
 
 Defined results: texts that are null or empty have no features and get the
-score of the model's constant; with no labelled documents every score is 0.5.
+score of the model's constant; with no labelled documents every score is 0.5. Texts of
+any length are read whole, in training too. Repeated rows are scored alike, and each
+counts in training.
 """
 
 from __future__ import annotations

@@ -16,9 +16,6 @@ SAMPLE_DOCUMENTS = 8192
 #: Documents of each label that a sample drawn by label has at least, if there are
 #: as many, however many labels share ``SAMPLE_DOCUMENTS``.
 LABEL_DOCUMENTS = 32
-#: Longest text in a training sample, in characters. It bounds the memory of
-#: training; texts of any length are scored.
-SAMPLE_CHARS = 50_000
 
 
 def of_each_label(labelled: DataFrame) -> DataFrame:
@@ -45,7 +42,8 @@ def sample(docs: DataFrame, labelled: DataFrame, features: Callable, size: int =
 
     ``labelled`` has ``doc_id`` and ``label``, never null; the documents with the
     smallest id hashes are taken, so the sample is spread evenly and repeatable.
-    ``features`` turns a text into feature numbers and values."""
+    ``features`` turns a text of any length into feature numbers and values, on the
+    tasks; only these reach the Spark driver."""
     labelled = labelled.select("doc_id", "label")
     chosen = (of_each_label(labelled) if by_label
               else labelled.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(size))
@@ -59,7 +57,7 @@ def sample(docs: DataFrame, labelled: DataFrame, features: Callable, size: int =
                                            pa.ListArray.from_arrays(ends, pa.array(flat[1].astype(np.float32)))],
                                           ["rows", "values"])
 
-    rows = (docs.where(F.char_length("text") <= SAMPLE_CHARS).select("doc_id", "text")
+    rows = (docs.select("doc_id", "text")
             .join(F.broadcast(chosen), "doc_id")  # bounded above
             .select("doc_id", "label", extract("text").alias("x")).toArrow())
     # Views of the received batches, in the order of their ids; nothing is copied.
