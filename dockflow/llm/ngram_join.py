@@ -2,9 +2,9 @@
 
 Two documents link when their shingle sets share at least ``percent`` per cent of
 their union. Sets that similar share a shingle within their prefixes, the first
-few shingles in one common order. In that order, shingles of at least one
-document in a thousand come last, so common passages and licence lines rarely
-make candidates; the others come in the order of their hashes.
+few shingles in one common order. In that order rare shingles come first, so
+common passages, licence lines and phrases rarely make candidates. How often a
+shingle occurs is read from a table of hashed counters of fixed size.
 
 The join runs on groups, not on documents:
 
@@ -41,8 +41,10 @@ from dockflow.llm.components import connected_components, lowest_reachable
 from dockflow.llm.hashing import mix, shingle_set
 from dockflow.llm.tables import stored
 
-#: A shingle that one document in this many has counts as common.
-COMMON_ONE_IN = 1000
+#: Counters of shingles: two to this power, in that many parts when they are added up.
+COUNTER_BITS, PART_BITS = 22, 8
+#: Frequencies are told apart by steps of an eighth of a doubling.
+STEPS = 8
 #: Groups that share one in this many of their prefix shingles with a pivot join its family.
 FAMILY_ONE_IN = 4
 #: Sets that are compared with each other at once.
@@ -55,48 +57,58 @@ def _longs(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64))
 
 
-def common_shingles(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The common shingles, sorted, and their place in the order of frequency.
+def counter_of(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
 
-    What is common overall is common in at least one batch of documents, so each
-    batch reports only its own common shingles. Of those, at most two thousand
-    times the mean set size can reach half the limit over all batches, which
-    bounds what is sent to the Spark driver and to the tasks."""
+
+def frequency_levels(docs: DataFrame, size: int) -> np.ndarray:
+    """How often the shingles of each counter occur in all documents, as one byte each.
+
+    Every task adds up its own counters and sends them in parts, as bytes where their
+    values allow it; each part is summed in one task. Only the levels, whose size
+    doesn't depend on the documents, reach the Spark driver."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(1 << COUNTER_BITS, np.int64)
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                held[counter_of(shingle_set(text, size))] += 1
+        parts = [(part, x) for part, x in enumerate(held.reshape(1 << PART_BITS, -1)) if x.any()]
+        packed = [x.astype(np.uint8 if x.max() < 256 else np.int64).tobytes() for _, x in parts]
+        yield pa.RecordBatch.from_arrays([pa.array([part for part, _ in parts], pa.int32()), pa.array(packed, pa.binary())],
+                                         ["part", "counters"])
+
+    def add(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(1 << (COUNTER_BITS - PART_BITS), np.int64)
         for batch in batches:
-            texts = batch.column(0).to_pylist()
-            found, counts = np.unique(np.concatenate([shingle_set(t, size) for t in texts]), return_counts=True)
-            often = counts >= max(2, len(texts) / COMMON_ONE_IN)
-            yield pa.RecordBatch.from_arrays([_longs(found[often]), pa.array(counts[often])], ["shingle", "docs"])
+            for packed in batch["counters"].to_pylist():
+                held += np.frombuffer(packed, np.uint8 if len(packed) == len(held) else np.int64)
+        levels = np.minimum(STEPS * np.log2(1 + held), 255).astype(np.uint8)
+        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([levels.tobytes()])],
+                                         ["part", "levels"])
 
-    least = docs.count() / COMMON_ONE_IN / 2
-    rows = (docs.select("text").mapInArrow(count, "shingle bigint, docs bigint").groupBy("shingle")
-            .agg(F.sum("docs").alias("docs")).where(F.col("docs") >= max(least, 2)).toArrow())
-    shingles = rows["shingle"].to_numpy().view(np.uint64)
-    order = np.argsort(shingles)
-    place = np.empty(len(order), np.int64)
-    place[np.lexsort((shingles, rows["docs"].to_numpy()))] = np.arange(len(order))
-    return shingles[order], place[order]
+    rows = (docs.select("text").mapInArrow(count, "part int, counters binary").groupBy("part")
+            .applyInArrow(add, "part int, levels binary").collect())
+    levels = np.zeros((1 << PART_BITS, 1 << (COUNTER_BITS - PART_BITS)), np.uint8)
+    for row in rows:
+        levels[row["part"]] = np.frombuffer(row["levels"], np.uint8)
+    return levels.ravel()
 
 
 def signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Per document: set size ``n``, a 128-bit digest of the set, and its prefix."""
-    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, size))
+    levels = docs.sparkSession.sparkContext.broadcast(frequency_levels(docs, size))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles, places = common.value
         for batch in batches:
             sizes, digests, prefixes = [], [], []
             for text in batch.column(1).to_pylist():
                 own = shingle_set(text, size)
                 length = len(own) - -(-percent * len(own) // 100) + 1 if len(own) else 0
-                at = np.minimum(np.searchsorted(shingles, own), max(len(shingles) - 1, 0))
-                often = shingles[at] == own if len(shingles) else np.zeros(len(own), bool)
-                last = own[often][np.argsort(places[at[often]])] if often.any() else own[:0]
                 sizes.append(len(own))
                 digests.append((np.add.reduce(own), np.add.reduce(mix(own))))
-                prefixes.append(np.concatenate([own[~often][:length], last])[:length])
+                rare_first = np.argsort(levels.value[counter_of(own)], kind="stable")
+                prefixes.append(own[rare_first[:length]])
             ends = np.cumsum([0, *map(len, prefixes)])
             digests = np.array(digests, np.uint64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays(
