@@ -38,7 +38,7 @@ RUN_CODES = [(0x9E3779B97F4A7C15,), (0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9),
 def run_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """Features of a text's character runs and how often each occurs."""
     letters = NOT_LETTERS.sub(" ", (text or "").lower()).strip()
-    if not letters:
+    if not any(map(str.isalpha, letters)):  # numerals such as a raised 2 are left, too
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     points = np.frombuffer(f" {letters} ".encode("utf-32-le"), np.uint32).astype(np.uint64)
     found = []
