@@ -16,5 +16,15 @@ def test_stages_keep_columns_and_clean_documents(spark, data_root):
     assert pieces.select("doc_id").distinct().count() == kept[-1]
 
 
+def test_copies_go_though_ids_repeat(spark):
+    words = lambda k: " ".join(f"w{k * n % 97}" for n in range(1, 60))
+    rows = [(3, words(3)), (5, words(3)), (5, words(7)), (7, words(11)), (7, words(11)), (None, words(11)), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    stages = dict(corpus_pipeline.STAGES)
+    for name in ("exact copies", "near copies"):
+        kept = [r.text for r in stages[name](spark, docs, "").collect()]
+        assert sorted(kept, key=str) == sorted([words(3), words(7), words(11), None], key=str)
+
+
 def test_odd_rows_pass(spark, data_root):
     assert corpus_pipeline.run(spark, f"{data_root}/odd").count() > 0

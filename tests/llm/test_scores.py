@@ -25,13 +25,13 @@ def docs(spark):
 
 def test_language_of_unseen_documents(spark, docs):
     model = language.train(docs.where("doc_id < 180"))
-    odd = spark.createDataFrame([(900, None, None), (901, "", None), (902, "12 !?", None), (903, "ka" * 40_000, "xa")],
+    odd = spark.createDataFrame([(900, None, None), (901, "", None), (902, "12 !?", None), (904, "½ ² ①", None), (903, "ka" * 40_000, "xa")],
                                 docs.schema)
     asked = docs.where("doc_id >= 180").unionByName(odd)
     rows = {r.doc_id: r for r in asked.withColumn("found", language.identify(model, F.col("text"), docs)).collect()}
     right = [rows[k].found.lang == rows[k].lang for k in range(180, 240)]
     assert sum(right) >= 58
-    assert [(rows[k].found.lang, rows[k].found.score) for k in (900, 901, 902)] == [("und", 0.0)] * 3
+    assert [(rows[k].found.lang, rows[k].found.score) for k in (900, 901, 902, 904)] == [("und", 0.0)] * 4
     assert rows[903].found.lang == "xa" and all(0 <= r.found.score <= 1 for r in rows.values())
 
 
@@ -47,6 +47,17 @@ def test_rare_language_with_long_texts_is_learned(spark, docs, monkeypatch):
     assert {r.label: r["count"] for r in chosen.groupBy("label").count().collect()} == {"xa": 32, "xb": 32, "xc": 32, "xd": 12}
 
 
+def test_long_documents_teach_with_their_ends(spark, docs):
+    maker = random.Random(2)
+    long = [(k, "0 " * 40_000 + sentence(maker, SYLLABLES[("xa", "xb")[k % 2]]), None) for k in range(80)]
+    both = spark.createDataFrame(long, docs.schema)
+    weights = quality.train(both, both.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("label")))
+    scored = docs.where("lang != 'xc'").withColumn("score", quality.score(weights, F.col("text"), docs)).collect()
+    assert sum((r.score >= 0.5) == (r.lang == "xb") for r in scored) >= 0.9 * len(scored)
+    model = language.train(both.withColumn("lang", F.when(F.col("doc_id") % 2 == 0, "xa").otherwise("xb")))
+    assert [model.predict(sentence(maker, SYLLABLES[x]))[0] for x in ("xa", "xb")] == ["xa", "xb"]
+
+
 def test_language_without_examples(spark, docs):
     model = language.train(docs.where("false"))
     found = docs.select(language.identify(model, F.col("text"), docs).alias("x")).distinct().collect()
