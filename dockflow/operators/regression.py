@@ -57,25 +57,49 @@ class CrossProducts:
         return self.names[-1]
 
 
-def cross_products(rows: DataFrame, predictors: list[str], label: str) -> CrossProducts:
-    """One distributed pass: count, means and centred cross-products."""
-    names = [*predictors, label]
-    cols = {c: F.col(c).cast("double") for c in names}
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.avg(cols[c]).alias(f"m{i}") for i, c in enumerate(names)]
+def product_columns(names: list[str]) -> list[Column]:
+    """Aggregates that make up the cross-products of ``names``: the count, the means
+    and the centred products, all mergeable."""
+    cols = [F.col(c).cast("double") for c in names]
     pairs = [(i, j) for i in range(len(names)) for j in range(i, len(names))]
-    aggs += [F.covar_pop(cols[names[i]], cols[names[j]]).alias(f"c{i}_{j}") for i, j in pairs]
-    row = rows.agg(*aggs).first()
-    n = int(row["n"])
-    k = len(names)
+    return [F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)],
+            *[F.covar_pop(cols[i], cols[j]).alias(f"c{i}_{j}") for i, j in pairs]]
+
+
+def products_of(row, names: list[str]) -> CrossProducts:
+    """The cross-products in a row of ``product_columns``."""
+    n, k = int(row["n"]), len(names)
     means = np.array([row[f"m{i}"] or 0.0 for i in range(k)], dtype=float)
     centred = np.zeros((k, k))
-    for i, j in pairs:
-        v = (row[f"c{i}_{j}"] or 0.0) * n
-        centred[i, j] = centred[j, i] = v
+    for i in range(k):
+        for j in range(i, k):
+            centred[i, j] = centred[j, i] = (row[f"c{i}_{j}"] or 0.0) * n
     return CrossProducts(names, n, means, centred)
 
 
+def merged(a: CrossProducts, b: CrossProducts) -> CrossProducts:
+    """The cross-products over the rows of both."""
+    n = a.n + b.n
+    apart = b.means - a.means
+    return CrossProducts(a.names, n, a.means + apart * (b.n / n),
+                         a.centred + b.centred + np.outer(apart, apart) * (a.n * b.n / n)) if n else a
+
+
+def cross_products(rows: DataFrame, predictors: list[str], label: str) -> CrossProducts:
+    """One distributed pass: count, means and centred cross-products."""
+    names = [*predictors, label]
+    return products_of(rows.agg(*product_columns(names)).first(), names)
+
+
+def determined(stats: CrossProducts) -> bool:
+    """Whether the rows determine every coefficient of the full model."""
+    k = len(stats.names) - 1
+    spread = np.sqrt(np.diag(stats.centred)[:k])
+    if stats.n <= k or not (spread > 0).all():
+        return False
+    return bool(np.linalg.eigvalsh(stats.centred[:k, :k] / np.outer(spread, spread))[0] > 1e-10)
+
+
 @dataclass
 class LinearFit:
     """An ordinary least-squares fit with an intercept."""
