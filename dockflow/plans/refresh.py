@@ -42,6 +42,16 @@ def ingest_feed_snapshots(spark: SparkSession, data_dir: str,
     return ingest_landed(spark, data_dir, TableStore.for_job(spark, "ingest_feed_snapshots", store_root))
 
 
+def ingest_csv_files(spark: SparkSession, landing_dir: str, store_root: str | None = None) -> DataFrame:
+    """The city's CSV files under ``landing_dir`` appended to the availability history,
+    read back. A rerun with a persistent store appends only files that are new."""
+    use_utc(spark)
+    store = TableStore.for_job(spark, "ingest_csv_files", store_root)
+    ingest.start_snapshot_ingest(ingest.landed_csv_stream(spark, landing_dir), store.table_path("history"),
+                                 f"{store.root}/_checkpoints/history", available_now=True).awaitTermination()
+    return store.read_appended("history").select(*schemas.HISTORY_COLUMNS)
+
+
 def ingest_feed_winter_offsets(spark: SparkSession, data_dir: str,
                                store_root: str | None = None) -> DataFrame:
     """The ingestion reading feed times only with the winter offset +01:00."""

@@ -2,50 +2,50 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, types as T
 
 from dockflow import schemas
 from dockflow.operators import snapshots
+from dockflow.sources import feed
 
 #: How often new landed files are picked up in production.
 INGEST_TRIGGER = "1 minute"
 #: File streams skip files that are this much older than the newest one; a
 #: century keeps every late file.
 KEEP_ALL_FILES = "36500d"
-#: Landed CSV file names carry their poll instant: stations_YYYYMMDDTHHMMSSZ.csv
-POLL_FROM_FILE_NAME = r"(\d{8}T\d{6})Z"
+#: Columns of a stream of whole files.
+BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def landed_csv_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Landed feed CSV files (``;``-separated, headed) as a stream of feed lines.
 
-    The schema is declared and ``enforceSchema`` is off, so a file whose
-    header names differ from the declared columns fails the stream instead
-    of silently binding columns by position. A value that can't be read
-    becomes null and its line stays. The poll instant is read from
-    each file's name, never from the processing clock, so files picked up
-    together stay separate polls.
+    Columns are found by each file's own header, and a file that lacks a needed one
+    fails the stream. A value that can't be read becomes null and its line stays. The
+    poll instant is read from each file's path, never from the processing clock, so
+    files picked up together stay separate polls.
     """
-    lines = (spark.readStream
-             .schema(schemas.FEED_CSV)
-             .option("header", True)
-             .option("sep", ";")
-             .option("enforceSchema", False)
-             .option("maxFileAge", KEEP_ALL_FILES)
-             .csv(landing_dir))
-    name = F.col("_metadata.file_name")
-    return lines.select(
-        F.col("_metadata.file_path").alias("source_file"),
-        F.to_timestamp(F.regexp_extract(name, POLL_FROM_FILE_NAME, 1), "yyyyMMdd'T'HHmmss")
-        .alias("fetched_at"),
-        *[F.col(f.name) for f in schemas.FEED_CSV.fields])
+    files = (spark.readStream.format("binaryFile").schema(BINARY_FILE)
+             .option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv")
+             .option("maxFileAge", KEEP_ALL_FILES).load(landing_dir))
+    return feed.feed_lines(files)
+
+
+def check_columns(spark: SparkSession, landing_dir: str, file_glob: str, schema: T.StructType) -> None:
+    """Refuse landed Parquet files whose columns differ from the declared ones, which
+    would read as nulls. Spark merges the files' schemas on its tasks."""
+    files = (spark.read.option("mergeSchema", True).option("recursiveFileLookup", True)
+             .option("pathGlobFilter", file_glob).parquet(landing_dir))
+    if odd := set(files.columns) ^ set(schema.names):
+        raise ValueError(f"files in {landing_dir} don't have the declared columns; they differ in {', '.join(sorted(odd))}")
 
 
 def landed_table_stream(spark: SparkSession, landing_dir: str, file_glob: str = "*.parquet",
                         files_per_trigger: int | None = None) -> DataFrame:
     """Landed feed lines already carrying ``source_file`` and ``fetched_at``
     (Parquet landing), as a stream of the files matching ``file_glob`` in
-    ``landing_dir``, oldest first."""
+    ``landing_dir``, oldest first. What has landed by now must have the declared columns."""
+    check_columns(spark, landing_dir, file_glob, schemas.FEED_LANDED)
     reader = (spark.readStream.schema(schemas.FEED_LANDED)
               .option("pathGlobFilter", file_glob)
               .option("maxFileAge", KEEP_ALL_FILES))
