@@ -19,14 +19,13 @@ def stale_stations(history: DataFrame, stale_after_minutes: int = STALE_AFTER_MI
     ``last_update`` is the newest report time among the station's rows at
     that poll; ``report_lag_minutes`` is the poll instant minus it; a station
     is ``stale`` when that lag exceeds the threshold or no report time was
-    readable. One grouped ``max`` over a (poll, report) struct: partial
-    aggregation keeps a hub station's many rows off a single task.
+    readable. The latest polls are found first and joined back, so both passes
+    aggregate plain times on every task.
     """
-    latest = F.max(F.struct("datetime", "last_update"))
-    per_station = (history.groupBy(F.col("number").cast("long").alias("number"))
-                   .agg(latest.alias("l"))
-                   .select("number", F.col("l.datetime").alias("datetime"),
-                           F.col("l.last_update").alias("last_update")))
+    reports = history.select(F.col("number").cast("long").alias("number"), "datetime", "last_update")
+    latest = reports.groupBy(F.col("number").alias("station")).agg(F.max("datetime").alias("latest"))
+    per_station = (reports.join(latest, F.col("number").eqNullSafe(F.col("station")) & (F.col("datetime") == F.col("latest")))
+                   .groupBy("number", "datetime").agg(F.max("last_update").alias("last_update")))
     lag = (F.unix_micros("datetime") - F.unix_micros("last_update")) / 60_000_000.0
     return (per_station
             .withColumn("report_lag_minutes", lag)
@@ -44,11 +43,12 @@ def poll_health(history: DataFrame, interval_seconds: int = POLL_INTERVAL_SECOND
     that has polls, taken from a one-row-per-day table.
     """
     cols = schemas.HISTORY_COLUMNS
-    per_poll = (history.groupBy("datetime").agg(
-        F.count(F.lit(1)).alias("rows"),
+    different = history.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    per_poll = (different.groupBy("datetime").agg(
+        F.sum("copies").alias("rows"),
         F.count_distinct("number").alias("stations"),
-        (F.count(F.lit(1)) - F.count_distinct(F.struct(*cols))).alias("repeated_rows"),
-        F.count_if(F.col("status") == "CLOSED").alias("closed_rows")))
+        (F.sum("copies") - F.count(F.lit(1))).alias("repeated_rows"),
+        F.sum(F.when(F.col("status") == "CLOSED", F.col("copies")).otherwise(0)).alias("closed_rows")))
     per_poll = per_poll.withColumn("day", F.to_date("datetime"))
     in_day = F.lag("datetime").over(Window.partitionBy("day").orderBy("datetime"))
     day_before = (per_poll.groupBy("day").agg(F.max("datetime").alias("last"))

@@ -30,8 +30,10 @@ def _boundaries(df: DataFrame, col: str, buckets: int) -> list[float]:
         return []
     probs = [i / buckets for i in range(1, buckets)]
     row = df.agg(F.percentile_approx(col, probs, APPROX_ACCURACY).alias("b")).first()
-    values = row["b"] or []
-    return sorted({float(v) for v in values if v is not None and not math.isnan(v)})
+    values = [float(v) for v in row["b"] or [] if v is not None and not math.isnan(v)]
+    # A value at several quantiles fills a bucket of its own, which is never sorted.
+    repeated = {math.nextafter(a, math.inf) for a, b in zip(values, values[1:]) if a == b}
+    return sorted({*values, *repeated} - {math.inf, -math.inf})
 
 
 def bucketize(df: DataFrame, col: str, bounds: list[float], out: str = "bucket") -> DataFrame:
@@ -109,11 +111,13 @@ def approx_sorted_values(df: DataFrame, col: str, max_rank_error: float = 0.001)
     sorted; large buckets are emitted in chunks spread over many tasks.
     """
     spark = df.sparkSession
-    df = df.where(F.col(col).isNotNull())
-    buckets = max(1, math.ceil(2 / max_rank_error))
-    bounds = _boundaries(df, col, buckets)
-    per_bucket = (bucketize(df, col, bounds).groupBy("bucket")
-                  .agg(F.min(col).alias("value"), F.count(F.lit(1)).alias("cnt")).collect())
+    df = df.where(F.col(col).isNotNull()).select(col).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        bounds = _boundaries(df, col, max(1, math.ceil(2 / max_rank_error)))
+        per_bucket = (bucketize(df, col, bounds).groupBy("bucket")
+                      .agg(F.min(col).alias("value"), F.count(F.lit(1)).alias("cnt")).collect())
+    finally:
+        df.unpersist()
     runs, running = [], 0
     for r in sorted(per_bucket, key=lambda r: r["bucket"]):
         runs.append((running + 1, r["cnt"], r["value"]))

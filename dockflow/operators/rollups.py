@@ -63,8 +63,9 @@ def network_free_stands(history: DataFrame, now=None, days: int = NETWORK_TOTALS
 def hourly_free_stands(history: DataFrame, now=None, days: int = HOURLY_MEANS_DAYS) -> DataFrame:
     """Mean free docks per reading in each UTC hour of the trailing window."""
     return (trailing(history, now, days * _DAY)
-            .groupBy(times.utc_hour_key("datetime").alias("hour_key"))
-            .agg(F.avg("available_bike_stands").alias("mean_free_stands")))
+            .groupBy(F.date_trunc("hour", "datetime").alias("hour"))  # labelled once for each hour, not each row
+            .agg(F.avg("available_bike_stands").alias("mean_free_stands"))
+            .select(times.utc_hour_key("hour").alias("hour_key"), "mean_free_stands"))
 
 
 def station_hour_profile(history: DataFrame, tz: str = times.LOCAL_ZONE) -> DataFrame:

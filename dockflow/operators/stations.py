@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from dockflow import schemas
 from dockflow.functions import text
 
 
@@ -89,17 +88,6 @@ def merge_winners(stored: DataFrame | None, feed: DataFrame) -> DataFrame:
     return latest_station_rows(lines)
 
 
-def merge_station_list(stored: DataFrame | None, feed: DataFrame) -> DataFrame:
-    """Merge landed polls into a stored list of cleaned stations: seen
-    stations are replaced by their latest cleaned row, unseen ones kept."""
-    fresh = clean_stations(latest_station_rows(feed))
-    if stored is None:
-        return fresh
-    kept = stored.select(*schemas.STATION_COLUMNS).join(
-        fresh.select("number"), "number", "left_anti")
-    return kept.unionByName(fresh)
-
-
 def station_name(stations: DataFrame, number: int) -> DataFrame:
     """Display name(s) listed for ``number``; no rows when it is absent."""
     return stations.where(F.col("number") == F.lit(number).cast("long")).select("name")

@@ -83,8 +83,8 @@ def training_features_forecast(spark: SparkSession, data_dir: str, store_root: s
 def training_features_by_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model table by one SQL statement over the exported series.
 
-    The statement sorts each station's series in one task; the other feature
-    jobs spread a busy station over many."""
+    A series with a reading every minute is spread over 15 tasks for each station, the
+    other feature jobs spread a busy station over any number."""
     use_utc(spark)
     _series_by_position(spark, data_dir).createOrReplaceTempView("minute_series")
     return spark.sql(training_sql.framed_features_sql(features.OFFSETS_AS_WRITTEN, "minute_series"))

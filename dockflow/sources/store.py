@@ -13,6 +13,8 @@ partitioned by ``snapshot_date``; appends never touch existing files.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dockflow.session import run_folder, run_id
@@ -44,21 +46,21 @@ class TableStore:
 
     def versions(self, name: str) -> list[str]:
         """Committed versions of a table, oldest first."""
+        return [*self._committed(name)][::-1]
+
+    def _committed(self, name: str) -> Iterator[str]:
+        """Committed versions, newest first. Names sort by time, so whoever wants the
+        newest one checks the marker of no other, unless a writer is still at work."""
         fs, base = self._fs(self.table_path(name))
         if not fs.exists(base):
-            return []
-        jvm = self.spark.sparkContext._jvm
-        found = []
-        for status in fs.listStatus(base):
-            child = status.getPath()
-            if status.isDirectory() and child.getName().startswith("v="):
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(child, "_SUCCESS")):
-                    found.append(child.toString())
-        return sorted(found)
+            return
+        found = [status.getPath() for status in fs.listStatus(base) if status.getPath().getName().startswith("v=")]
+        for path in sorted(found, key=lambda path: path.getName(), reverse=True):
+            if fs.exists(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):
+                yield path.toString()
 
     def current_path(self, name: str) -> str | None:
-        found = self.versions(name)
-        return found[-1] if found else None
+        return next(self._committed(name), None)
 
     # -- writes ------------------------------------------------------------
     def version_path(self, name: str) -> str:

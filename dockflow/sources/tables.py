@@ -22,8 +22,8 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``.
 
-    Known tables are read with their declared schema, so columns bind by name
-    and a file missing a column fails at read time rather than deep in a job.
+    Known tables are read with their declared schema: columns bind by name, and one
+    that a file lacks reads as nulls.
     """
     reader = spark.read
     schema = _SCHEMAS.get(name)
@@ -58,13 +58,8 @@ def spread(df: DataFrame, *order: str) -> DataFrame:
     already split into enough partitions, as any large table is, pass
     through unchanged with no shuffle.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        parts = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) leave the plan as is.
-        return df
-    if parts >= cores:
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartitionByRange(cores, *order) if order else df.repartition(cores)
 

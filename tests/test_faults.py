@@ -99,3 +99,12 @@ def test_final_line_break_is_no_digit_or_feed_time(spark):
     row = spark.createDataFrame([("75001\n", "2024-04-04T10:00:00+02:00\n")], "a string, b string").select(
         text.raw_postal_code("a").alias("code"), times.is_feed_time("b").alias("time")).first()
     assert (row.code, row.time) == (None, False)
+
+
+def test_hot_value_is_never_sorted_with_others(spark):
+    from dockflow.operators import ranking
+    values = spark.range(20_000).select(F.when(F.col("id") % 5 < 2, 0.5).otherwise(F.col("id") / 20_000).alias("x"))
+    bounds = ranking._boundaries(values, "x", 20)
+    sizes = (ranking.bucketize(values, "x", bounds).groupBy("bucket")
+             .agg(F.count("*").alias("n"), F.min("x").alias("low"), F.max("x").alias("high")).collect())
+    assert max(r.n for r in sizes if r.low != r.high) <= 2_500 and any(r.n >= 8_000 for r in sizes if r.low == r.high)

@@ -7,8 +7,8 @@ import math
 import duckdb
 import pytest
 
-from dockflow.plans import (dashboard, monitoring, monitoring_sql, refresh, rollups_sql, stations_sql, streams,
-                            training, training_sql)
+from dockflow.plans import (dashboard, monitoring, monitoring_sql, refresh, rollups_sql, service, service_sql,
+                            stations_sql, streams, training, training_sql)
 
 CASES = [
     (dashboard.station_fill_map, rollups_sql.FILL_MAP_FROM_DOCUMENTS_SQL),
@@ -50,6 +50,11 @@ CASES = [
     (monitoring.stale_station_report, monitoring_sql.STALE_STATIONS_SQL),
     (monitoring.poll_completeness_report, monitoring_sql.POLL_HEALTH_SQL),
     (monitoring.station_fill_trend, monitoring_sql.DAILY_FILL_SQL),
+    (service.nearest_stations_with_bikes, service_sql.NEAREST_WITH_BIKES_SQL),
+    (service.station_shortage_spells, service_sql.SHORTAGE_SPELLS_SQL),
+    (service.zone_fill_by_hour, service_sql.ZONE_FILL_SQL),
+    (service.daily_station_flows, service_sql.DAILY_FLOWS_SQL),
+    (training.training_features_by_sql, training_sql.FEATURES_AS_WRITTEN_SQL),
 ]
 TABLES = ["dock_history", "feed_landed", "series_export", "feature_rows", "profile_docs"]
 

@@ -53,5 +53,4 @@ def test_features_and_station_list_survive_repartitioning(spark, history, parts)
     lines = [("f", BASE + dt.timedelta(minutes=15 * (i % 5)), i % 7, f"{i % 7} - NAME {i % 3}",
               None, "48.1, 2.2", i % 2 == 0, None, "OPEN", "X", 1, 1, 1, None) for i in range(60)]
     feed = spark.createDataFrame(lines, schemas.FEED_LANDED)
-    assert bag(stations.merge_station_list(None, feed.repartition(parts))) == \
-        bag(stations.merge_station_list(None, feed))
+    assert bag(stations.merge_winners(None, feed.repartition(parts))) == bag(stations.merge_winners(None, feed))

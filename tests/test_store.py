@@ -34,13 +34,13 @@ def line(number, fetched, name, banking=True):
 def test_merge_replaces_seen_and_keeps_unseen(spark, scratch):
     store = TableStore(spark, scratch)
     first = spark.createDataFrame([line(1, T0, "1 - OLD"), line(2, T0, "2 - KEPT")], schemas.FEED_LANDED)
-    store.replace("stations", stations.merge_station_list(None, first))
+    store.replace("winners", stations.merge_winners(None, first))
     later = T0 + dt.timedelta(minutes=15)
     # A hub listed twice in the newest poll: the least name wins.
     second = spark.createDataFrame(
         [line(1, later, "1 - ZED"), line(1, later, "1 - NEW"), line(1, T0, "1 - AAA"),
          line(None, later, None)], schemas.FEED_LANDED)
-    merged = stations.merge_station_list(store.read("stations", schema=schemas.STATIONS), second)
+    merged = stations.clean_stations(stations.merge_winners(store.read("winners"), second))
     got = {r["number"]: r["name"] for r in merged.collect()}
     assert got == {1: "New", 2: "Kept"}
 
