@@ -11,7 +11,8 @@ whole sequences of at least ``MIN_WORDS`` words are compared, by one digest each
 from every chunk the shortest one that begins with it and the shortest one that
 ends with it. Together they cover any longer passage up to both its ends.
 Sequences with equal digests are copies of the first one by (``doc_id``, place).
-Copies are removed; the first one stays.
+Copies are removed; the first one stays. Where a text repeats itself without a break,
+a copy is removed from where the first occurrence ends.
 
 A passage loses a few words at each end to chunks that reach beyond it; so a
 repeated passage of 50 words is found if they are at most 34 in all.
@@ -115,8 +116,12 @@ def _without_copies(text: str | None, places: list[int], digests: list[int]) ->
     copies = [p for p, d in zip(places, digests) if p < len(made) and int(made[p].view(np.int64)) == d]
     if not copies:
         return text, []
+    # A copy may overlap the first occurrence in the same text, which stays whole.
+    _, firsts, which = np.unique(made, return_index=True, return_inverse=True)
+    first = firsts[which[copies]]
+    starts = np.where(np.isin(first, copies), begins[copies], np.maximum(begins[copies], ends[first]))
     steps = np.zeros(len(own) + 1, np.int64)
-    np.add.at(steps, begins[copies], 1)
+    np.add.at(steps, starts, 1)
     np.add.at(steps, ends[copies], -1)
     repeated = np.concatenate([[False], np.cumsum(steps) > 0])
     edges = np.flatnonzero(repeated[1:] != repeated[:-1])

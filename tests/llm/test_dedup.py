@@ -109,6 +109,15 @@ def test_repeated_passages(spark):
     assert out[2].removed[0].words == 131 - len(left) and out[2].digest == "x"
 
 
+def test_first_copy_of_a_repeated_menu_stays_whole(spark):
+    # Each of these has a word at which a chunk begins.
+    menus = [" ".join(words(seed, size)) for seed, size in ((71, 10), (74, 10), (72, 17), (73, 40))]
+    texts = [" ".join([menu] * 12) for menu in menus]
+    for r in substring_dedup.remove_repeats(table(spark, texts)).collect():
+        assert r.text.startswith(menus[r.doc_id]) and r.removed
+        assert len(r.text.split()) < 2 * len(menus[r.doc_id].split()) + 2 * substring_dedup.MIN_WORDS
+
+
 def test_text_made_of_known_chunks_stays(spark):
     known = [" ".join(words(seed, 60)) for seed in range(40, 60)]
     digests = {d for text in known for d in substring_dedup.chunks(text)[0].tolist()}
