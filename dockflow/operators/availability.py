@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from dockflow.functions import times
+from dockflow.operators import neighbours
+from dockflow.sources.store import TableStore
 
 #: Kinds of shortage and the count that is zero.
 SHORTAGES = {"empty": "available_bikes", "full": "available_bike_stands"}
@@ -69,3 +71,23 @@ def zone_fill(profile: DataFrame, stations: DataFrame) -> DataFrame:
              .groupBy("code_postal", "hour")
              .agg(F.count(F.lit(1)).alias("stations"), F.sum("bikes").alias("bikes"), F.sum("stands").alias("stands")))
     return zones.withColumn("prc_full", F.when(F.col("stands") != 0, F.col("bikes") * 100 / F.col("stands")))
+
+
+def walks_when_unserved(history: DataFrame, stations: DataFrame, store: TableStore) -> DataFrame:
+    """How far riders walk when a station has no bike, or no free dock: ``number``,
+    ``kind`` (bike or dock), ``polls``, ``unserved`` and the mean and longest distance to
+    the nearest station that serves at the same poll.
+
+    Stations are compared within a poll and a neighbourhood only. Polls at which no
+    other station serves count as unserved, but have no distance."""
+    has = lambda count: F.coalesce(F.bool_or((F.col("status") == "OPEN") & (F.col(count) > 0)), F.lit(False))
+    polls = (history.groupBy(F.col("number").cast("long").alias("number"), "datetime")
+             .agg(has("available_bikes").alias("bike"), has("available_bike_stands").alias("dock"))
+             .unpivot(["number", "datetime"], ["bike", "dock"], "kind", "serves")
+             .join(stations.select("number", "lat", "long"), "number"))
+    store.replace("polls_by_kind", polls)
+    polls = store.read("polls_by_kind")
+    walks = (neighbours.nearest(polls.where("not serves"), polls.where("serves"), 1, store, by=("kind", "datetime"))
+             .groupBy("number", "kind").agg(F.avg("distance_m").alias("mean_walk_m"), F.max("distance_m").alias("longest_walk_m")))
+    return (polls.groupBy("number", "kind").agg(F.count(F.lit(1)).alias("polls"), F.count_if(~F.col("serves")).alias("unserved"))
+            .join(walks, ["number", "kind"], "left"))

@@ -33,6 +33,14 @@ def nearest_stations_with_bikes(spark: SparkSession, data_dir: str, store_root:
     return found.join(names, "neighbour").select("number", "rank", "neighbour", "neighbour_name", "distance_m")
 
 
+def walk_to_next_bike_or_dock(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """How far it is, over all history, to the next bike or dock when a station has none."""
+    use_utc(spark)
+    store = TableStore.for_job(spark, "walk_to_next_bike_or_dock", store_root)
+    listed = neighbours.located(_station_list(tables.read_feed_landed(spark, data_dir)))
+    return availability.walks_when_unserved(tables.read_history(spark, data_dir), listed, store)
+
+
 def station_shortage_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spell in which an open station had no bike or no free dock."""
     use_utc(spark)

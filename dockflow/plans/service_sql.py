@@ -48,3 +48,23 @@ pairs AS (
   FROM listed a JOIN listed b ON a.number <> b.number JOIN stocked s ON s.number = b.number)
 SELECT number, CAST(row_number() OVER nearest AS INT) AS rank, neighbour, neighbour_name, distance_m
 FROM pairs WINDOW nearest AS (PARTITION BY number ORDER BY distance_m, neighbour) QUALIFY row_number() OVER nearest <= 3"""
+
+WALKS_SQL = f"""
+WITH listed AS (
+  SELECT number, radians(lat) AS lat, radians(long) AS long FROM ({MERGED_STATION_LIST_SQL})
+  WHERE lat BETWEEN -90 AND 90 AND long BETWEEN -180 AND 180),
+polls AS (
+  SELECT number, datetime, 'bike' AS kind, coalesce(bool_or(status = 'OPEN' AND available_bikes > 0), false) AS serves
+  FROM dock_history GROUP BY ALL
+  UNION ALL SELECT number, datetime, 'dock', coalesce(bool_or(status = 'OPEN' AND available_bike_stands > 0), false)
+  FROM dock_history GROUP BY ALL),
+placed AS (SELECT polls.*, lat, long FROM polls JOIN listed USING (number)),
+walks AS (
+  SELECT a.number, a.kind, a.datetime,
+    min(CAST(round(2 * 6371000 * asin(least(1, sqrt(pow(sin((a.lat - b.lat) / 2), 2)
+      + cos(a.lat) * cos(b.lat) * pow(sin((a.long - b.long) / 2), 2))))) AS BIGINT)) AS distance_m
+  FROM placed a JOIN placed b ON a.datetime = b.datetime AND a.kind = b.kind AND a.number <> b.number
+  WHERE NOT a.serves AND b.serves GROUP BY ALL)
+SELECT p.number, p.kind, count(*) AS polls, count(*) FILTER (NOT p.serves) AS unserved,
+  avg(distance_m) AS mean_walk_m, max(distance_m) AS longest_walk_m
+FROM placed p LEFT JOIN walks w ON w.number = p.number AND w.kind = p.kind AND w.datetime = p.datetime GROUP BY ALL"""

@@ -51,6 +51,7 @@ CASES = [
     (monitoring.poll_completeness_report, monitoring_sql.POLL_HEALTH_SQL),
     (monitoring.station_fill_trend, monitoring_sql.DAILY_FILL_SQL),
     (service.nearest_stations_with_bikes, service_sql.NEAREST_WITH_BIKES_SQL),
+    (service.walk_to_next_bike_or_dock, service_sql.WALKS_SQL),
     (service.station_shortage_spells, service_sql.SHORTAGE_SPELLS_SQL),
     (service.zone_fill_by_hour, service_sql.ZONE_FILL_SQL),
     (service.daily_station_flows, service_sql.DAILY_FLOWS_SQL),
