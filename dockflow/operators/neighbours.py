@@ -9,8 +9,6 @@ share a neighbourhood are ever compared.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from dockflow.sources.store import TableStore

@@ -5,7 +5,6 @@ import math
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from dockflow import schemas
 from dockflow.operators import availability, clusters, neighbours, rollups, snapshots
