@@ -89,12 +89,13 @@ def preview(series: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
 
 
 def offset_table(series: DataFrame, offsets: dict[str, int], keep_ts: bool = False,
-                 value_col: str = "bikes") -> DataFrame:
+                 value_col: str = "bikes", complete: bool = True) -> DataFrame:
     """Attach to each series row the same station's values at exact offsets.
 
     ``offsets`` maps an output column to the seconds to add to a row's time
     to reach the reading it takes. A row is kept only when every offset
-    reading exists; a present reading with a null value gives null. The
+    reading exists; a present reading with a null value gives null. Unless
+    ``complete``, every row is kept, and missing readings give null too. The
     series must hold one row per ``(number, ts)``.
     """
     names = list(offsets)
@@ -111,10 +112,10 @@ def offset_table(series: DataFrame, offsets: dict[str, int], keep_ts: bool = Fal
            .agg(F.bit_or("bit").alias("present"),
                 *[F.max(F.when(F.col("slot") == i, F.col(value_col))).alias(f"s{i}")
                   for i in range(len(names) + 1)]))
-    complete = met.where(F.col("present") == every)
+    kept = met.where(F.col("present") == every if complete else F.col("present").bitwiseAND(F.lit(1)) == 1)
     cols = ([F.col("ts")] if keep_ts else []) + [F.col("s0").alias(value_col), F.col("number")]
     cols += [F.col(f"s{i + 1}").alias(name) for i, name in enumerate(names)]
-    return complete.select(*cols)
+    return kept.select(*cols)
 
 
 def offset_reading(series: DataFrame, seconds: int = 900) -> DataFrame:

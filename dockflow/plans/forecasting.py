@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from dockflow.functions import times
-from dockflow.operators import features, forecasts, regression
+from dockflow.operators import chances, features, forecasts, regression
 from dockflow.session import use_utc
 from dockflow.sources import tables
 from dockflow.sources.store import TableStore
@@ -43,6 +43,20 @@ def backtest_forecast(spark: SparkSession, data_dir: str, cut=None, store_root:
     return forecasts.errors_by_hour(regression.complete_rows(ahead), fit)
 
 
+def predict_empty_stations(spark: SparkSession, data_dir: str, cut: int | None = None,
+                           store_root: str | None = None) -> DataFrame:
+    """The chance that a station has no bike 15 minutes after each reading from ``cut`` on,
+    in epoch seconds; by default a day before the latest reading."""
+    use_utc(spark)
+    store = TableStore.for_job(spark, "predict_empty_stations", store_root)
+    store.replace("minute_series", features.minute_series(tables.read_history(spark, data_dir)))
+    series = store.read("minute_series")
+    if cut is None:
+        cut = (series.agg(F.max("ts")).first()[0] or 0) - 86400
+    store.replace("readings", chances.readings_with_outcome(series))
+    return chances.empty_chances(store.read("readings"), cut)
+
+
 def refit_forecast_model_daily(spark: SparkSession, data_dir: str, since: dt.date | None = None,
                                store_root: str | None = None) -> DataFrame:
     """Coefficients of the forecasting model after each day.

@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockflow import schemas
 from dockflow.functions import times
-from dockflow.operators import rollups, snapshots, stations, views
+from dockflow.operators import archive, rollups, snapshots, stations, views
 from dockflow.session import use_utc
 from dockflow.sources import interchange, tables
 from dockflow.sources.store import TableStore
 from dockflow.streaming import ingest
+from dockflow.streaming import rollups as stream_rollups
 
 
 def ingest_landed(spark: SparkSession, data_dir: str, store: TableStore,
@@ -76,6 +77,21 @@ def export_history_csv(spark: SparkSession, data_dir: str,
     return interchange.read_history_csv(spark, path)
 
 
+def archive_history(spark: SparkSession, data_dir: str, now=None, store_root: str | None = None) -> DataFrame:
+    """Condense history older than 72 hours into hourly sums per station.
+
+    The store keeps the sums and the younger readings. A rerun with a persistent store
+    adds only history files that are new."""
+    use_utc(spark)
+    store = TableStore.for_job(spark, "archive_history", store_root)
+    arrivals = stream_rollups.history_stream(spark, *tables.stream_location(spark, data_dir, "dock_history"))
+    (arrivals.writeStream.option("checkpointLocation", f"{store.root}/_checkpoints/archive").trigger(availableNow=True)
+     .foreachBatch(lambda batch, batch_id: archive.add_readings(store, batch, batch_id, now)).start().awaitTermination())
+    if now is not None:
+        archive.condense_again(store, now)
+    return archive.read_archive(store)[0]
+
+
 def refresh_station_list(spark: SparkSession, data_dir: str,
                          store_root: str | None = None) -> DataFrame:
     """Rebuild the station list from the latest landed poll and replace it."""

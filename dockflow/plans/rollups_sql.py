@@ -131,3 +131,11 @@ GROUP BY datetime""")
 
 GROWN_FILL_MAP_SQL = (STATION_LIST_CTE + ", " + _GROWN_HISTORY + ", profile AS ("
                       + STATION_PROFILE_SQL.replace("FROM dock_history", "FROM grown") + ")" + _FILL)
+
+CONDENSED_HISTORY_SQL = """
+SELECT number, CAST(date_trunc('hour', datetime) AS TIMESTAMP) AS hour_start, count(*) AS readings,
+  CAST(coalesce(sum(available_bikes), 0) AS BIGINT) AS bikes_sum, count(available_bikes) AS bikes_count,
+  CAST(coalesce(sum(available_bike_stands), 0) AS BIGINT) AS free_sum, count(available_bike_stands) AS free_count,
+  CAST(coalesce(sum(bike_stands), 0) AS BIGINT) AS docks_sum, count(bike_stands) AS docks_count
+FROM dock_history WHERE datetime <= (SELECT max(datetime) FROM dock_history) - INTERVAL 72 HOUR
+GROUP BY number, hour_start"""

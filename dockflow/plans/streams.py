@@ -16,7 +16,7 @@ from dockflow.functions import times
 from dockflow.session import use_utc
 from dockflow.sources import tables
 from dockflow.sources.store import TableStore
-from dockflow.streaming import ingest
+from dockflow.streaming import forecast_errors, ingest
 from dockflow.streaming import rollups as stream_rollups
 
 
@@ -76,3 +76,15 @@ def stream_station_profile(spark: SparkSession, data_dir: str, tz: str = times.L
                                                  tz=tz, available_now=True)
     query.awaitTermination()
     return stream_rollups.read_station_profile(store)
+
+
+def stream_forecast_errors(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Hourly errors, on the streamed history, of the forecast trained on the exported series."""
+    use_utc(spark)
+    store = TableStore.for_job(spark, "stream_forecast_errors", store_root)
+    forecast = forecast_errors.stored_model(store, tables.read_series(spark, data_dir))
+    folder, pattern = tables.stream_location(spark, data_dir, "dock_history")
+    arrivals = stream_rollups.history_stream(spark, folder, pattern, files_per_trigger=FILES_PER_TRIGGER)
+    forecast_errors.start_forecast_errors(arrivals, tables.read_history(spark, data_dir), forecast, store,
+                                          f"{store.root}/_checkpoints/forecast_errors", available_now=True).awaitTermination()
+    return forecast_errors.read_forecast_errors(store)

@@ -27,6 +27,7 @@ CASES = [
     (refresh.ingest_feed_snapshots, rollups_sql.INGESTED_SNAPSHOTS_SQL),
     (refresh.ingest_feed_winter_offsets, rollups_sql.WINTER_OFFSET_SNAPSHOTS_SQL),
     (refresh.feed_quality_report, rollups_sql.FEED_QUALITY_SQL),
+    (refresh.archive_history, rollups_sql.CONDENSED_HISTORY_SQL),
     (refresh.export_history_csv, rollups_sql.HISTORY_EXPORT_SQL),
     (refresh.refresh_station_list, stations_sql.STATION_LIST_SQL),
     (refresh.upsert_station_list, stations_sql.MERGED_STATION_LIST_SQL),
