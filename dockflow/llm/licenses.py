@@ -1,24 +1,30 @@
-"""Licence statements in documents, found through a positional rare-word index.
+"""Licence texts in documents, found through a positional rare-word index.
 
-Each template is a licence statement with a mandatory key phrase. Of a
-template's key words, the two that the fewest documents hold serve as its index
-entries. A document's index words are looked up, the places they imply for the
-template's start are intersected, and the key phrase is verified there. The
-score is the largest share of a found template's words that stand in place.
+Each template is a licence text or notice with a mandatory key phrase. Of a key phrase's
+words, the two that the fewest documents hold are its entries in an index from words to
+(template, position). A document's index words are looked up there, the places that both
+imply for a template's key phrase are intersected, and the phrase is verified. The score is
+the largest share of a found template's words that stand in place.
 
-All of it runs as built-in column functions on one row at a time, without a join
-or shuffle; only the document frequencies of the templates' words are gathered.
+All of it runs as built-in column functions on one row at a time, without a join or
+shuffle; only the document frequencies of the templates' words are gathered. The index is
+data, so more licences don't make the plan longer.
 
-Defined results: null and empty texts have no words, no places and score 0.
+Defined results: null and empty texts have no words, no places and score 0. Repeated rows
+each get the same result. Texts of any length are read whole.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dockflow.llm.license_texts import LICENSES
+
 #: Characters between words: ASCII except letters and digits. A-Z are lower-cased first.
 GAPS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -29,42 +35,25 @@ class Template:
     text: str
     key: str
 
-    @property
+    @cached_property
     def words(self) -> list[str]:
-        return self.text.split()
+        return re.sub(GAPS, " ", self.text.lower()).split()
 
-    @property
+    @cached_property
     def key_words(self) -> list[str]:
-        return self.key.split()
+        return re.sub(GAPS, " ", self.key.lower()).split()
 
-    @property
+    @cached_property
     def key_at(self) -> int:
-        """Where the key phrase begins in the statement, in words."""
-        return len(self.text[:self.text.index(self.key)].split())
+        """Where the key phrase begins in the text, in words."""
+        size = len(self.key_words)
+        return next(k for k in range(len(self.words)) if self.words[k:k + size] == self.key_words)
 
 
 #: Phrases that are licence marks wherever they stand.
-MARKS = [
-    Template("cc-by", "cc by", "cc by"),
-    Template("gpl", "general public license", "general public license"),
-    Template("reserved", "all rights reserved", "all rights reserved"),
-]
-#: Statements of common licences with the phrase that each must hold.
-STATEMENTS = [
-    Template("apache-2.0", "licensed under the apache license version 2 0", "apache license version 2 0"),
-    Template("mit", "released under the mit license", "the mit license"),
-    Template("mit", "permission is hereby granted free of charge to any person obtaining a copy",
-             "permission is hereby granted free of charge"),
-    Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted",
-             "use in source and binary forms"),
-    Template("gpl-3.0", "licensed under the gnu general public license version 3", "general public license version 3"),
-    Template("lgpl", "gnu lesser general public license", "lesser general public license"),
-    Template("agpl", "gnu affero general public license", "affero general public license"),
-    Template("mpl-2.0", "subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
-    Template("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
-    Template("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
-    Template("public-domain", "released into the public domain", "into the public domain"),
-]
+MARKS = [Template(label, phrase, phrase) for label, phrase in (
+    ("cc-by", "cc by"), ("gpl", "general public license"), ("reserved", "all rights reserved"))]
+TEMPLATES = MARKS + [Template(*license) for license in LICENSES]
 
 
 def words_of(text: str = "text") -> Column:
@@ -87,52 +76,60 @@ def _index_words(template: Template, frequencies: dict[str, int]) -> list[str]:
     return sorted(once, key=lambda w: (frequencies.get(w, 0), w))[:2]
 
 
-def _places(template: Template, index_words: list[str]) -> Column:
-    """Where the template's key phrase stands, as word numbers."""
-    def starts(word: str) -> Column:
-        at = template.key_words.index(word)
-        return F.transform(F.filter("hits", lambda h: h["word"] == word), lambda h: h["at"] - at)
-
-    found = starts(index_words[0])
-    for word in index_words[1:]:
-        found = F.array_intersect(found, starts(word))
-    return F.filter(found, lambda s: (s >= 0) & (F.slice("words", F.greatest(s, F.lit(0)) + 1, len(template.key_words))
-                                                == _literals(template.key_words)))
+def _index(templates: list[Template], words: list[str]) -> Column:
+    """Map from each word to the templates it stands for and its place in their key phrases."""
+    entries: dict[str, list[Column]] = {}
+    for number, (template, word) in enumerate(zip(templates, words)):
+        entries.setdefault(word, []).append(F.struct(F.lit(number).alias("template"),
+                                                     F.lit(template.key_words.index(word)).alias("at")))
+    return F.create_map(*[part for word, found in entries.items() for part in (F.lit(word), F.array(*found))])
 
 
-def _agreement(template: Template, places: Column) -> Column:
-    """The largest share of the template's words in place around its key phrase."""
-    def share(start: Column) -> Column:
-        agree = [F.coalesce((F.get("words", start + (k - template.key_at)) == word).cast("int"), F.lit(0))
-                 for k, word in enumerate(template.words)]
-        return sum(agree[1:], agree[0]) / F.lit(float(len(agree)))
+def _implied(index: Column, count: int) -> Column:
+    """Places that index words imply for key phrases. Template ``t`` at word ``w`` is the
+    number ``w * count + t``."""
+    known = F.filter("hits", lambda h: F.map_contains_key(index, h["word"]))
+    return F.flatten(F.transform(known, lambda h: F.transform(
+        index[h["word"]], lambda e: (h["at"] - e["at"]).cast("bigint") * count + e["template"])))
 
-    return F.coalesce(F.array_max(F.transform(places, share)), F.lit(0.0))
 
-
-def scan(docs: DataFrame) -> DataFrame:
+def scan(docs: DataFrame, templates: list[Template] = TEMPLATES) -> DataFrame:
     """One row per document: ``doc_id``, ``n_words``, the number of licence marks
     ``n_base`` with the smallest and largest word they start at, ``base_labels``,
-    ``labels`` (statements too) and ``score``."""
+    ``labels`` (licence texts too) and ``score``. ``templates`` must begin with ``MARKS``."""
     words = docs.select("doc_id", words_of().alias("words"))
-    templates = MARKS + STATEMENTS
     frequencies = document_frequencies(words, sorted({w for t in templates for w in t.key_words}))
-    index = [_index_words(t, frequencies) for t in templates]
-    wanted = _literals(sorted({w for chosen in index for w in chosen}))
-
+    chosen = [_index_words(t, frequencies) for t in templates]
+    wanted = _literals(sorted({w for pair in chosen for w in pair}))
     numbered = F.transform("words", lambda w, k: F.when(F.array_contains(wanted, w), F.struct(
         w.alias("word"), k.alias("at"))))
     hits = F.when(F.arrays_overlap("words", wanted), F.filter(numbered, lambda h: h.isNotNull())).otherwise(
         F.filter(F.array(F.struct(F.lit("").alias("word"), F.lit(0).alias("at"))), lambda h: F.lit(False)))
+
+    count = len(templates)
+    keys, texts = (F.array(*map(_literals, lists)) for lists in ([t.key_words for t in templates], [t.words for t in templates]))
+    labels, key_at = _literals([t.label for t in templates]), F.array(*[F.lit(t.key_at) for t in templates])
+    template = lambda place: (place % count).cast("int")
+    start = lambda place: F.floor(place / count).cast("int")
+
+    def stands(place: Column) -> Column:
+        key = F.get(keys, template(place))
+        return (place >= 0) & (F.slice("words", F.greatest(start(place), F.lit(0)) + 1, F.size(key)) == key)
+
+    def share(place: Column) -> Column:
+        text, begin = F.get(texts, template(place)), start(place) - F.get(key_at, template(place))
+        return F.size(F.filter(text, lambda w, k: F.get("words", begin + k).eqNullSafe(w))) / F.size(text)
+
     found = words.select("doc_id", "words", hits.alias("hits"))
-    found = found.select("doc_id", "words", F.array(*[_places(t, chosen) for t, chosen in zip(templates, index)])
-                         .alias("places"))
-    place = lambda k: F.get("places", F.lit(k))
-    marks = F.flatten(F.slice("places", 1, len(MARKS)))
-    labels = lambda chosen: F.concat_ws(",", F.array_sort(F.array_distinct(F.array_compact(F.array(*[
-        F.when(F.size(place(k)) > 0, F.lit(t.label)) for k, t in enumerate(chosen)])))))
+    both = F.array_intersect(*[_implied(_index(templates, [pair[k] for pair in chosen]), count) for k in (0, -1)])
+    found = found.select("doc_id", "words", both.alias("implied"))
+    found = found.select("doc_id", "words", F.filter("implied", stands).alias("places"))
+    found = found.select("doc_id", "words", "places", F.filter("places", lambda p: template(p) < len(MARKS)).alias("marks"))
+    named = lambda places: F.concat_ws(",", F.array_sort(F.array_distinct(F.transform(
+        places, lambda p: F.get(labels, template(p))))))
     return found.select(
-        "doc_id", F.size("words").cast("bigint").alias("n_words"), F.size(marks).cast("bigint").alias("n_base"),
-        F.array_min(marks).cast("bigint").alias("first_word"), F.array_max(marks).cast("bigint").alias("last_word"),
-        labels(MARKS).alias("base_labels"), labels(templates).alias("labels"),
-        F.greatest(*[_agreement(t, place(k)) for k, t in enumerate(templates)]).alias("score"))
+        "doc_id", F.size("words").cast("bigint").alias("n_words"), F.size("marks").cast("bigint").alias("n_base"),
+        start(F.array_min("marks")).cast("bigint").alias("first_word"),
+        start(F.array_max("marks")).cast("bigint").alias("last_word"),
+        named("marks").alias("base_labels"), named("places").alias("labels"),
+        F.coalesce(F.array_max(F.transform("places", share)), F.lit(0.0)).alias("score"))

@@ -145,4 +145,5 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> D
                 yield pa.RecordBatch.from_pydict(columns)
 
     schema = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint" + ", ids array<int>" * with_ids
-    return segments.join(bases, "part").mapInArrow(unpack, schema)
+    # One row of two numbers per file is broadcast, so the token data stay where they are read.
+    return segments.join(F.broadcast(bases), "part").mapInArrow(unpack, schema)

@@ -98,3 +98,24 @@ def test_license_marks_by_brute_force(spark):
             len(found), len(at), at[0][0] if at else None, at[-1][0] if at else None, ",".join(sorted(labels)))
         assert labels <= set(row.labels.split(",")) | {""} and 0 <= row.score <= 1
     assert (rows[5].labels, rows[5].score, rows[7].labels) == ("mit", 1.0, "apache-2.0")
+
+
+def test_license_texts_are_found_whole_and_in_part(spark):
+    texts = [t for _, t, _ in licenses.LICENSES]
+    half = " ".join(texts[0].split()[:40])
+    rows = [(k, f"Some words before. {t} And after.") for k, t in enumerate(texts)] + [(98, half), (98, half), (99, "free software")]
+    found = licenses.scan(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    by_id = {r.doc_id: r for r in found}
+    assert len(found) == len(rows)
+    for k, (label, _, _) in enumerate(licenses.LICENSES):
+        assert label in by_id[k].labels.split(",") and by_id[k].score == 1.0
+    assert by_id[98].labels == "mit" and 0.1 < by_id[98].score < 0.5
+    assert (by_id[99].labels, by_id[99].score) == ("", 0.0)
+
+
+def test_more_licenses_do_not_lengthen_the_plan(spark):
+    docs = spark.createDataFrame([(1, "made up terms 7 apply")], "doc_id bigint, text string")
+    more = [licenses.Template(f"own-{k}", f"made up terms {k} apply", f"terms {k}") for k in range(40)]
+    plans = [licenses.scan(docs, templates) for templates in (licenses.TEMPLATES, licenses.TEMPLATES + more)]
+    lines = [len(p._jdf.queryExecution().optimizedPlan().toString().splitlines()) for p in plans]
+    assert lines[0] == lines[1] and plans[1].first().labels == "own-7"
