@@ -3,8 +3,9 @@
 Stations are placed on the unit sphere in three dimensions and looked up in a grid
 of cubes, so neither the date line nor the poles need care. Each station searches its
 own cube and the 26 around it. If the stations found there are nearer than anything
-outside can be, it is done; the others go on with larger cubes. Only stations that
-share a neighbourhood are ever compared.
+outside can be, it is done; the others go on with larger cubes. The first cubes are
+chosen to hold a few stations each, so a denser network means smaller cubes, not more
+comparisons for each station.
 """
 
 from __future__ import annotations
@@ -14,8 +15,8 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from dockflow.sources.store import TableStore
 
 EARTH_RADIUS_M = 6_371_000
-#: Edge of the first cubes, and how much larger those of each next search are.
-FIRST_CUBE_M, GROWTH = 250, 8
+#: Edges that the first cubes can have, and how much larger those of each next search are.
+FIRST_CUBES_M, GROWTH = [4 * 2 ** k for k in range(16)], 4
 
 
 def located(stations: DataFrame) -> DataFrame:
@@ -30,13 +31,22 @@ def distance_m(lat: str, long: str, other_lat: str, other_long: str) -> Column:
     return F.round(2.0 * EARTH_RADIUS_M * F.asin(F.least(F.lit(1.0), F.sqrt(chord)))).cast("bigint")
 
 
-def _cube(size: float) -> list[Column]:
+def _cube(size: float | Column) -> list[Column]:
     """Coordinates of the cube of edge ``size`` that holds a position."""
     lat, long = F.radians(F.col("lat")), F.radians(F.col("long"))
     axes = (F.cos(lat) * F.cos(long), F.cos(lat) * F.sin(long), F.sin(lat))
     return [F.floor(axis / size) for axis in axes]
 
 
+def first_cube(offered: DataFrame, count: int, by: tuple[str, ...] = ()) -> float:
+    """Edge, on the unit sphere, of the largest cubes in which a station shares its cube
+    with no more than ``count`` stations on average."""
+    sizes = F.explode(F.array(*[F.lit(edge / EARTH_RADIUS_M) for edge in FIRST_CUBES_M])).alias("size")
+    cubes = offered.select(*by, "lat", "long", sizes).groupBy(*by, "size", *_cube(F.col("size"))).agg(F.count(F.lit(1)).alias("n"))
+    crowd = cubes.groupBy("size").agg((F.sum(F.col("n") * F.col("n")) / F.sum("n")).alias("crowd"))
+    return crowd.where(F.col("crowd") <= count).agg(F.max("size")).first()[0] or FIRST_CUBES_M[0] / EARTH_RADIUS_M
+
+
 def nearest(asking: DataFrame, offering: DataFrame, count: int, store: TableStore, by: tuple[str, ...] = ()) -> DataFrame:
     """The ``count`` nearest stations of ``offering`` for each one of ``asking``, itself
     excluded: ``number``, ``rank``, ``neighbour`` and ``distance_m``, ties by number.
@@ -52,7 +62,7 @@ def nearest(asking: DataFrame, offering: DataFrame, count: int, store: TableStor
     left = asking.select(*by, "number", "lat", "long")
     steps = [F.lit(step).cast("bigint") for step in (-1, 0, 1)]
     rank = F.row_number().over(Window.partitionBy(*by, "number").orderBy(F.col("distance_m").asc_nulls_last(), "neighbour"))
-    size, found = FIRST_CUBE_M / EARTH_RADIUS_M, []
+    size, found = first_cube(offered, count, by), []
     while True:
         cubes = left
         for name, place in zip("xyz", _cube(size)):

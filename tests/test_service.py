@@ -68,6 +68,47 @@ def test_fewer_neighbours_than_asked(spark, scratch):
     assert neighbours.nearest(stations, stations.where("false"), 3, TableStore(spark, f"{scratch}/none")).count() == 0
 
 
+def test_dense_network_is_searched_in_small_cubes(spark, scratch):
+    """The stations compared with each one stay few however many share a town."""
+    maker = random.Random(8)
+    places = [(k, 48.85 + maker.random() / 500, 2.35 + maker.random() / 400) for k in range(3000)]  # within 250 m
+    stations = spark.createDataFrame(places, "number bigint, lat double, long double")
+    edge = neighbours.first_cube(stations, 3) * neighbours.EARTH_RADIUS_M
+    assert 4 <= edge <= 16
+    assert neighbours.nearest(stations, stations, 3, TableStore(spark, scratch)).count() == 9000
+
+
+@pytest.mark.parametrize("tried", [(8,), (1, 2), ()])
+def test_walks_equal_a_search_of_every_poll(spark, scratch, monkeypatch, tried):
+    monkeypatch.setattr(availability, "NEIGHBOURS", tried)
+    maker = random.Random(3)
+    places = {n: (48.8 + maker.random() / 20, 2.3 + maker.random() / 20) for n in range(14)}
+    # Over 64 polls in a day; at some only one station serves, at others none.
+    share = {poll: maker.choice([0, 0.05, 0.3, 0.8]) for poll in range(150)}
+    rows = [(n, poll, int(maker.random() < share[poll]), maker.randint(0, 1), maker.choice(["OPEN", "OPEN", "CLOSED"]))
+            for n in range(14) for poll in range(150) if maker.random() < 0.9]
+    rows += rows[::7] + [(99, 0, 1, 1, "OPEN")]  # the last one has no place
+    stations = spark.createDataFrame([(n, *p) for n, p in places.items()], "number bigint, lat double, long double")
+    store = TableStore(spark, scratch)
+    polls = spark.createDataFrame([(n, None, s, 10, docks, bikes, None, START + dt.timedelta(minutes=5 * poll))
+                                   for n, poll, bikes, docks, s in rows], schemas.HISTORY)
+    got = {(r.number, r.kind): tuple(r)[2:] for r in availability.walks_when_unserved(polls, stations, store)
+           .select("number", "kind", "polls", "unserved", "mean_walk_m", "longest_walk_m").collect()}
+    pairs = stations.crossJoin(stations.toDF("other", "other_lat", "other_long"))
+    metres = {(r.number, r.other): r.m for r in pairs.select(
+        "number", "other", neighbours.distance_m("lat", "long", "other_lat", "other_long").alias("m")).collect()}
+    for kind, place in (("bike", 2), ("dock", 3)):
+        serves = {(r[0], r[1]) for r in rows if r[4] == "OPEN" and r[place] > 0 and r[0] in places}
+        for n in places:
+            seen = {r[1] for r in rows if r[0] == n}
+            without = [poll for poll in seen if (n, poll) not in serves]
+            walks = [min(there) for poll in without if (there := [metres[n, m] for m in places if (m, poll) in serves])]
+            assert got.pop((n, kind)) == (len(seen), len(without), pytest.approx(sum(walks) / len(walks)), max(walks))
+    assert not got
+    # A station's day takes a row for every 64 polls, not one for each poll.
+    assert store.read("marks").count() <= 14 * 2 * 4
+
+
 @pytest.mark.parametrize("k", [1, 5])
 def test_usage_clusters_are_stable(spark, data_root, k):
     folder = f"{data_root}/odd"
