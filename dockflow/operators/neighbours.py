@@ -17,6 +17,8 @@ from dockflow.sources.store import TableStore
 EARTH_RADIUS_M = 6_371_000
 #: Edges that the first cubes can have, and how much larger those of each next search are.
 FIRST_CUBES_M, GROWTH = [4 * 2 ** k for k in range(16)], 4
+#: Stations whose neighbours one task looks for.
+TASK_ROWS = 20_000
 
 
 def located(stations: DataFrame) -> DataFrame:
@@ -58,27 +60,31 @@ def nearest(asking: DataFrame, offering: DataFrame, count: int, store: TableStor
     offered = (offering.select(*by, "number", "lat", "long").distinct().withColumn("spot", spot)
                .where(F.col("spot") <= count + 1))
     store.replace("offered", offered)
-    offered = store.read("offered")
+    # The join may send either side to the other's tasks, so both are spread.
+    spread = lambda rows: rows.repartition(1 + rows.count() // TASK_ROWS)
+    offered = spread(store.read("offered"))
     left = asking.select(*by, "number", "lat", "long")
     steps = [F.lit(step).cast("bigint") for step in (-1, 0, 1)]
     rank = F.row_number().over(Window.partitionBy(*by, "number").orderBy(F.col("distance_m").asc_nulls_last(), "neighbour"))
     size, found = first_cube(offered, count, by), []
     while True:
-        cubes = left
+        whole = size >= 2  # the cubes around any position hold the whole sphere
+        cubes = spread(left)
         for name, place in zip("xyz", _cube(size)):
             cubes = cubes.withColumn(name, F.explode(F.array(*[place + step for step in steps])))
         there = offered.select(*by, F.col("number").alias("neighbour"), F.col("lat").alias("other_lat"),
                                F.col("long").alias("other_long"), *[c.alias(n) for n, c in zip("xyz", _cube(size))])
         pairs = (cubes.join(there, [*by, *"xyz"]).where("number != neighbour")
                  .select(*by, "number", "neighbour", distance_m("lat", "long", "other_lat", "other_long").alias("distance_m"))
+                 # Whatever lies outside is at least the edge of a cube away, so only nearer ones are sure.
+                 .where(F.lit(whole) | (F.col("distance_m") + 1 < size * EARTH_RADIUS_M))
                  .withColumn("rank", rank).where(F.col("rank") <= count))
         store.replace("near", pairs)
         near = store.read("near")
-        if size >= 2:  # the cubes around any position hold the whole sphere
+        if whole:
             found.append(near)
             break
-        # Whatever lies outside is at least the edge of a cube away.
-        sure = near.where((F.col("rank") == count) & (F.col("distance_m") + 1 < size * EARTH_RADIUS_M)).select(*by, "number")
+        sure = near.where(F.col("rank") == count).select(*by, "number")
         found.append(near.join(sure, [*by, "number"], "left_semi"))
         store.replace("left", left.join(sure, [*by, "number"], "left_anti"))
         left = store.read("left")
