@@ -6,16 +6,16 @@ stations leave gaps, so ``lag``/``lead`` over rows would pair the wrong
 readings.
 
 Instead of one self-join per offset (each a shuffle of the series), every
-reading is sent once to each instant it serves (its own time, and its time
-minus each offset) and all of them meet in a single grouped aggregation keyed
-by ``(number, ts)``. That is one shuffle for any number of offsets, with
-partial aggregation, and the key includes the time, so a station that owns
-a third of the series is still spread over many tasks.
+station's series is cut into blocks of time, and window frames look up all
+offsets within a block. A reading is sent to its own block and to those others
+in which a row needs it, so the series is shuffled once, hardly larger than it
+is. The blocks also spread a station that owns a third of the series over
+many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from dockflow.functions import times
 
@@ -29,6 +29,8 @@ OFFSETS_FORECAST = {name: -delta for name, delta in OFFSETS_AS_WRITTEN.items()}
 OFFSETS_ALL_AS_WRITTEN = {"mp15": -900, "mp30": -1800, "mp45": -2700, "mp60": -3600,
                           "mm30": 1800, "hm1": 3600, "hm2": 7200, "hm24": 86400, "hm25": 90000}
 DIRECTIONS = {"as_written": OFFSETS_AS_WRITTEN, "forecast": OFFSETS_FORECAST}
+#: Seconds of a station's series that are looked through together.
+BLOCK = 86400
 #: Rows shown when previewing a series.
 PREVIEW_ROWS = 20
 
@@ -98,24 +100,19 @@ def offset_table(series: DataFrame, offsets: dict[str, int], keep_ts: bool = Fal
     ``complete``, every row is kept, and missing readings give null too. The
     series must hold one row per ``(number, ts)``.
     """
-    names = list(offsets)
-    slots = [F.struct(F.lit(0).alias("slot"), F.lit(1).alias("bit"), F.col("ts").alias("at"))]
-    slots += [F.struct(F.lit(i + 1).alias("slot"), F.lit(1 << (i + 1)).alias("bit"),
-                       (F.col("ts") - F.lit(delta)).alias("at"))
-              for i, delta in enumerate(offsets.values())]
-    sent = series.select("number", value_col, F.inline(F.array(*slots)))
-    # With one row per (number, ts) each slot of a group holds at most one
-    # reading, so a plain max returns it; a bit mask records which slots were
-    # present, telling a missing reading from a present null.
-    every = (1 << (len(names) + 1)) - 1
-    met = (sent.groupBy("number", F.col("at").alias("ts"))
-           .agg(F.bit_or("bit").alias("present"),
-                *[F.max(F.when(F.col("slot") == i, F.col(value_col))).alias(f"s{i}")
-                  for i in range(len(names) + 1)]))
-    kept = met.where(F.col("present") == every if complete else F.col("present").bitwiseAND(F.lit(1)) == 1)
-    cols = ([F.col("ts")] if keep_ts else []) + [F.col("s0").alias(value_col), F.col("number")]
-    cols += [F.col(f"s{i + 1}").alias(name) for i, name in enumerate(names)]
-    return kept.select(*cols)
+    block = lambda at: F.floor(at / BLOCK)
+    served = F.array_distinct(F.array(block(F.col("ts")), *[block(F.col("ts") - delta) for delta in offsets.values()]))
+    sent = series.select("number", "ts", value_col, F.explode(served).alias("block"))
+    # With one row per (number, ts) each frame holds at most one reading, so a
+    # plain max returns it; the count tells a missing reading from a present null.
+    rows = Window.partitionBy("number", "block").orderBy("ts")
+    at = {name: rows.rangeBetween(delta, delta) for name, delta in offsets.items()}
+    met = sent.select("number", "ts", "block", value_col, *[F.max(value_col).over(frame).alias(name) for name, frame in at.items()],
+                      *[F.count(F.lit(1)).over(frame).alias(f"{name}_rows") for name, frame in at.items() if complete])
+    kept = met.where(F.col("block") == block(F.col("ts")))
+    for name in offsets if complete else ():
+        kept = kept.where(F.col(f"{name}_rows") > 0)
+    return kept.select(*(["ts"] if keep_ts else []), value_col, "number", *offsets)
 
 
 def offset_reading(series: DataFrame, seconds: int = 900) -> DataFrame:

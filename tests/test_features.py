@@ -57,6 +57,12 @@ def test_one_shuffle_table_equals_self_joins(spark):
         assert len(got) > 0
 
 
+def test_readings_are_not_gathered_by_time(spark):
+    """No hash table over all readings of a task, which would grow with the series."""
+    table = features.offset_table(series(spark, range(102)), features.OFFSETS_ALL_AS_WRITTEN)
+    assert "Aggregate" not in table._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_offset_reading_keeps_null_values(spark):
     s = spark.createDataFrame([(0, 1, None), (900, 1, 4.0), (1860, 1, 5.0)], schemas.SERIES)
     got = features.offset_reading(s, 900).collect()
