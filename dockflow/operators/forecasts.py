@@ -15,12 +15,17 @@ AHEAD = features.OFFSETS_FORECAST[FEATURE_LABEL]
 PAST = {name: offset for name, offset in features.OFFSETS_FORECAST.items() if name != FEATURE_LABEL}
 
 
-def latest_readings(series: DataFrame) -> DataFrame:
-    """For each station, its newest reading that has a count at every past offset."""
-    table = features.offset_table(series, PAST, keep_ts=True)
-    complete = regression.complete_rows(table, ["bikes", *PAST])
+def readings_with_past(series: DataFrame) -> DataFrame:
+    """Readings that have a count at every past offset, with their time ``ts``; the label
+    is null where it isn't known."""
+    table = features.offset_table(series, features.OFFSETS_FORECAST, keep_ts=True, complete=False)
+    return regression.complete_rows(table, ["bikes", *PAST])
+
+
+def latest_readings(readings: DataFrame) -> DataFrame:
+    """For each station, the newest of its ``readings_with_past``."""
     newest = F.max(F.struct("ts", "bikes", *PAST)).alias("newest")
-    return complete.groupBy("number").agg(newest).select("number", "newest.*")
+    return readings.groupBy("number").agg(newest).select("number", "newest.*")
 
 
 def forecast_value(fit: regression.LinearFit) -> Column:

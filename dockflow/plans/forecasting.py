@@ -14,11 +14,11 @@ from dockflow.sources.store import TableStore
 
 
 def _timed_features(store: TableStore, history: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The stored minute series of ``history`` and its stored forecast features with
-    their time ``ts``."""
-    store.replace("minute_series", features.minute_series(history).repartitionByRange("number", "ts"))
+    """The stored minute series of ``history``, and its stored forecast features with their
+    time ``ts``: readings with all past counts, the label null where it isn't known yet."""
+    store.replace("minute_series", features.minute_series(history))
     series = store.read("minute_series")
-    store.replace("forecast_features", features.offset_table(series, features.OFFSETS_FORECAST, keep_ts=True))
+    store.replace("forecast_features", forecasts.readings_with_past(series))
     return series, store.read("forecast_features")
 
 
@@ -26,9 +26,9 @@ def forecast_station_bikes(spark: SparkSession, data_dir: str, store_root: str |
     """Train on the history and forecast each station 15 minutes past its latest reading."""
     use_utc(spark)
     store = TableStore.for_job(spark, "forecast_station_bikes", store_root)
-    series, table = _timed_features(store, tables.read_history(spark, data_dir))
+    _series, table = _timed_features(store, tables.read_history(spark, data_dir))
     fit, _path, _rows = regression.selected_fit(table)
-    return forecasts.forecasts(forecasts.latest_readings(series), fit)
+    return forecasts.forecasts(forecasts.latest_readings(table), fit)
 
 
 def backtest_forecast(spark: SparkSession, data_dir: str, cut=None, store_root: str | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from dockflow import schemas
+from dockflow.operators import forecasts
 from dockflow.plans import forecasting
 
 START = dt.datetime(2024, 3, 29)
@@ -126,3 +127,10 @@ def test_no_history(spark, scratch):
     spark.createDataFrame([], schemas.HISTORY).write.parquet(f"{scratch}/dock_history.parquet")
     for job in (forecasting.forecast_station_bikes, forecasting.backtest_forecast, forecasting.refit_forecast_model_daily):
         assert job(spark, scratch).count() == 0
+
+
+def test_newest_reading_has_no_label_yet(spark):
+    series = spark.createDataFrame([(900 * i, 7, float(i)) for i in range(102)], "ts bigint, number bigint, bikes double")
+    readings = forecasts.readings_with_past(series)
+    assert sorted((r.ts // 900, r.mp15) for r in readings.collect()) == [(100, 101.0), (101, None)]
+    assert [(r.ts // 900, r.bikes, r.hm25) for r in forecasts.latest_readings(readings).collect()] == [(101, 101.0, 1.0)]
