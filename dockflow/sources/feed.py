@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+import itertools
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -17,20 +18,24 @@ from dockflow.operators import snapshots
 POLL_IN_PATH = r"(\d{8}T\d{6}(?:\.\d{1,6})?)Z"
 #: Columns that the history takes from every file.
 NEEDED = [c for c in schemas.HISTORY_COLUMNS if c != "datetime"]
+#: Lines of a file that a task holds at a time.
+BATCH_LINES = 20_000
 
 
-def file_lines(path: str, content: bytes) -> list[list[str | None]]:
+def file_lines(path: str, content: pa.Buffer) -> Iterator[list[str | None]]:
     """The lines of one headed, ``;``-separated file, their fields in the declared order.
 
     Columns are found by the names in the file's header. Fields that a line lacks are
-    null; a file without one of the needed columns is refused."""
+    null; a file without one of the needed columns is refused. Lines are read one at a
+    time, so only the file's bytes are held whole."""
     csv.field_size_limit(1 << 30)  # names and addresses may be long
-    rows = csv.reader(io.StringIO(content.decode("utf-8-sig", errors="replace"), newline=""), delimiter=";")
+    text = io.TextIOWrapper(pa.BufferReader(content), encoding="utf-8-sig", errors="replace", newline="")
+    rows = csv.reader(text, delimiter=";")
     header = [name.strip() for name in next(rows, [])]
     if missing := [name for name in NEEDED if name not in header]:
         raise ValueError(f"{path} has no column {', '.join(missing)}; its header names {', '.join(header)}")
     places = [header.index(f.name) if f.name in header else None for f in schemas.FEED_CSV.fields]
-    return [[(row[k] or None) if k is not None and k < len(row) else None for k in places] for row in rows if row]
+    return ([(row[k] or None) if k is not None and k < len(row) else None for k in places] for row in rows if row)
 
 
 def feed_lines(files: DataFrame) -> DataFrame:
@@ -43,10 +48,10 @@ def feed_lines(files: DataFrame) -> DataFrame:
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
-                lines = file_lines(path.as_py(), content.as_py())
-                columns = list(zip(*lines)) or [()] * len(names)
-                yield pa.RecordBatch.from_arrays([pa.array([path.as_py()] * len(lines), pa.string()),
-                                                  *[pa.array(c, pa.string()) for c in columns]], ["source_file", *names])
+                lines = file_lines(path.as_py(), content.as_buffer())
+                while some := list(itertools.islice(lines, BATCH_LINES)):
+                    yield pa.RecordBatch.from_arrays([pa.array([path.as_py()] * len(some), pa.string()),
+                                                      *[pa.array(c, pa.string()) for c in zip(*some)]], ["source_file", *names])
 
     lines = files.select("path", "content").mapInArrow(parse, ", ".join(f"{n} string" for n in ["source_file", *names]))
     poll = F.regexp_extract("source_file", POLL_IN_PATH, 1)

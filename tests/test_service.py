@@ -4,6 +4,7 @@ import datetime as dt
 import math
 import random
 
+import pyarrow as pa
 import pytest
 
 from dockflow import schemas
@@ -142,6 +143,16 @@ def test_columns_are_found_by_name(spark, scratch):
     assert sorted(r.datetime for r in whole) == [dt.datetime(2024, 4, 4, 0, 0, k, 250_000) for k in range(3)]
 
 
+def test_long_file_is_read_line_by_line(spark, scratch):
+    lines = 2 * feed.BATCH_LINES + 1
+    text = ";".join(feed.NEEDED) + "\n" + "".join(f"{k};;OPEN;;;;\n" for k in range(lines))
+    found = feed.file_lines("stations.csv", pa.py_buffer(text.encode()))
+    assert next(found)[0] == "0" and iter(found) is found
+    with open(f"{scratch}/stations_20240404T000000Z.csv", "w") as file:
+        file.write(text)
+    assert feed.read_feed_csv(spark, scratch).select("number").distinct().count() == lines
+
+
 def test_file_without_a_needed_column_is_refused(spark, scratch):
     with open(f"{scratch}/stations_20240404T000000Z.csv", "w") as file:
         file.write("number;bonus;status;bike_stands;available_bike_stands;velos;last_update\n1;;;;;;\n")
