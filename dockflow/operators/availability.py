@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from dockflow.functions import times
 from dockflow.operators import neighbours
+from dockflow.sources import tables
 from dockflow.sources.store import TableStore
 
 #: Kinds of shortage and the count that is zero.
@@ -28,23 +29,22 @@ def shortage_spells(history: DataFrame) -> DataFrame:
     The polls of a run share the number of other polls before them. It is counted
     within days, and the days' totals are added up over the station's history."""
     is_open = F.col("status") == "OPEN"
-    polls = (history.groupBy(F.col("number").cast("long").alias("number"), "datetime")
-             .agg(*[F.max(F.when(is_open, F.col(count))).alias(kind) for kind, count in SHORTAGES.items()]))
-    sides = F.explode(F.array(*[F.struct(F.lit(kind).alias("kind"), F.coalesce(F.col(kind) == 0, F.lit(False)).alias("short"))
-                                for kind in SHORTAGES])).alias("side")
-    polls = polls.select("number", "datetime", F.to_date("datetime").alias("day"), sides).select(
-        "number", "datetime", "day", "side.*")
+    rows = history.select(F.col("number").cast("long").alias("number"), F.to_date("datetime").alias("day"), "datetime",
+                          *[F.when(is_open, F.col(count)).alias(kind) for kind, count in SHORTAGES.items()])
+    polls = (tables.dealt(rows, history.count(), "number", "day").groupBy("number", "day", "datetime")
+             .agg(*[F.coalesce(F.max(kind) == 0, F.lit(False)).alias(kind) for kind in SHORTAGES]))
+    so_far = Window.partitionBy("number", "day").orderBy("datetime")
+    sides = [F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("short"), F.count_if(~F.col(kind)).over(so_far).alias("others"))
+             for kind in SHORTAGES]
+    polls = (polls.select("number", "day", "datetime", F.array(*sides).alias("sides"))
+             .select("number", "day", "datetime", F.explode("sides").alias("side")).select("number", "day", "datetime", "side.*"))
     day = ["number", "kind", "day"]
-    others = F.count_if(~F.col("short")).over(Window.partitionBy(*day).orderBy("datetime"))
-    runs = (polls.withColumn("others", others).groupBy(*day, "others")
-            .agg(F.min(F.when(F.col("short"), F.col("datetime"))).alias("started_at"),
-                 F.max(F.when(F.col("short"), F.col("datetime"))).alias("ended_at"),
-                 F.count_if("short").alias("polls")))
-    # A run has at most one other poll, the one before it, so the largest number is the day's total.
-    before = (runs.groupBy(*day).agg(F.max("others").alias("total"))
+    runs = (polls.where("short").groupBy(*day, "others")
+            .agg(F.min("datetime").alias("started_at"), F.max("datetime").alias("ended_at"), F.count(F.lit(1)).alias("polls")))
+    before = (polls.groupBy(*day).agg(F.max("others").alias("total"))
               .withColumn("before", F.sum("total").over(Window.partitionBy("number", "kind").orderBy("day")) - F.col("total"))
               .drop("total"))
-    return (runs.where("polls > 0").join(before, day)
+    return (runs.join(before, day)
             .groupBy("number", "kind", (F.col("before") + F.col("others")).alias("run"))
             .agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("polls").alias("polls"))
             .drop("run"))

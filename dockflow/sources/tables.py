@@ -13,6 +13,8 @@ _SCHEMAS = {
     "feature_rows": schemas.FEATURES,
     "profile_docs": schemas.PROFILE_DOCS,
 }
+#: Rows that one task gets when a table is dealt out by keys, on average.
+TASK_ROWS = 500_000
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -64,6 +66,19 @@ def spread(df: DataFrame, *order: str) -> DataFrame:
     return df.repartitionByRange(cores, *order) if order else df.repartition(cores)
 
 
+def dealt(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """Deal a table of about ``rows`` rows out by ``keys``, for steps that sort or gather
+    the rows of a key.
+
+    The number of tasks follows the rows, so what one task holds doesn't grow with the
+    table. Shuffled bytes are no measure of that: these tables shrink a lot when packed.
+    """
+    tasks = -(-rows // TASK_ROWS)
+    if tasks < 2:
+        return df.repartition(*keys)
+    return df.repartition(max(tasks, df.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "dock_history")
 

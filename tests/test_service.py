@@ -41,6 +41,16 @@ def test_busy_station_uses_many_tasks(spark):
     assert windows and all("day" in line for line in windows)
 
 
+def test_spells_gather_a_bounded_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(tables, "TASK_ROWS", 10)
+    rows = [(n, i, i % 2, 1, "OPEN") for n in range(20) for i in range(20)]
+    spells = availability.shortage_spells(history(spark, rows))
+    plan = spells._jdf.queryExecution().executedPlan().toString()
+    assert "40), REPARTITION_BY_NUM" in plan  # one task for every 10 rows
+    assert "partial" not in plan.split("REPARTITION_BY_NUM")[-1]  # nothing is gathered where files are read
+    assert spells.count() == 200
+
+
 def test_nearest_across_the_date_line_and_poles(spark, scratch):
     maker = random.Random(4)
     places = [(k, maker.uniform(-90, 90), maker.uniform(-180, 180)) for k in range(60)]
