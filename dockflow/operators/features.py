@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from dockflow.functions import times
+from dockflow.sources import tables
 
 #: Offsets of the model table as originally written: the label ``mp15`` lies
 #: 15 minutes in the past and the predictors in the future. Seconds to add to
@@ -29,8 +30,9 @@ OFFSETS_FORECAST = {name: -delta for name, delta in OFFSETS_AS_WRITTEN.items()}
 OFFSETS_ALL_AS_WRITTEN = {"mp15": -900, "mp30": -1800, "mp45": -2700, "mp60": -3600,
                           "mm30": 1800, "hm1": 3600, "hm2": 7200, "hm24": 86400, "hm25": 90000}
 DIRECTIONS = {"as_written": OFFSETS_AS_WRITTEN, "forecast": OFFSETS_FORECAST}
-#: Seconds of a station's series that are looked through together.
-BLOCK = 86400
+#: A block is the same part of the day over one week. Most offsets are a few hours, or
+#: about a day, so few readings are needed in a second block.
+WEEK, PART_OF_DAY = 7 * 86400, 6 * 3600
 #: Rows shown when previewing a series.
 PREVIEW_ROWS = 20
 
@@ -45,13 +47,15 @@ def minute_series(history: DataFrame) -> DataFrame:
 
     The count comes from the minute's latest reading; among readings sharing
     that instant the greatest count wins, a missing count ranking lowest.
-    Repeated rows change nothing. A ``max`` over a (time, count) struct is a
-    plain partial aggregate, so busy stations aggregate on every task.
+    Repeated rows change nothing. Hardly any readings share a minute, so they are
+    dealt out first: merging them where they are read would gather a file's readings
+    in one task and save nothing.
     """
-    return (open_only(history)
-            .groupBy(times.minute_epoch("datetime").alias("ts"),
-                     F.col("number").cast("long").alias("number"))
-            .agg(F.max(_latest_reading_key("datetime", "available_bikes")).alias("key"))
+    readings = open_only(history).select(times.minute_epoch("datetime").alias("ts"),
+                                         F.col("number").cast("long").alias("number"),
+                                         _latest_reading_key("datetime", "available_bikes").alias("key"))
+    return (tables.dealt(readings, history.count(), "ts", "number").groupBy("ts", "number")
+            .agg(F.max("key").alias("key"))
             .select("ts", "number", _reading_from_key("key").alias("bikes")))
 
 
@@ -91,22 +95,24 @@ def preview(series: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
 
 
 def offset_table(series: DataFrame, offsets: dict[str, int], keep_ts: bool = False,
-                 value_col: str = "bikes", complete: bool = True) -> DataFrame:
+                 value_col: str = "bikes", complete: bool = True, rows: int | None = None) -> DataFrame:
     """Attach to each series row the same station's values at exact offsets.
 
     ``offsets`` maps an output column to the seconds to add to a row's time
     to reach the reading it takes. A row is kept only when every offset
     reading exists; a present reading with a null value gives null. Unless
     ``complete``, every row is kept, and missing readings give null too. The
-    series must hold one row per ``(number, ts)``.
+    series must hold one row per ``(number, ts)``. It is counted unless ``rows`` says
+    about how many it has.
     """
-    block = lambda at: F.floor(at / BLOCK)
+    block = lambda at: F.floor(at / WEEK) * (86400 // PART_OF_DAY) + F.floor(F.pmod(at, F.lit(86400)) / PART_OF_DAY)
     served = F.array_distinct(F.array(block(F.col("ts")), *[block(F.col("ts") - delta) for delta in offsets.values()]))
-    sent = series.select("number", "ts", value_col, F.explode(served).alias("block"))
+    sent = tables.dealt(series.select("number", "ts", value_col, F.explode(served).alias("block")),
+                        series.count() if rows is None else rows, "number", "block")
     # With one row per (number, ts) each frame holds at most one reading, so a
     # plain max returns it; the count tells a missing reading from a present null.
-    rows = Window.partitionBy("number", "block").orderBy("ts")
-    at = {name: rows.rangeBetween(delta, delta) for name, delta in offsets.items()}
+    readings = Window.partitionBy("number", "block").orderBy("ts")
+    at = {name: readings.rangeBetween(delta, delta) for name, delta in offsets.items()}
     met = sent.select("number", "ts", "block", value_col, *[F.max(value_col).over(frame).alias(name) for name, frame in at.items()],
                       *[F.count(F.lit(1)).over(frame).alias(f"{name}_rows") for name, frame in at.items() if complete])
     kept = met.where(F.col("block") == block(F.col("ts")))

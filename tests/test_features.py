@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from dockflow import schemas
 from dockflow.operators import features
 from dockflow.plans import training_sql
+from dockflow.sources import tables
 
 # Bikes at each offset for the row that has all five, per direction.
 EXPECTED = {
@@ -108,3 +109,16 @@ def test_hot_station_is_spread_over_tasks(spark):
     finally:
         for k, v in saved.items():
             spark.conf.set(k, v)
+
+
+def test_tasks_follow_the_rows(spark, monkeypatch):
+    """However large the table, a task gathers and sorts a bounded number of rows."""
+    monkeypatch.setattr(tables, "TASK_ROWS", 100)
+    hist = spark.createDataFrame(
+        [(n, None, "OPEN", 10, 5, i % 3, None, dt.datetime(2024, 1, 1) + dt.timedelta(minutes=15 * i))
+         for n in range(20) for i in range(300)], schemas.HISTORY)
+    found = features.minute_series(hist)
+    assert found.rdd.getNumPartitions() == 60 and found.count() == 6000
+    assert "partial" not in found._jdf.queryExecution().executedPlan().toString().split("Exchange")[-1]
+    assert features.offset_table(found, features.OFFSETS_FORECAST, rows=6000).rdd.getNumPartitions() == 60
+    assert features.offset_table(found, features.OFFSETS_FORECAST).count() == 20 * (300 - 101)
