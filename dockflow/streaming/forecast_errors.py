@@ -46,7 +46,7 @@ def changed_hours(readings: DataFrame) -> DataFrame:
 def hourly_errors(history: DataFrame, forecast: Column) -> DataFrame:
     """Errors by the ``hour`` that is forecast, beside those of assuming no change."""
     table = regression.complete_rows(features.offset_table(features.minute_series(history), features.OFFSETS_FORECAST,
-                                                           keep_ts=True))
+                                                           keep_ts=True, rows=history.count()))
     label = F.col(FEATURE_LABEL)
     return (table.select(_hour(F.col("ts") + forecasts.AHEAD).alias("hour"), (forecast - label).alias("error"),
                          F.abs(F.col("bikes") - label).alias("change"))
