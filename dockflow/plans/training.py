@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from dockflow import schemas
@@ -155,14 +154,10 @@ def _chain(spark: SparkSession, data_dir: str, job: str, offsets: dict[str, int]
     use_utc(spark)
     store = TableStore.for_job(spark, job, store_root)
     series = _store_and_export_series(store, features.minute_series(tables.read_history(spark, data_dir)))
-    # Computed once, kept (memory, then disk) for both the CSV parts and the
-    # fit; lost blocks are recomputed from the stored series.
-    table = features.training_features(series, offsets=offsets).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        store.replace("features", table, fmt="csv", header=True)
-        fit, _path, _rows = regression.selected_fit(table)
-    finally:
-        table.unpersist()
+    # The fit reads the CSV parts, which hold every value exactly, so the table is
+    # computed once and takes no executor's memory.
+    table = _features_round_trip(store, features.training_features(series, offsets=offsets), "features")
+    fit, _path, _rows = regression.selected_fit(table)
     return regression.coefficient_table(spark, fit)
 
 
