@@ -29,6 +29,9 @@ from dockflow.llm.tables import stored
 
 #: Classes of equal texts in one bucket of a snapshot, on average.
 BUCKET_CLASSES = 50_000
+#: Up to so many classes are sent to the texts when bytes are compared. More of them
+#: would strain a task's memory, and texts travel instead.
+SENT_CLASSES = 1_000_000
 
 
 def without_blanks(text: str = "text") -> Column:
@@ -101,13 +104,15 @@ def screen(batch: DataFrame, snapshot: Snapshot) -> DataFrame:
 
 def _checked(pairs: DataFrame, snapshot: Snapshot, docs: DataFrame) -> DataFrame:
     """The pairs of equal digests whose texts are equal byte by byte. Each side
-    is one text per class, so no group of copies is gathered."""
+    is one text per class, so no group of copies is gathered, and only these texts
+    leave their tasks unless there are very many classes."""
+    sent = F.broadcast if pairs.count() <= SENT_CLASSES else lambda asked: asked
     texts = [side.select(F.col("doc_id").alias("named"), without_blanks().alias("bytes"))
              for side in (snapshot.docs, docs)]
     # Rows that repeat an id may hold other texts; those have another digest.
     own = F.unhex(F.sha2(F.encode("bytes", "UTF-8"), 256)) == F.col("digest")
-    sides = [pairs.select("digest", F.col(f"{name}.doc_id").alias("wanted"))
-             .join(side, F.col("wanted").eqNullSafe(F.col("named"))).where(own)
+    sides = [side.join(sent(pairs.select("digest", F.col(f"{name}.doc_id").alias("wanted"))),
+                       F.col("wanted").eqNullSafe(F.col("named"))).where(own)
              for name, side in zip(("earlier", "best"), texts)]
     same = (sides[0].unionByName(sides[1]).groupBy("digest")
             .agg(F.min("bytes").alias("low"), F.max("bytes").alias("high")).where("low = high"))

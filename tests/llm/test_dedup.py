@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from dockflow.llm import exact_dedup, ngram_join, substring_dedup, vector_dedup
 from dockflow.llm.components import connected_components
@@ -59,6 +60,27 @@ def test_exact_copies(spark):
     assert len(rows) == len(texts)
 
 
+@pytest.mark.parametrize("most", [0, 1_000_000])
+def test_only_texts_to_compare_are_moved(spark, monkeypatch, most):
+    monkeypatch.setattr(exact_dedup, "SENT_CLASSES", most)
+    # Too small a limit for Spark to send the classes unasked, as for large tables.
+    saved = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        docs = table(spark, ["a b", "c", "ab", "d"])
+        prints = exact_dedup.fingerprints(docs)
+        low, high = docs.where("doc_id < 2"), docs.where("doc_id >= 2")
+        snapshot = exact_dedup.take_snapshot(low, prints.where("doc_id < 2"))
+        pairs = (exact_dedup.classes(prints.where("doc_id >= 2"))
+                 .join(snapshot.classes.select("digest", F.col("best").alias("earlier")), "digest"))
+        same = exact_dedup._checked(pairs, snapshot, high)
+        assert [(r.best.doc_id, r.earlier.doc_id) for r in same.collect()] == [(2, 0)]
+        joins = same._jdf.queryExecution().sparkPlan().toString().count("BroadcastHashJoin")
+        assert joins == (2 if most else 0)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
+
+
 @pytest.mark.parametrize("size,percent", [(5, 80), (4, 85)])
 def test_similar_documents(spark, size, percent):
     random.seed(size)
