@@ -15,6 +15,11 @@ _SCHEMAS = {
 }
 #: Rows that one task gets when a table is dealt out by keys, on average.
 TASK_ROWS = 500_000
+#: Spark writes a shuffle of up to so many tasks straight to files. For more it first
+#: keeps and sorts the rows of each file split, and well-packed splits hold tens of millions.
+DIRECT_TASKS = 200
+#: Times ``TASK_ROWS`` that a task gets at most, on average, to stay within ``DIRECT_TASKS``.
+MOST_SHARES = 10
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -72,8 +77,11 @@ def dealt(df: DataFrame, rows: int, *keys: str) -> DataFrame:
 
     The number of tasks follows the rows, so what one task holds doesn't grow with the
     table. Shuffled bytes are no measure of that: these tables shrink a lot when packed.
+    Large tables get somewhat fuller tasks, so that the rows needn't be sorted on their way.
     """
     tasks = -(-rows // TASK_ROWS)
+    if tasks > DIRECT_TASKS:
+        tasks = max(DIRECT_TASKS, -(-rows // (TASK_ROWS * MOST_SHARES)))
     if tasks < 2:
         return df.repartition(*keys)
     return df.repartition(max(tasks, df.sparkSession.sparkContext.defaultParallelism), *keys)

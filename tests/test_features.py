@@ -122,3 +122,11 @@ def test_tasks_follow_the_rows(spark, monkeypatch):
     assert "partial" not in found._jdf.queryExecution().executedPlan().toString().split("Exchange")[-1]
     assert features.offset_table(found, features.OFFSETS_FORECAST, rows=6000).rdd.getNumPartitions() == 60
     assert features.offset_table(found, features.OFFSETS_FORECAST).count() == 20 * (300 - 101)
+
+
+def test_large_tables_are_dealt_without_sorting_splits(spark, monkeypatch):
+    """Tasks stay few enough for a direct shuffle until each would get ten times its rows."""
+    monkeypatch.setattr(tables, "TASK_ROWS", 100)
+    table = spark.range(10).select("id")
+    tasks = {rows: tables.dealt(table, rows, "id").rdd.getNumPartitions() for rows in (19_901, 60_000, 200_000, 300_000)}
+    assert tasks == {19_901: 200, 60_000: 200, 200_000: 200, 300_000: 300}
